@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.operators.quality import not_null_counts
-from hourloom.plans import cycles, loads, models, reports
+from hourloom.plans import analytics, cycles, loads, models, reports
 from hourloom.session import configure, work_root
 from hourloom.sources import drops as drop_src
 from hourloom.sources import tables
@@ -230,3 +230,132 @@ def fact_groups_touched_by_drops(spark: SparkSession, base_dir: str, run_ts: dt.
 def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return cycles.load_counts(tables.listings(spark, base_dir), tables.drop_files(spark, base_dir), tables.payloads(spark, base_dir))
+
+
+# --------------------------------------------------------- analytics
+
+
+def approx_distinct_listings_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct listings per location and arrival day in pending drops."""
+    configure(spark)
+    rows = drop_src.drop_rows(drop_src.parse_drops(tables.drop_files(spark, base_dir)), accepted_only=True)
+    return analytics.approx_distinct_listings_by_day(rows)
+
+
+def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.approx_price_quantiles(tables.listings(spark, base_dir))
+
+
+def approx_top_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.top_locations(tables.listings(spark, base_dir))
+
+
+def price_by_make_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.price_by_make_year(tables.listings(spark, base_dir))
+
+
+def price_outlier_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.price_outliers(tables.listings(spark, base_dir))
+
+
+def price_depreciation_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.depreciation_fit(tables.listings(spark, base_dir))
+
+
+def price_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted price for each new listing (winning drop row not stored)."""
+    configure(spark)
+    stored = tables.listings(spark, base_dir)
+    winners = loads.listing_batch(drop_src.parse_drops(tables.drop_files(spark, base_dir)))
+    new = winners.join(stored.select("listing_id"), "listing_id", "left_anti")
+    return analytics.predict_prices(stored, new)
+
+
+def weather_null_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.weather_null_measures(tables.weather(spark, base_dir))
+
+
+def weather_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.coverage_gaps(tables.weather(spark, base_dir))
+
+
+def weather_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.weather_revisions(weather_src.flatten_payloads(tables.payloads(spark, base_dir)))
+
+
+def forecast_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.forecast_error(weather_src.flatten_payloads(tables.payloads(spark, base_dir)))
+
+
+def weather_effect_on_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares coefficients of hourly listing counts on weather."""
+    coef, n = analytics.weather_effect(_fact(spark, base_dir))
+    terms = ["intercept", "temperature_2m", "precipitation", "wind_speed_10m"]
+    return spark.createDataFrame([(t, float(c), int(n)) for t, c in zip(terms, coef)], "term string, coefficient double, n bigint")
+
+
+def late_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.late_listings(tables.listings(spark, base_dir))
+
+
+def source_file_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.source_file_lineage(tables.listings(spark, base_dir))
+
+
+def drop_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.drop_arrival_lag(tables.drop_files(spark, base_dir))
+
+
+def repeated_drop_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.repeated_drop_contents(tables.drop_files(spark, base_dir))
+
+
+def duplicate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """fetch_ids recorded more than once, and whether the copies are identical."""
+    configure(spark)
+    p = tables.payloads(spark, base_dir)
+    return (
+        p.groupBy("fetch_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(F.struct(*p.columns)).alias("_d"))
+        .where(F.col("copies") > 1)
+        .select("fetch_id", "copies", (F.col("_d") == 1).alias("identical"))
+    )
+
+
+def listing_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    winners = loads.listing_batch(drop_src.parse_drops(tables.drop_files(spark, base_dir)))
+    return analytics.listing_corrections(tables.listings(spark, base_dir), winners)
+
+
+def location_text_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.location_text_variants(tables.listings(spark, base_dir), tables.locations(spark, base_dir))
+
+
+def listings_without_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.listings_without_weather(tables.listings(spark, base_dir), tables.weather(spark, base_dir))
+
+
+def daily_location_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.daily_location_summary(tables.listings(spark, base_dir), tables.weather(spark, base_dir))
+
+
+def location_weather_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.location_weather_clusters(tables.listings(spark, base_dir), tables.weather(spark, base_dir))
