@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 from hourloom.operators.ranking import global_rank
 from hourloom.schemas import FACT_COLUMNS
 
-REPORT_ORDER = [F.col("ts_hour").desc(), F.col("location").asc()]
 LATEST_ROWS = 30
 
 
+def report_order() -> list:
+    """Newest hour first, then location ascending by code point."""
+    return [F.col("ts_hour").desc(), F.col("location").asc()]
+
+
 def report_rows(fact: DataFrame) -> DataFrame:
     """Every fact row, hour first, ranked newest hour first then location."""
     cols = ["ts_hour", "location"] + [c for c in FACT_COLUMNS if c not in ("ts_hour", "location")]
-    ranked = global_rank(fact.select(*cols), REPORT_ORDER, "report_rank")
+    ranked = global_rank(fact.select(*cols), report_order(), "report_rank")
     return ranked.select("report_rank", *cols)
 
 
@@ -51,9 +55,9 @@ def filter_locations(fact: DataFrame, picked: Iterable[str] | None = None) -> Da
 def latest_rows(fact: DataFrame, picked: Iterable[str] | None = None, n: int = LATEST_ROWS) -> DataFrame:
     """The first ``n`` picked fact rows, newest hour first, then location."""
     cols = ["ts_hour", "location"] + [c for c in FACT_COLUMNS if c not in ("ts_hour", "location")]
-    top = filter_locations(fact, picked).select(*cols).orderBy(*REPORT_ORDER).limit(n)
+    top = filter_locations(fact, picked).select(*cols).orderBy(*report_order()).limit(n)
     # at most n rows: numbering them in one task is bounded by the top-k size
-    w = Window.orderBy(*REPORT_ORDER)
+    w = Window.orderBy(*report_order())
     return top.withColumn("row_rank", F.row_number().over(w).cast("long")).select("row_rank", *cols)
 
 
