@@ -61,6 +61,15 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
         return self.spark.read.parquet(p)
 
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """A given complete version of a table."""
+        if version not in self.versions(name):
+            raise FileNotFoundError(f"table {name} has no complete version {version} under {self.root}")
+        return self.spark.read.parquet(self.path(name, version))
+
+    def has_version(self, name: str, version: int) -> bool:
+        return self._fs(self.path(name, version)).exists(self._Path(self.path(name, version), "_SUCCESS"))
+
     def publish(
         self,
         df: DataFrame,

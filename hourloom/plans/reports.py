@@ -76,7 +76,7 @@ def price_series(fact: DataFrame, picked: Iterable[str] | None = None) -> DataFr
     )
     return (
         cells.groupBy("ts_hour")
-        .agg(F.array_sort(F.collect_list(F.struct("location", "price"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("location", "price"))).alias("entries"))
         .select("ts_hour", F.map_from_entries("entries").alias("prices"))
     )
 

@@ -74,7 +74,7 @@ def _spread(df: DataFrame) -> DataFrame:
     """Spread files over at least the default parallelism when the scan
     yields fewer partitions (a single row group holds thousands of files)."""
     want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    if df.isStreaming or df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
 
@@ -124,7 +124,7 @@ def parse_drops(drop_files: DataFrame) -> DataFrame:
 
 def repeated_ids(ids: Column) -> Column:
     """Values occurring more than once in an array, via one sort (n log n)."""
-    s = F.array_sort(F.filter(ids, lambda x: x.isNotNull()))
+    s = F.sort_array(F.filter(ids, lambda x: x.isNotNull()))
     idx = F.sequence(F.lit(2), F.greatest(F.size(s), F.lit(2)))
     dup_pos = F.filter(idx, lambda i: (i <= F.size(s)) & (F.element_at(s, i) == F.element_at(s, i - 1)))
     return F.array_distinct(F.transform(dup_pos, lambda i: F.element_at(s, i)))
@@ -169,12 +169,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
         F.col("r.raw").alias("raw_line"),
         F.lit("missing_column").alias("problem"),
     )
-    typed = rej.where(F.col("header_ok")).select(
+    # the repeat set is computed once per file, before the lines are exploded
+    per_file = rej.where(F.col("header_ok")).select(
         "file_name",
         "arrived_at",
+        "rows",
         repeated_ids(F.transform(F.col("rows"), lambda r: r["listing_id"])).alias("dups"),
-        F.explode("rows").alias("r"),
     )
+    typed = per_file.select("file_name", "arrived_at", "dups", F.explode("rows").alias("r"))
     repeated = F.array_contains(F.col("dups"), F.col("r.listing_id"))
     problem = (
         F.when(F.col("r.has_empty"), F.lit("empty_field"))
