@@ -359,3 +359,13 @@ def daily_location_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def location_weather_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return analytics.location_weather_clusters(tables.listings(spark, base_dir), tables.weather(spark, base_dir))
+
+
+def write_listing_drops(spark: SparkSession, base_dir: str, stamp: dt.datetime = RUN_TS) -> DataFrame:
+    """Write stored listings as a headered CSV drop folder and read it back
+    with the load rules."""
+    from hourloom.sources import dropwriter
+
+    configure(spark)
+    parent = f"{work_root(spark)}/drops-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
+    return dropwriter.round_trip(spark, tables.listings(spark, base_dir), parent, stamp)

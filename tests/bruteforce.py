@@ -143,27 +143,32 @@ MEASURES = ["temperature_2m", "precipitation", "wind_speed_10m", "weather_code"]
 
 
 def judge_payload(status, body):
-    """(reason, hours, missing, hourly)"""
+    """(reason, hours, missing, hourly); hours and missing describe the body
+    whatever the status."""
+    obj = None
+    if body is not None:
+        try:
+            obj = json.loads(body, parse_float=decimal.Decimal)
+        except Exception:
+            obj = None
+    h = obj.get("hourly") if isinstance(obj, dict) else None
+    h = h if isinstance(h, dict) else None
+    t = h.get("time") if h is not None else None
+    hours = len(t) if isinstance(t, list) else None
+    missing = sum(1 for m in MEASURES if not isinstance(h.get(m), list)) if h is not None else None
     if status is None:
-        return "no_response", None, None, None
+        return "no_response", hours, missing, h
     if status != 200:
-        return "http_error", None, None, None
-    try:
-        obj = json.loads(body, parse_float=decimal.Decimal)
-    except Exception:
-        return "bad_json", None, None, None
+        return "http_error", hours, missing, h
     if not isinstance(obj, dict):
-        return "bad_json", None, None, None
-    h = obj.get("hourly")
-    if not isinstance(h, dict):
-        return "no_hourly", None, None, None
-    missing = sum(1 for m in MEASURES if not isinstance(h.get(m), list))
-    t = h.get("time")
+        return "bad_json", hours, missing, h
+    if h is None:
+        return "no_hourly", hours, missing, h
     if not isinstance(t, list):
-        return "no_time", None, missing, h
+        return "no_time", hours, missing, h
     if any(isinstance(h.get(m), list) and len(h[m]) != len(t) for m in MEASURES):
-        return "ragged", len(t), missing, h
-    return None, len(t), missing, h
+        return "ragged", hours, missing, h
+    return None, hours, missing, h
 
 
 def flatten(payload_rows):
