@@ -138,14 +138,17 @@ def validate_drops(parsed: DataFrame) -> DataFrame:
 def drop_rows(parsed: DataFrame, accepted_only: bool = False) -> DataFrame:
     """One typed row per data line of files whose header names all eight
     listing columns (optionally only accepted files).  Values that do not
-    parse are NULL; every line is kept, repeats too."""
-    src = parsed.where(F.col("header_ok"))
-    if accepted_only:
-        src = src.where(F.col("accepted"))
-    return src.select(
+    parse are NULL; every line is kept, repeats too.
+
+    The file condition sits inside the generator (``explode`` of NULL gives
+    no rows) rather than in a filter: a filter on the verdict would be
+    pushed below the projection and recompute the record typing.
+    """
+    keep = F.col("accepted") if accepted_only else F.col("header_ok")
+    return parsed.select(
         F.col("file_name").alias("source_file"),
         "arrived_at",
-        F.explode("rows").alias("r"),
+        F.explode(F.when(keep, F.col("rows"))).alias("r"),
     ).select(
         "source_file",
         "arrived_at",
