@@ -369,3 +369,9 @@ def write_listing_drops(spark: SparkSession, base_dir: str, stamp: dt.datetime =
     configure(spark)
     parent = f"{work_root(spark)}/drops-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
     return dropwriter.round_trip(spark, tables.listings(spark, base_dir), parent, stamp)
+
+
+def fact_weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly listings, mean price and mean temperature per location."""
+    configure(spark)
+    return analytics.weekly_rollup(tables.listings(spark, base_dir), tables.weather(spark, base_dir))

@@ -464,3 +464,17 @@ def location_weather_clusters(listings: DataFrame, weather: DataFrame, k: int =
         (F.col("listings") / F.col("_fact_hours")).alias("listings_per_hour"),
         F.count(F.lit(1)).over(w).alias("cluster_locations"),
     )
+
+
+def weekly_rollup(listings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per location and ISO week (Monday start, UTC): listings, exact mean
+    price, and the exact mean of that week's stored temperatures."""
+    def week(c: str):
+        return F.to_date(F.date_trunc("week", c))
+
+    lw = listings.groupBy("location", week("listing_ts").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        exact_avg("price_sek").alias("avg_price_sek"),
+    )
+    ww = weather.groupBy("location", week("ts_hour").alias("week_start")).agg(exact_avg("temperature_2m").alias("avg_temperature"))
+    return lw.join(ww, ["location", "week_start"], "left")
