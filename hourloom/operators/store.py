@@ -104,8 +104,12 @@ class TableStore:
             p = self.path(name, v)
             self._fs(p).delete(self._Path(p), True)
 
-    def ensure(self, name: str, df_if_absent: DataFrame) -> DataFrame:
-        """Create the table from ``df_if_absent`` unless a version exists."""
-        if not self.exists(name):
-            return self.publish(df_if_absent, name, version=0)
-        return self.read(name)
+    def ensure(self, name: str, existing: DataFrame | None = None, schema=None) -> DataFrame:
+        """The current table: the newest version if one exists; else the
+        table the data already lives in (``existing``, adopted as it is,
+        without copying); else a new empty table of ``schema``."""
+        if self.exists(name):
+            return self.read(name)
+        if existing is not None:
+            return existing
+        return self.publish(self.spark.createDataFrame([], schema), name, version=0)

@@ -50,8 +50,8 @@ def full_cycle(
 ) -> DataFrame:
     """Ensure both raw tables, load drops and weather independently (one
     run stamp), then run the checked fact rebuild on the merged tables."""
-    listings_t = store.ensure("vehicle_listings", initial_listings.select(*LISTINGS.names))
-    weather_t = store.ensure("weather_hourly", initial_weather.select(*WEATHER.names))
+    listings_t = store.ensure("vehicle_listings", initial_listings.select(*LISTINGS.names), LISTINGS)
+    weather_t = store.ensure("weather_hourly", initial_weather.select(*WEATHER.names), WEATHER)
     lres = loads.load_listings(store, drop_files, listings_t, run_ts)
     wres = loads.load_weather(store, payloads, weather_t, run_ts)
     return checked_rebuild(store, lres.table, wres.table)
@@ -68,8 +68,8 @@ def raw_only_cycle(
     """Merge pending drops and responses into both raw tables, nothing
     downstream.  One row per table: rows_submitted, inputs_rejected,
     rows_after."""
-    listings_t = store.ensure("vehicle_listings", initial_listings.select(*LISTINGS.names))
-    weather_t = store.ensure("weather_hourly", initial_weather.select(*WEATHER.names))
+    listings_t = store.ensure("vehicle_listings", initial_listings.select(*LISTINGS.names), LISTINGS)
+    weather_t = store.ensure("weather_hourly", initial_weather.select(*WEATHER.names), WEATHER)
     lres = loads.load_listings(store, drop_files, listings_t, run_ts)
     wres = loads.load_weather(store, payloads, weather_t, run_ts)
     out = []

@@ -74,8 +74,10 @@ def load_listings(
     parsed = drop_src.parse_drops(pending_drops(drop_files, consumed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.publish(drop_src.rejected_files(parsed), f"{table_name}__quarantine")
-        merged = merge_listings(target, listing_batch(parsed), run_ts)
+        batch = listing_batch(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+        merged = merge_listings(target, batch, run_ts)
         table = store.publish(merged, table_name)
+        batch.unpersist()
         done = parsed.where("accepted").select("file_name", "arrived_at", F.lit(run_ts).cast("timestamp").alias("consumed_at"))
         if consumed is not None:
             done = consumed.unionByName(done)
@@ -132,8 +134,10 @@ def load_weather(
             decoded.where(~F.col("accepted")).select("fetch_id", "location", "requested_at", "status", "reason", "body"),
             f"{table_name}__quarantine",
         )
-        merged = merge_weather(target, weather_batch(decoded), run_ts)
+        batch = weather_batch(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+        merged = merge_weather(target, batch, run_ts)
         table = store.publish(merged, table_name)
+        batch.unpersist()
         done = decoded.select("fetch_id", F.lit(run_ts).cast("timestamp").alias("consumed_at"))
         if consumed is not None:
             done = consumed.unionByName(done)
