@@ -95,7 +95,7 @@ def typed(header, fields):
     return vals, empty, bad
 
 
-def judge(text):
+def file_verdict(text):
     """(data_rows, reason, typed rows)"""
     header, recs = split_file(text)
     if text == "":
@@ -118,7 +118,7 @@ def winners(drop_rows, order="name"):
     accepted file."""
     accepted = []
     for fn, at, text in drop_rows:
-        n, reason, rows = judge(text)
+        n, reason, rows = file_verdict(text)
         if reason is None:
             accepted.append((fn, at, rows))
     key = (lambda x: (x[0].encode(), x[1])) if order == "name" else (lambda x: (x[1], x[0].encode()))
@@ -142,7 +142,7 @@ def load_listings(target_rows, drop_rows, run_ts, order="name"):
 MEASURES = ["temperature_2m", "precipitation", "wind_speed_10m", "weather_code"]
 
 
-def judge_payload(status, body):
+def payload_verdict(status, body):
     """(reason, hours, missing, hourly); hours and missing describe the body
     whatever the status."""
     obj = None
@@ -178,7 +178,7 @@ def flatten(payload_rows):
         seen.setdefault(r["fetch_id"], r)
     out = []
     for fid, r in seen.items():
-        reason, hours, missing, h = judge_payload(r["status"], r["body"])
+        reason, hours, missing, h = payload_verdict(r["status"], r["body"])
         if reason is not None:
             continue
         for i, t in enumerate(h["time"]):

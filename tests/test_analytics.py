@@ -30,7 +30,7 @@ def test_approx_distinct_within_bounds(spark, base):
     got = {(r.location, r.arrival_date): r.approx_listings for r in jobs.approx_distinct_listings_by_day(spark, base).collect()}
     exact = collections.defaultdict(set)
     for fn, at, text in _drops(base):
-        _n, reason, typed = bf.judge(text)
+        _n, reason, typed = bf.file_verdict(text)
         if reason is None:
             for _ln, _raw, v, _e, _b in typed:
                 exact[(v["location"], at.date())].add(v["listing_id"])
@@ -141,7 +141,7 @@ def test_check_not_null(spark, base):
     got = {(r.model_name, r.column_name): (r.failing_rows, r.passed) for r in jobs.check_not_null(spark, base).collect()}
     null_ids = 0
     for _fn, _at, text in _drops(base):
-        _n, _reason, typed = bf.judge(text)
+        _n, _reason, typed = bf.file_verdict(text)
         null_ids += sum(1 for _ln, _raw, v, _e, _b in typed or [] if v["listing_id"] is None)
     flat = bf.flatten(rows(base, "weather_payloads"))
     nl = sum(1 for r in flat if r["location"] is None)

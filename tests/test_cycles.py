@@ -68,7 +68,7 @@ def test_replay_changes_nothing(spark, base):
 def test_raw_only_cycle_counts(spark, base):
     out = {r.table_name: r for r in jobs.raw_only_cycle(spark, base).collect()}
     drops = _drops(base)
-    verdicts = [bf.judge(text) for _fn, _at, text in drops]
+    verdicts = [bf.file_verdict(text) for _fn, _at, text in drops]
     table = bf.load_listings(rows(base, "vehicle_listings"), drops, RUN_TS)
     vl = out["vehicle_listings"]
     assert vl.rows_submitted == sum(n for n, reason, _ in verdicts if reason is None)
@@ -77,10 +77,10 @@ def test_raw_only_cycle_counts(spark, base):
     seen = {}
     for r in rows(base, "weather_payloads"):
         seen.setdefault(r["fetch_id"], r)
-    judged = [bf.judge_payload(r["status"], r["body"]) for r in seen.values()]
+    verdicts_w = [bf.payload_verdict(r["status"], r["body"]) for r in seen.values()]
     wh = out["weather_hourly"]
-    assert wh.rows_submitted == sum(h for reason, h, _m, _x in judged if reason is None)
-    assert wh.inputs_rejected == sum(1 for reason, *_ in judged if reason is not None)
+    assert wh.rows_submitted == sum(h for reason, h, _m, _x in verdicts_w if reason is None)
+    assert wh.inputs_rejected == sum(1 for reason, *_ in verdicts_w if reason is not None)
 
 
 def test_fact_diff_between_builds(spark, base):
@@ -126,7 +126,7 @@ def test_load_counts_new_keys(spark, base):
     stored = {r["listing_id"] for r in rows(base, "vehicle_listings")}
     accepted = []
     for fn, at, text in _drops(base):
-        n, reason, typed = bf.judge(text)
+        n, reason, typed = bf.file_verdict(text)
         if reason is None:
             accepted.append((fn, at, typed))
     seen = set(stored)

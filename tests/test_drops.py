@@ -28,7 +28,7 @@ def test_validate_listing_drops(spark, base):
     got = {(r.file_name, r.arrived_at): (r.data_rows, r.accepted, r.reason) for r in jobs.validate_listing_drops(spark, base).collect()}
     want = {}
     for fn, at, text in _drops(base):
-        n, reason, _ = bf.judge(text)
+        n, reason, _ = bf.file_verdict(text)
         want[(fn, at)] = (n, reason is None, reason)
     assert got == want
 
@@ -37,7 +37,7 @@ def test_read_listing_drops(spark, base):
     got = collections.Counter(tuple(r) for r in jobs.read_listing_drops(spark, base).collect())
     want = collections.Counter()
     for fn, at, text in _drops(base):
-        n, reason, typed = bf.judge(text)
+        n, reason, typed = bf.file_verdict(text)
         if typed is None and reason != "empty_file":
             continue
         for line_no, _raw, vals, _e, _b in typed or []:
@@ -49,7 +49,7 @@ def test_rejected_drop_rows(spark, base):
     got = sorted(tuple(r) for r in jobs.rejected_drop_rows(spark, base).collect())
     want = []
     for fn, at, text in _drops(base):
-        n, reason, typed = bf.judge(text)
+        n, reason, typed = bf.file_verdict(text)
         if reason is None or reason == "empty_file":
             continue
         header, recs = bf.split_file(text)
@@ -82,7 +82,7 @@ def test_check_unique(spark, base):
     counts = collections.Counter()
     files = collections.defaultdict(set)
     for fn, at, text in _drops(base):
-        n, reason, typed = bf.judge(text)
+        n, reason, typed = bf.file_verdict(text)
         for _ln, _raw, vals, _e, _b in typed or []:
             if vals["listing_id"] is not None:
                 counts[vals["listing_id"]] += 1
@@ -95,6 +95,6 @@ def test_load_counts_rows_submitted(spark, base):
     got = {(r.source, r.name, r.at): (r.accepted, r.rows_submitted) for r in jobs.load_counts(spark, base).collect() if r.source == "drop"}
     want = {}
     for fn, at, text in _drops(base):
-        n, reason, _ = bf.judge(text)
+        n, reason, _ = bf.file_verdict(text)
         want[("drop", fn, at)] = (reason is None, n if reason is None else 0)
     assert got == want

@@ -32,7 +32,7 @@ def test_validate_weather_payloads(spark, base):
     got = {r.fetch_id: (r.location, r.status, r.accepted, r.reason, r.hours, r.missing_measures) for r in jobs.validate_weather_payloads(spark, base).collect()}
     want = {}
     for fid, r in _distinct(base).items():
-        reason, hours, missing, _h = bf.judge_payload(r["status"], r["body"])
+        reason, hours, missing, _h = bf.payload_verdict(r["status"], r["body"])
         want[fid] = (r["location"], r["status"], reason is None, reason, hours, missing)
     assert got == want
 
