@@ -1,7 +1,7 @@
 -- Name stamp against arrival per drop file, with name and arrival ranks.
 -- DuckDB SQL over the raw tables registered as views under their names.
 WITH b AS (
-  SELECT file_name, CAST(arrived_at AS TIMESTAMP) AS arrived_at,
+  SELECT file_name, timezone('UTC', arrived_at) AS arrived_at,
          try_strptime(nullif(regexp_extract(file_name, 'listings_drop[_+]([0-9]{8}_[0-9]{6})', 1), ''), '%Y%m%d_%H%M%S') AS stamp_ts
   FROM drop_files
 )

@@ -1,7 +1,7 @@
 -- Listing count and exact half-up mean price per location and UTC hour.
 -- DuckDB SQL over the raw tables registered as views under their names.
 SELECT location,
-       CAST(date_trunc('hour', listing_ts) AS TIMESTAMP) AS ts_hour,
+       date_trunc('hour', timezone('UTC', listing_ts)) AS ts_hour,
        count(*) AS listings_cnt,
        CAST(CAST(CAST(sign(sum(price_sek)) AS HUGEINT) * ((2 * abs(CAST(sum(price_sek) * 100000000 AS HUGEINT)) + count(price_sek)) // (2 * NULLIF(count(price_sek), 0))) AS DECIMAL(38,0)) * CAST(0.00000001 AS DECIMAL(18,8)) AS DECIMAL(22,8)) AS avg_price_sek
 FROM vehicle_listings

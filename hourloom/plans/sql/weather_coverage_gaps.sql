@@ -1,7 +1,7 @@
 -- Maximal runs of missing hours per location between its first and last hour.
 -- DuckDB SQL over the raw tables registered as views under their names.
 WITH h AS (
-  SELECT DISTINCT location, CAST(date_trunc('hour', ts_hour) AS TIMESTAMP) AS ts_hour FROM weather_hourly
+  SELECT DISTINCT location, date_trunc('hour', timezone('UTC', ts_hour)) AS ts_hour FROM weather_hourly
 ), l AS (
   SELECT location, ts_hour, lag(ts_hour) OVER (PARTITION BY location ORDER BY ts_hour) AS prev FROM h
 )

@@ -14,7 +14,7 @@ TABLES = ["vehicle_listings", "weather_hourly", "drop_files", "weather_payloads"
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/Sao_Paulo'")  # a non-UTC zone: the SQL must not depend on it
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
