@@ -79,22 +79,27 @@ def hourly_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_report_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fact row, hour first, ranked newest hour first then location (the report's read of the fact)."""
     return reports.report_rows(_fact(spark, base_dir))
 
 
 def location_choices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct non-NULL fact locations a report user can pick, ranked ascending."""
     return reports.location_choices(_fact(spark, base_dir))
 
 
 def location_filter(spark: SparkSession, base_dir: str, picked: Iterable[str] | None = None) -> DataFrame:
+    """Fact rows of the picked locations (exact text); all by default, none for an empty choice."""
     return reports.filter_locations(_fact(spark, base_dir), picked)
 
 
 def latest_fact_rows(spark: SparkSession, base_dir: str, picked: Iterable[str] | None = None) -> DataFrame:
+    """The first 30 fact rows of the picked locations, newest hour first, then location."""
     return reports.latest_rows(_fact(spark, base_dir), picked)
 
 
 def price_series_pivot(spark: SparkSession, base_dir: str, picked: Iterable[str] | None = None) -> DataFrame:
+    """Average price per hour as a location-to-price map, one row per hour, for a line chart."""
     return reports.price_series(_fact(spark, base_dir), picked)
 
 
@@ -102,11 +107,13 @@ def price_series_pivot(spark: SparkSession, base_dir: str, picked: Iterable[str]
 
 
 def read_listing_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows of every drop file whose header names all eight columns, tagged with file and line."""
     configure(spark)
     return drop_src.drop_rows(drop_src.parse_drops(tables.drop_files(spark, base_dir)))
 
 
 def validate_listing_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per drop file: data lines, whether it may load, and the first reason it may not."""
     configure(spark)
     return drop_src.validate_drops(drop_src.parse_drops(tables.drop_files(spark, base_dir)))
 
@@ -121,16 +128,19 @@ def rejected_drop_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def last_file_wins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per listing_id from accepted files: the row of the greatest file name."""
     configure(spark)
     return loads.listing_batch(drop_src.parse_drops(tables.drop_files(spark, base_dir)))
 
 
 def flatten_weather_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted weather responses as one row per location and hour."""
     configure(spark)
     return weather_src.flatten_payloads(tables.payloads(spark, base_dir))
 
 
 def validate_weather_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per distinct response: whether it may load and the first reason it may not."""
     configure(spark)
     return weather_src.validate_payloads(tables.payloads(spark, base_dir))
 
@@ -164,12 +174,14 @@ def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_listing_drops(spark: SparkSession, base_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Validate, quarantine and apply pending drops to the raw listings table; the merged table."""
     configure(spark)
     res = loads.load_listings(_store(spark, "load_listings"), tables.drop_files(spark, base_dir), tables.listings(spark, base_dir), run_ts)
     return res.table
 
 
 def load_weather_payloads(spark: SparkSession, base_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Decode, quarantine and apply pending responses to the raw weather table; the merged table."""
     configure(spark)
     res = loads.load_weather(_store(spark, "load_weather"), tables.payloads(spark, base_dir), tables.weather(spark, base_dir), run_ts)
     return res.table
@@ -185,37 +197,44 @@ def _cycle_inputs(spark: SparkSession, base_dir: str):
 
 
 def raw_only_cycle(spark: SparkSession, base_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Merge pending drops and responses into both raw tables; rows submitted, rejected and after."""
     configure(spark)
     return cycles.raw_only_cycle(_store(spark, "raw_only_cycle"), *_cycle_inputs(spark, base_dir), run_ts)
 
 
 def hourly_full_cycle(spark: SparkSession, base_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Load drops and responses, test the staged tables, and rebuild the fact; the new fact."""
     configure(spark)
     return cycles.full_cycle(_store(spark, "hourly_full_cycle"), *_cycle_inputs(spark, base_dir), run_ts)
 
 
 def checked_fact_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stage, test and rebuild the fact from the stored raw tables, blocking on a failed test."""
     configure(spark)
     return cycles.checked_rebuild(_store(spark, "checked_rebuild"), tables.listings(spark, base_dir), tables.weather(spark, base_dir))
 
 
 def replay_idempotence(spark: SparkSession, base_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Apply the pending inputs twice and count rows that differ between the two runs (zero)."""
     configure(spark)
     return cycles.replay_check(_store(spark, "replay"), *_cycle_inputs(spark, base_dir), run_ts)
 
 
 def incremental_fact_refresh(spark: SparkSession, base_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Refresh only fact groups the pending inputs touch; equals a full rebuild."""
     configure(spark)
     root = _store(spark, "incremental").root
     return cycles.incremental_refresh(spark, root, *_cycle_inputs(spark, base_dir), run_ts)
 
 
 def fact_daily_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the fact partitioned by UTC date and report rows, listings and weather rows per date."""
     configure(spark)
     return cycles.daily_partitions(_store(spark, "daily_partitions"), tables.listings(spark, base_dir), tables.weather(spark, base_dir))
 
 
 def fact_diff_between_builds(spark: SparkSession, base_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Fact groups added, removed or changed by the full hourly cycle."""
     configure(spark)
     before = models.hourly_fact(tables.listings(spark, base_dir), tables.weather(spark, base_dir))
     after = cycles.full_cycle(_store(spark, "fact_diff"), *_cycle_inputs(spark, base_dir), run_ts)
@@ -223,11 +242,13 @@ def fact_diff_between_builds(spark: SparkSession, base_dir: str, run_ts: dt.date
 
 
 def fact_groups_touched_by_drops(spark: SparkSession, base_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Fact groups pending drops change, with listing counts and mean prices before and after."""
     configure(spark)
     return cycles.groups_touched(tables.listings(spark, base_dir), tables.drop_files(spark, base_dir), run_ts)
 
 
 def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows submitted per drop file and per weather response, with new listing keys per file."""
     configure(spark)
     return cycles.load_counts(tables.listings(spark, base_dir), tables.drop_files(spark, base_dir), tables.payloads(spark, base_dir))
 
@@ -243,26 +264,31 @@ def approx_distinct_listings_by_day(spark: SparkSession, base_dir: str) -> DataF
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th price percentiles per make."""
     configure(spark)
     return analytics.approx_price_quantiles(tables.listings(spark, base_dir))
 
 
 def approx_top_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Locations holding at least one percent of stored listings, with their counts."""
     configure(spark)
     return analytics.top_locations(tables.listings(spark, base_dir))
 
 
 def price_by_make_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price and mileage profile per make and model year, with the lower median price."""
     configure(spark)
     return analytics.price_by_make_year(tables.listings(spark, base_dir))
 
 
 def price_outlier_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings more than five median absolute deviations from their make, model and year median."""
     configure(spark)
     return analytics.price_outliers(tables.listings(spark, base_dir))
 
 
 def price_depreciation_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares base price and yearly depreciation per make."""
     configure(spark)
     return analytics.depreciation_fit(tables.listings(spark, base_dir))
 
@@ -277,21 +303,25 @@ def price_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_null_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: stored weather hours and hours lacking each measure."""
     configure(spark)
     return analytics.weather_null_measures(tables.weather(spark, base_dir))
 
 
 def weather_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of missing hours in each location's stored weather."""
     configure(spark)
     return analytics.coverage_gaps(tables.weather(spark, base_dir))
 
 
 def weather_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How accepted responses revised each location-hour: versions, changes, temperature steps."""
     configure(spark)
     return analytics.weather_revisions(weather_src.flatten_payloads(tables.payloads(spark, base_dir)))
 
 
 def forecast_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast temperature error against later observations, by lead time in hours."""
     configure(spark)
     return analytics.forecast_error(weather_src.flatten_payloads(tables.payloads(spark, base_dir)))
 
@@ -304,21 +334,25 @@ def weather_effect_on_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per load date: listings loaded and those loaded more than a day after being listed."""
     configure(spark)
     return analytics.late_listings(tables.listings(spark, base_dir))
 
 
 def source_file_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source file: rows it still owns and its load and listing time ranges."""
     configure(spark)
     return analytics.source_file_lineage(tables.listings(spark, base_dir))
 
 
 def drop_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name stamp against arrival time per drop file, with name and arrival order ranks."""
     configure(spark)
     return analytics.drop_arrival_lag(tables.drop_files(spark, base_dir))
 
 
 def repeated_drop_contents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop files whose text repeats an earlier arrival's text, with the first such file."""
     configure(spark)
     return analytics.repeated_drop_contents(tables.drop_files(spark, base_dir))
 
@@ -336,27 +370,32 @@ def duplicate_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What pending drops change for stored listings: prices, moved hour or place, unchanged."""
     configure(spark)
     winners = loads.listing_batch(drop_src.parse_drops(tables.drop_files(spark, base_dir)))
     return analytics.listing_corrections(tables.listings(spark, base_dir), winners)
 
 
 def location_text_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing location texts matching one known place only after trimming and case folding."""
     configure(spark)
     return analytics.location_text_variants(tables.listings(spark, base_dir), tables.locations(spark, base_dir))
 
 
 def listings_without_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: fact hours and listings without a matching weather row."""
     configure(spark)
     return analytics.listings_without_weather(tables.listings(spark, base_dir), tables.weather(spark, base_dir))
 
 
 def daily_location_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily listings and prices per location beside the day's mean temperature."""
     configure(spark)
     return analytics.daily_location_summary(tables.listings(spark, base_dir), tables.weather(spark, base_dir))
 
 
 def location_weather_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Locations clustered by weather profile (k-means) beside their listing activity."""
     configure(spark)
     return analytics.location_weather_clusters(tables.listings(spark, base_dir), tables.weather(spark, base_dir))
 
