@@ -18,7 +18,7 @@ class QualityCheckFailed(RuntimeError):
 
     def __init__(self, results: list[dict]):
         self.results = results
-        failed = [f"{r['test']} ({r['failing_rows']} rows)" for r in results if not r["passed"]]
+        failed = [f"{r['test']} {r['model_name']}.{r['column_name']} ({r['failing_rows']})" for r in results if not r["passed"]]
         super().__init__("quality tests failed: " + ", ".join(failed))
 
 

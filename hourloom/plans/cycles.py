@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourloom.functions.numeric import exact_avg
 from hourloom.functions.timefns import floor_hour, utc_date
-from hourloom.operators.quality import QualityCheckFailed, staging_failing_rows
+from hourloom.operators.quality import QualityCheckFailed, staging_failing_rows, staging_test_results
 from hourloom.operators.store import TableStore
 from hourloom.plans import loads, models
 from hourloom.schemas import FACT_COLUMNS, FACT_KEY, LISTING_KEY, LISTINGS, WEATHER, WEATHER_KEY, WEATHER_MEASURES
@@ -26,18 +26,19 @@ def checked_rebuild(store: TableStore, raw_listings: DataFrame, raw_weather: Dat
     """Stage both raw tables as views, run the four staging tests, keep
     their failing rows, and replace the fact whole only when all pass.
 
-    Each test's failing rows are stored (``test_failures__<test>``, empty
-    when it passes) and its verdict is the row count of what was stored, so
-    every test scans its input once.  On a failed test the previous fact
-    version stays current and ``QualityCheckFailed`` is raised.
+    All four verdicts come from one pass over the staged tables; the
+    failing rows of a failed test are stored as ``test_failures__<test>``
+    (a passing test has none).  On a failed test the previous fact version
+    stays current and ``QualityCheckFailed`` is raised.
     """
     sl, sw = models.publish_staging_views(raw_listings, raw_weather)
-    results = []
-    for test, failing in staging_failing_rows(sl, sw).items():
-        stored = store.publish(failing, f"test_failures__{test}")
-        n = stored.count()  # failing rows just written; usually none
-        results.append({"test": test, "failing_rows": n, "passed": n == 0})
+    results = [r.asDict() for r in staging_test_results(sl, sw).collect()]  # four rows, one per test
     if not all(r["passed"] for r in results):
+        failing = staging_failing_rows(sl, sw)
+        for r in results:
+            if not r["passed"]:
+                name = f"{r['test']}_{r['model_name']}_{r['column_name']}"
+                store.publish(failing[name], f"test_failures__{name}")
         raise QualityCheckFailed(results)
     fact = models.join_weather(models.hourly_stats(sl), sw)
     return store.publish(fact, fact_name)
