@@ -38,17 +38,26 @@ def drop_rows_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     return reader.parquet(folder)
 
 
-def csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def csv_folder_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    archive_dir: str | None = None,
+) -> DataFrame:
     """Stream of raw CSV drop files in ``folder``: one row per file with its
     base name, modification time as arrival time, and whole text.
 
     Each file keeps its own header, so columns are matched by name later
     instead of by position.  The file source URL-encodes names; ``+`` is
-    protected before decoding so that it survives.
+    protected before decoding so that it survives.  With ``archive_dir``,
+    files are moved there after their batch commits (the checkpoint, not the
+    archive, is what guarantees each file is consumed once).
     """
     reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     raw = reader.load(folder)
     name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
     return raw.select(
