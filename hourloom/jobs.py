@@ -122,8 +122,10 @@ def rejected_drop_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine report of rejected files' lines; the rejected files are
     also kept, with their reason, in a quarantine table."""
     configure(spark)
-    parsed = drop_src.parse_drops(tables.drop_files(spark, base_dir))
-    _store(spark, "quarantine").publish(drop_src.rejected_files(parsed), "quarantine_drops")
+    store = _store(spark, "quarantine")
+    # parsed once, materialized for both the quarantine table and the report
+    parsed = drop_src.parse_drops(tables.drop_files(spark, base_dir)).checkpoint()
+    store.publish(drop_src.rejected_files(parsed), "quarantine_drops")
     return drop_src.rejected_lines(parsed)
 
 

@@ -230,7 +230,8 @@ def fact_diff(fact_a: DataFrame, fact_b: DataFrame) -> DataFrame:
 def groups_touched(listings: DataFrame, drop_files: DataFrame, run_ts: dt.datetime = loads.DEFAULT_RUN_TS) -> DataFrame:
     """Fact groups a drop load changes, with listing counts and mean prices
     before and after the load (0 and NULL where the group is empty)."""
-    batch = loads.listing_batch(drop_src.parse_drops(drop_files))
+    # the reduced batch feeds three branches: materialize it once
+    batch = loads.listing_batch(drop_src.parse_drops(drop_files)).checkpoint()
     after = loads.merge_listings(listings, batch, run_ts)
     written = batch.select(*LISTING_KEY)
     old_g = listings.join(written, LISTING_KEY, "left_semi").select("location", floor_hour("listing_ts").alias("ts_hour"))
@@ -261,7 +262,8 @@ def load_counts(listings: DataFrame, drop_files: DataFrame, payloads: DataFrame)
     an earlier-applied accepted file (name order): per key, only its first
     applied occurrence among non-stored keys is new.
     """
-    parsed = drop_src.parse_drops(drop_files)
+    # verdicts and typed rows, without the texts, materialized once for both branches
+    parsed = drop_src.parse_drops(drop_files).select("file_name", "arrived_at", "accepted", "data_rows", "rows").checkpoint()
     verdict = parsed.select("file_name", "arrived_at", "accepted", "data_rows")
     rows = drop_src.drop_rows(parsed, accepted_only=True).withColumnRenamed("source_file", "file_name")
     fresh = rows.join(listings.select(*LISTING_KEY), LISTING_KEY, "left_anti")
