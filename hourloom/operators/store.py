@@ -1,17 +1,20 @@
 """Publishing tables as immutable versions under a shared root.
 
 Spark cannot overwrite a Parquet table it is reading, and plain Parquet has
-no multi-writer transactions.  A table here is a folder of versions
-``<root>/<name>/v=<n>``; a version is complete once Spark's ``_SUCCESS``
-marker exists, and readers take the newest complete one.  Publishing is
-therefore atomic for readers, a crash mid-write leaves only an incomplete
-folder that is ignored.  Older versions this store wrote itself, beyond
-the newest ``keep``, are removed; versions it did not write are never
-deleted.
+no multi-writer transactions.  A table here is a folder of versions; each
+write of version ``n`` goes to its own attempt folder
+``<root>/<name>/v=<n>-<attempt>``, and an attempt is complete once Spark's
+``_SUCCESS`` marker exists.  Readers take the newest version with a
+complete attempt, so publishing is atomic for readers; a crash mid-write
+leaves an incomplete attempt that is ignored and never written over.
+Older versions this store wrote itself, beyond the newest ``keep``, are
+removed; folders it did not write are never deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -22,7 +25,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.keep = keep
-        self._written: dict[str, set[int]] = {}
+        self._written: dict[str, dict[int, str]] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -30,11 +33,8 @@ class TableStore:
     def _fs(self, path: str):
         return self._Path(path).getFileSystem(self._conf)
 
-    def path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version:08d}"
-
-    def versions(self, name: str) -> list[int]:
-        """Complete versions of a table, ascending."""
+    def _attempts(self, name: str) -> list[tuple[int, str, bool]]:
+        """(version, folder, complete) of every attempt folder of a table."""
         base = f"{self.root}/{name}"
         fs = self._fs(base)
         p = self._Path(base)
@@ -42,17 +42,33 @@ class TableStore:
             return []
         out = []
         for st in fs.listStatus(p):
-            nm = st.getPath().getName()
-            if nm.startswith("v=") and fs.exists(self._Path(st.getPath(), "_SUCCESS")):
-                out.append(int(nm[2:]))
+            folder = st.getPath().getName()
+            if not folder.startswith("v="):
+                continue
+            version = int(folder[2:].split("-", 1)[0])
+            out.append((version, f"{base}/{folder}", fs.exists(self._Path(st.getPath(), "_SUCCESS"))))
         return sorted(out)
 
+    def _complete(self, name: str) -> dict[int, str]:
+        found: dict[int, str] = {}
+        for version, folder, complete in self._attempts(name):
+            if complete and version not in found:
+                found[version] = folder
+        return found
+
+    def versions(self, name: str) -> list[int]:
+        """Versions of a table with a complete attempt, ascending."""
+        return sorted(self._complete(name))
+
     def exists(self, name: str) -> bool:
-        return bool(self.versions(name))
+        return bool(self._complete(name))
+
+    def has_version(self, name: str, version: int) -> bool:
+        return version in self._complete(name)
 
     def latest_path(self, name: str) -> str | None:
-        vs = self.versions(name)
-        return self.path(name, vs[-1]) if vs else None
+        found = self._complete(name)
+        return found[max(found)] if found else None
 
     def read(self, name: str) -> DataFrame:
         """The newest complete version of a table."""
@@ -63,12 +79,10 @@ class TableStore:
 
     def read_version(self, name: str, version: int) -> DataFrame:
         """A given complete version of a table."""
-        if version not in self.versions(name):
+        found = self._complete(name)
+        if version not in found:
             raise FileNotFoundError(f"table {name} has no complete version {version} under {self.root}")
-        return self.spark.read.parquet(self.path(name, version))
-
-    def has_version(self, name: str, version: int) -> bool:
-        return self._fs(self.path(name, version)).exists(self._Path(self.path(name, version), "_SUCCESS"))
+        return self.spark.read.parquet(found[version])
 
     def publish(
         self,
@@ -79,30 +93,32 @@ class TableStore:
     ) -> DataFrame:
         """Write ``df`` as a new version and return it read back.
 
+        Without ``version`` the next number after every attempt seen is used.
         With an explicit ``version`` that is already complete the write is
         skipped, which makes replays of the same batch idempotent.
         """
-        vs = self.versions(name)
+        complete = self._complete(name)
         if version is None:
-            version = (vs[-1] + 1) if vs else 0
-        if version not in vs:
-            writer = df.write.mode("overwrite")
+            attempts = self._attempts(name)
+            version = (max(v for v, _f, _c in attempts) + 1) if attempts else 0
+        if version not in complete:
+            folder = f"{self.root}/{name}/v={version:08d}-{uuid.uuid4().hex[:8]}"
+            writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.parquet(self.path(name, version))
-            self._written.setdefault(name, set()).add(version)
+            writer.parquet(folder)
+            self._written.setdefault(name, {})[version] = folder
+            complete[version] = folder
         self._prune(name)
-        return self.spark.read.parquet(self.path(name, version))
+        return self.spark.read.parquet(complete[version])
 
     def _prune(self, name: str) -> None:
         vs = self.versions(name)
-        mine = self._written.get(name, set())
+        mine = self._written.get(name, {})
         for v in vs[: max(0, len(vs) - self.keep)]:
-            if v not in mine:
-                continue
-            mine.discard(v)
-            p = self.path(name, v)
-            self._fs(p).delete(self._Path(p), True)
+            folder = mine.pop(v, None)
+            if folder is not None:
+                self._fs(folder).delete(self._Path(folder), True)
 
     def ensure(self, name: str, existing: DataFrame | None = None, schema=None) -> DataFrame:
         """The current table: the newest version if one exists; else the
