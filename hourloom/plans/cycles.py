@@ -44,6 +44,37 @@ def checked_rebuild(store: TableStore, raw_listings: DataFrame, raw_weather: Dat
     return store.publish(fact, fact_name)
 
 
+class LoadFailed(RuntimeError):
+    """One or both raw loads failed; the other load still ran."""
+
+
+def load_both(
+    store: TableStore,
+    drop_files: DataFrame,
+    payloads: DataFrame,
+    initial_listings: DataFrame,
+    initial_weather: DataFrame,
+    run_ts: dt.datetime,
+) -> tuple[loads.LoadResult, loads.LoadResult]:
+    """Ensure both raw tables exist, then load listings and weather
+    independently: a failed load publishes nothing (its table stays as it
+    was) and does not stop the other; failures are raised after both ran."""
+    listings_t = store.ensure("vehicle_listings", initial_listings.select(*LISTINGS.names), LISTINGS)
+    weather_t = store.ensure("weather_hourly", initial_weather.select(*WEATHER.names), WEATHER)
+    results, errors = {}, {}
+    for name, run in (
+        ("vehicle_listings", lambda: loads.load_listings(store, drop_files, listings_t, run_ts)),
+        ("weather_hourly", lambda: loads.load_weather(store, payloads, weather_t, run_ts)),
+    ):
+        try:
+            results[name] = run()
+        except Exception as exc:
+            errors[name] = exc
+    if errors:
+        raise LoadFailed(", ".join(f"{k}: {v}" for k, v in errors.items())) from next(iter(errors.values()))
+    return results["vehicle_listings"], results["weather_hourly"]
+
+
 def full_cycle(
     store: TableStore,
     drop_files: DataFrame,
@@ -54,10 +85,7 @@ def full_cycle(
 ) -> DataFrame:
     """Ensure both raw tables, load drops and weather independently (one
     run stamp), then run the checked fact rebuild on the merged tables."""
-    listings_t = store.ensure("vehicle_listings", initial_listings.select(*LISTINGS.names), LISTINGS)
-    weather_t = store.ensure("weather_hourly", initial_weather.select(*WEATHER.names), WEATHER)
-    lres = loads.load_listings(store, drop_files, listings_t, run_ts)
-    wres = loads.load_weather(store, payloads, weather_t, run_ts)
+    lres, wres = load_both(store, drop_files, payloads, initial_listings, initial_weather, run_ts)
     return checked_rebuild(store, lres.table, wres.table)
 
 
@@ -72,10 +100,7 @@ def raw_only_cycle(
     """Merge pending drops and responses into both raw tables, nothing
     downstream.  One row per table: rows_submitted, inputs_rejected,
     rows_after."""
-    listings_t = store.ensure("vehicle_listings", initial_listings.select(*LISTINGS.names), LISTINGS)
-    weather_t = store.ensure("weather_hourly", initial_weather.select(*WEATHER.names), WEATHER)
-    lres = loads.load_listings(store, drop_files, listings_t, run_ts)
-    wres = loads.load_weather(store, payloads, weather_t, run_ts)
+    lres, wres = load_both(store, drop_files, payloads, initial_listings, initial_weather, run_ts)
     out = []
     for res in (lres, wres):
         after = res.table.agg(F.count(F.lit(1)).alias("rows_after"))

@@ -158,3 +158,14 @@ def test_checked_rebuild_blocks_on_failed_test(spark, base):
         cycles.checked_rebuild(store, doubled, jobs.tables.weather(spark, base))
     assert not store.exists("fact_listings_weather_hourly")
     assert store.exists("test_failures__unique_stg_vehicle_listings_listing_id")
+
+
+def test_failed_weather_load_leaves_listings_load_done(spark, sf001):
+    from hourloom.plans.cycles import LoadFailed, load_both, run_store
+
+    store = run_store(spark, spark.sparkContext._jsc.sc().getCheckpointDir().get(), "independent")
+    broken = jobs.tables.payloads(spark, sf001).drop("body")
+    with pytest.raises(LoadFailed):
+        load_both(store, jobs.tables.drop_files(spark, sf001), broken, jobs.tables.listings(spark, sf001), jobs.tables.weather(spark, sf001), RUN_TS)
+    assert store.exists("vehicle_listings")
+    assert not store.exists("weather_hourly")
