@@ -88,14 +88,18 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def flatten_decoded(decoded: DataFrame) -> DataFrame:
-    """One row per time position of accepted decoded payloads."""
-    acc = decoded.where(F.col("accepted"))
-    exploded = acc.select(
+    """One row per time position of accepted decoded payloads.
+
+    Acceptance sits inside the generator (no rows for a NULL array) rather
+    than in a filter, which would be pushed below the decoding projection
+    and decode every body twice.
+    """
+    exploded = decoded.select(
         "fetch_id",
         "requested_at",
         "location",
         "hourly",
-        F.posexplode(F.col("hourly.time")).alias("_pos", "_time"),
+        F.posexplode(F.when(F.col("accepted"), F.col("hourly.time"))).alias("_pos", "_time"),
     )
     return exploded.select(
         "fetch_id",
@@ -110,15 +114,3 @@ def flatten_payloads(payloads: DataFrame) -> DataFrame:
     """Accepted responses (a repeated fetch_id once) as one row per
     location and hour; repeated hours across responses all stay."""
     return flatten_decoded(decode_payloads(distinct_payloads(payloads)))
-
-
-def all_flattened_rows(payloads: DataFrame) -> DataFrame:
-    """Every position of every response with a time array, accepted or not
-    (the input of the not-null checks)."""
-    dec = decode_payloads(distinct_payloads(payloads)).where(F.col("hourly.time").isNotNull())
-    exploded = dec.select(
-        "fetch_id",
-        "location",
-        F.posexplode(F.col("hourly.time")).alias("_pos", "_time"),
-    )
-    return exploded.select("fetch_id", "location", parse_weather_time(F.col("_time")).alias("ts_hour"))

@@ -327,3 +327,11 @@ def test_exact_medians_match_statistics(spark):
         assert got[g][0] == n
         assert got[g][1] == vals[(n + 1) // 2 - 1]
         assert got[g][2] == D(statistics.median(vals)).quantize(D("0.00000001"))
+
+
+def test_price_series_wide_form(spark):
+    fact = small_fact(spark)
+    wide = reports.price_series_wide(fact, ["B", "A"]).collect()
+    assert wide[0].__fields__ == ["ts_hour", "A", "B"]
+    assert len(wide) == 20 and (wide[0]["A"], wide[0]["B"]) == (D("2"), D("1"))
+    assert reports.price_series_wide(fact, ["A"]).columns == ["ts_hour", "A"]
