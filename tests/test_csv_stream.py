@@ -50,3 +50,21 @@ def test_csv_folder_stream_merges_files_in_arrival_order(spark):
     q.awaitTermination()
     rows = {r.listing_id: r for r in store.read("vehicle_listings").collect()}
     assert set(rows) == {"K1", "K3"} and rows["K1"].source_file == "listings_drop+20260225_010000 copy.csv"
+
+
+def test_streaming_command_drains_and_rebuilds(spark, sf001):
+    from hourloom.streaming.__main__ import main
+    from hourloom.sources import tables
+
+    root = tempfile.mkdtemp()
+    incoming = os.path.join(root, "incoming")
+    os.makedirs(incoming)
+    _write(incoming, "listings_drop_20260225_020000.csv", f"{HEADER}\nNEW-1,2026-02-25T01:00:00Z,Lund,Volvo,V60,2018,100000,50000\n", 1_770_000_000)
+    landing = os.path.join(root, "landing")
+    tables.payloads(spark, sf001).write.parquet(landing)
+    args = ["--drops", incoming, "--payloads", landing, "--tables", os.path.join(root, "tables"), "--checkpoints", os.path.join(root, "ck"), "--initial", sf001, "--available-now"]
+    assert main(args) == 0
+    store = TableStore(spark, os.path.join(root, "tables"))
+    fact = store.read("fact_listings_weather_hourly")
+    assert fact.where("location = 'Lund' AND ts_hour = '2026-02-25 01:00:00'").count() == 1
+    assert store.read("vehicle_listings").count() == tables.listings(spark, sf001).count() + 1
