@@ -19,6 +19,13 @@ from hourloom.sources import drops as drop_src
 
 DROP_NAME_FORMAT = "listings_drop_%Y%m%d_%H%M%S"
 CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+CSV_TIME_FORMAT_FRACTION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+
+def _iso_utc(c: str):
+    """ISO-8601 UTC text with Z; a fraction of a second only when present."""
+    whole = F.pmod(F.unix_micros(c), F.lit(1_000_000)) == 0
+    return F.when(whole, F.date_format(c, CSV_TIME_FORMAT)).otherwise(F.date_format(c, CSV_TIME_FORMAT_FRACTION))
 
 
 def drop_name(stamp: dt.datetime) -> str:
@@ -34,7 +41,7 @@ def write_drop(listings: DataFrame, parent: str, stamp: dt.datetime) -> str:
     folder = f"{parent.rstrip('/')}/{drop_name(stamp)}"
     out = listings.select(
         *[
-            F.date_format("listing_ts", CSV_TIME_FORMAT).alias(c) if c == "listing_ts" else F.col(c)
+            _iso_utc("listing_ts").alias(c) if c == "listing_ts" else F.col(c)
             for c in LISTING_COLUMNS
         ]
     )

@@ -57,3 +57,23 @@ def test_written_drop_reads_back_unchanged(spark):
     back = dropwriter.round_trip(spark, listings, tempfile.mkdtemp(), ANCHOR)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, listings.collect()))
     assert decimal.Decimal(0) <= min(r.price_sek for r in back.collect())
+
+
+def test_stored_listings_round_trip_through_a_drop(spark, odd):
+    from hourloom import jobs
+    from hourloom.schemas import LISTING_COLUMNS
+    from hourloom.sources import tables
+
+    back = jobs.write_listing_drops(spark, odd)
+    original = tables.listings(spark, odd).select(*LISTING_COLUMNS)
+    assert back.count() == original.count()
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_fractional_seconds_survive_the_drop(spark):
+    from hourloom.schemas import LISTINGS
+
+    rows = [("K1", dt.datetime(2026, 2, 25, 1, 2, 3, 456789), "Lund", "Volvo", "V60", 2018, decimal.Decimal("1.5"), decimal.Decimal("0"), "f", dt.datetime(2026, 3, 3))]
+    listings = spark.createDataFrame(rows, LISTINGS).drop("source_file", "ingested_at")
+    back = dropwriter.round_trip(spark, listings, tempfile.mkdtemp(), ANCHOR).collect()
+    assert [tuple(r) for r in back] == [tuple(r) for r in listings.collect()]
