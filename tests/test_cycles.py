@@ -11,6 +11,7 @@ import pytest
 
 from hourloom import jobs
 from hourloom.plans import cycles, models
+from hourloom.session import work_root
 from tests import bruteforce as bf
 from tests.tables import rows
 
@@ -153,7 +154,7 @@ def test_checked_rebuild_blocks_on_failed_test(spark, base):
 
     listings = jobs.tables.listings(spark, base)
     doubled = listings.unionByName(listings.limit(1))
-    store = run_store(spark, spark.sparkContext._jsc.sc().getCheckpointDir().get(), "blocked")
+    store = run_store(spark, work_root(spark), "blocked")
     with pytest.raises(QualityCheckFailed):
         cycles.checked_rebuild(store, doubled, jobs.tables.weather(spark, base))
     assert not store.exists("fact_listings_weather_hourly")
@@ -163,7 +164,7 @@ def test_checked_rebuild_blocks_on_failed_test(spark, base):
 def test_failed_weather_load_leaves_listings_load_done(spark, sf001):
     from hourloom.plans.cycles import LoadFailed, load_both, run_store
 
-    store = run_store(spark, spark.sparkContext._jsc.sc().getCheckpointDir().get(), "independent")
+    store = run_store(spark, work_root(spark), "independent")
     broken = jobs.tables.payloads(spark, sf001).drop("body")
     with pytest.raises(LoadFailed):
         load_both(store, jobs.tables.drop_files(spark, sf001), broken, jobs.tables.listings(spark, sf001), jobs.tables.weather(spark, sf001), RUN_TS)
