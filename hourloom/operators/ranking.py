@@ -17,11 +17,14 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 3
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` (bigint, from 1) numbering rows in ``order``."""
+    # written once to the shared checkpoint folder: both the per-partition
+    # counts and the numbering read the same rows, and no executor memory
+    # stays pinned after the job
     sorted_df = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .persist()
+        .checkpoint()
     )
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
