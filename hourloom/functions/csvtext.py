@@ -22,8 +22,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-csv.field_size_limit(2**31 - 1)
-
 # Ship this module's code with the task, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -71,18 +69,16 @@ def split_csv_text(text: str | None) -> tuple[list[str] | None, list[tuple[int,
 
     header: list[str] | None = None
     records: list[tuple[int, str, list[str]]] = []
-    try:
-        for fields in csv.reader(lines(), strict=False):
-            raw = "\n".join(_strip_line_end(x) for x in consumed)
-            consumed.clear()
-            if not fields:
-                continue
-            if header is None:
-                header = fields
-            else:
-                records.append((len(records) + 1, raw, fields))
-    except csv.Error:
-        return [], []
+    csv.field_size_limit(2**31 - 1)  # set here, as tasks run in processes of their own
+    for fields in csv.reader(lines(), strict=False):
+        raw = "\n".join(_strip_line_end(x) for x in consumed)
+        consumed.clear()
+        if not fields:
+            continue
+        if header is None:
+            header = fields
+        else:
+            records.append((len(records) + 1, raw, fields))
     return (header if header is not None else []), records
 
 

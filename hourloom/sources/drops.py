@@ -17,10 +17,8 @@ from hourloom.functions.timefns import parse_instant
 from hourloom.schemas import LISTING_COLUMNS, PRICE
 
 # Plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_RE = r"^[+-]?[0-9]+$"
-
-REASONS = ["empty_file", "missing_column", "empty_field", "bad_value", "repeated_key"]
+PLAIN_DECIMAL_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 
 def _field(fields: Column, pos: Column) -> Column:
@@ -71,12 +69,10 @@ def _checked_record(x: Column) -> Column:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Spread files over at least the default parallelism when the scan
-    yields fewer partitions (a single row group holds thousands of files)."""
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    """Deal files out evenly: a single row group can hold thousands of them,
+    and parsing costs far more than moving their text."""
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def parse_drops(drop_files: DataFrame) -> DataFrame:

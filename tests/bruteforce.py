@@ -14,9 +14,9 @@ import json
 import re
 
 COLS = ["listing_id", "listing_ts", "location", "make", "model", "vehicle_year", "price_sek", "mileage_km"]
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$")
-DEC = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
-INT = re.compile(r"^[+-]?\d+$")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\Z")
+DEC = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)\Z")
+INT = re.compile(r"^[+-]?\d+\Z")
 Q4 = decimal.Decimal("0.0001")
 
 
