@@ -412,6 +412,28 @@ def write_listing_drops(spark: SparkSession, base_dir: str, stamp: dt.datetime =
     return dropwriter.round_trip(spark, tables.listings(spark, base_dir), parent, stamp)
 
 
+def synthetic_listings(spark: SparkSession, base_dir: str, seed: int = 1, now: dt.datetime = RUN_TS) -> DataFrame:
+    """As many generated listings as are stored, written as CSV drops and read
+    back with the load rules, to load-test the drop loaders."""
+    from hourloom.sources import dropwriter, synthetic
+
+    configure(spark)
+    rows = synthetic.synthetic_listings(spark, tables.listings(spark, base_dir).count(), seed, now)
+    parent = f"{work_root(spark)}/synthetic-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
+    return dropwriter.round_trip(spark, rows, parent, now)
+
+
+def drop_load_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each consumed drop file with its run and how many listings it still owns."""
+    configure(spark)
+    return reports.drop_load_history(tables.read_table(spark, base_dir, "consumed_files"), tables.listings(spark, base_dir))
+
+
+def price_series_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average price per hour as a wide table, one column per location."""
+    return reports.price_series_wide(_fact(spark, base_dir))
+
+
 def fact_weekly_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly listings, mean price and mean temperature per location."""
     configure(spark)

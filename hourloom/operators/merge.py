@@ -12,10 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A batch side of at most this many keys is broadcast to the merge; a larger
-# one is joined with a shuffle on the key.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def last_wins(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
     """One row per key: the row greatest in ``order`` (lexicographic).
@@ -31,24 +27,12 @@ def last_wins(df: DataFrame, keys: list[str], order: list[str | Column]) -> Data
     return df.groupBy(*keys).agg(winner.alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-def _key_side(batch: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
-    """Distinct batch keys, marked for broadcast when their count is small.
-
-    The count is an action on the (already reduced) batch; only a side of
-    checked size is broadcast, anything larger takes a shuffle join.
-    """
-    key_df = batch.select(*keys).distinct()
-    n = key_df.count()
-    return F.broadcast(key_df) if n <= max_rows else key_df
-
-
 def upsert(
     target: DataFrame,
     batch: DataFrame,
     keys: list[str],
     run_ts: dt.datetime | None = None,
     stamp_col: str | None = "ingested_at",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Insert new keys, replace every column of existing keys, keep the rest.
 
@@ -61,5 +45,6 @@ def upsert(
     if stamp_col is not None:
         stamped = batch.withColumn(stamp_col, F.lit(run_ts).cast("timestamp"))
     stamped = stamped.select(*target.columns)
-    kept = target.join(_key_side(stamped, keys, max_broadcast_rows), keys, "left_anti")
+    # Spark broadcasts the keys when their size in bytes allows it
+    kept = target.join(stamped.select(*keys), keys, "left_anti")
     return kept.unionByName(stamped)

@@ -13,6 +13,7 @@ removed; folders it did not write are never deleted.
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,12 +91,14 @@ class TableStore:
         name: str,
         version: int | None = None,
         partition_by: list[str] | None = None,
+        keep: int | None = None,
     ) -> DataFrame:
         """Write ``df`` as a new version and return it read back.
 
         Without ``version`` the next number after every attempt seen is used.
         With an explicit ``version`` that is already complete the write is
         skipped, which makes replays of the same batch idempotent.
+        ``keep`` overrides how many versions of this table stay.
         """
         complete = self._complete(name)
         if version is None:
@@ -109,13 +112,22 @@ class TableStore:
             writer.parquet(folder)
             self._written.setdefault(name, {})[version] = folder
             complete[version] = folder
-        self._prune(name)
+        self._prune(name, keep or self.keep)
         return self.spark.read.parquet(complete[version])
 
-    def _prune(self, name: str) -> None:
+    def append(self, df: DataFrame, name: str, version: int | None = None) -> None:
+        """Add rows to a table whose versions are all kept, each holding what
+        one batch added; ``read_all`` reads them together."""
+        self.publish(df, name, version, keep=sys.maxsize)
+
+    def read_all(self, name: str) -> DataFrame:
+        """The rows of all complete versions of a table."""
+        return self.spark.read.parquet(*self._complete(name).values())
+
+    def _prune(self, name: str, keep: int) -> None:
         vs = self.versions(name)
         mine = self._written.get(name, {})
-        for v in vs[: max(0, len(vs) - self.keep)]:
+        for v in vs[: max(0, len(vs) - keep)]:
             folder = mine.pop(v, None)
             if folder is not None:
                 self._fs(folder).delete(self._Path(folder), True)

@@ -86,7 +86,7 @@ def price_by_make_year(listings: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(listings: DataFrame, k: float = 5.0) -> DataFrame:
+def price_outliers(listings: DataFrame, k: int = 5) -> DataFrame:
     """Listings whose price is more than ``k`` median absolute deviations
     from the median of their (make, model, vehicle_year) group."""
     g = ["make", "model", "vehicle_year"]

@@ -73,7 +73,7 @@ def load_listings(
     consumed = store.read(ledger) if store.exists(ledger) else None
     parsed = drop_src.parse_drops(pending_drops(drop_files, consumed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.publish(drop_src.rejected_files(parsed), f"{table_name}__quarantine")
+        store.append(drop_src.rejected_files(parsed), f"{table_name}__quarantine")
         batch = listing_batch(parsed).persist(StorageLevel.MEMORY_AND_DISK)
         merged = merge_listings(target, batch, run_ts)
         table = store.publish(merged, table_name)
@@ -99,7 +99,8 @@ def load_listings(
 def weather_batch(decoded: DataFrame) -> DataFrame:
     """Winning hourly row per (location, ts_hour) among accepted responses:
     the one applied last (requested_at, then fetch_id); its NULLs kept."""
-    flat = weather_src.flatten_decoded(decoded)
+    # an hour that doesn't parse has no key and can't be stored
+    flat = weather_src.flatten_decoded(decoded).where(F.col("ts_hour").isNotNull())
     won = last_wins(flat, WEATHER_KEY, PAYLOAD_APPLY_ORDER)
     return won.select(*WEATHER_KEY, *WEATHER_MEASURES)
 
@@ -130,7 +131,7 @@ def load_weather(
     pending = weather_src.distinct_payloads(pending_payloads(payloads, consumed))
     decoded = weather_src.decode_payloads(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.publish(
+        store.append(
             decoded.where(~F.col("accepted")).select("fetch_id", "location", "requested_at", "status", "reason", "body"),
             f"{table_name}__quarantine",
         )

@@ -87,3 +87,14 @@ def price_series_wide(fact: DataFrame, picked: Iterable[str] | None = None) -> D
     filtered = filter_locations(fact, picked).where(F.col("avg_price_sek").isNotNull())
     present = [r.location for r in filtered.select("location").distinct().orderBy("location").collect()]
     return filtered.groupBy("ts_hour").pivot("location", present).agg(F.avg("avg_price_sek")).orderBy("ts_hour")
+
+
+def drop_load_history(consumed: DataFrame, listings: DataFrame) -> DataFrame:
+    """One row per ledger row, with the listings whose source file and load
+    time are its own; a name consumed twice never shares a listing."""
+    owned = listings.groupBy(F.col("source_file").alias("file_name"), F.col("ingested_at").alias("consumed_at")).agg(
+        F.count(F.lit(1)).alias("rows_owned")
+    )
+    return consumed.join(owned, ["file_name", "consumed_at"], "left").select(
+        "file_name", "run_id", "consumed_at", "rows_submitted", F.coalesce("rows_owned", F.lit(0)).alias("rows_owned")
+    )

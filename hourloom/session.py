@@ -20,6 +20,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings the jobs need; returns the session."""
     for key, value in _REQUIRED.items():
         spark.conf.set(key, value)
+    if checkpoint_dir(spark) or _is_local(spark):
+        work_root(spark)  # makes checkpoint() usable in every job
     return spark
 
 
@@ -38,6 +40,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
+def _is_local(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process on one machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write: the session's checkpoint dir.
 
@@ -45,7 +52,7 @@ def work_root(spark: SparkSession) -> str:
     must be storage every executor sees (HDFS, object store, shared mount).
     """
     root = checkpoint_dir(spark)
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and _is_local(spark):
         # Single-machine session: its local disk is the storage all its
         # executors share.
         root = tempfile.mkdtemp(prefix="hourloom-")

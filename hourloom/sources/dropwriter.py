@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.schemas import LISTING_COLUMNS, PRICE
@@ -53,17 +53,28 @@ def write_drop(listings: DataFrame, parent: str, stamp: dt.datetime) -> str:
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("lineSep", "\n")
+        # a drop file is read back as one text
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(folder)
     )
     return folder
 
 
+ROWS_PER_FILE = 10_000
+
+
+def file_base_name() -> Column:
+    """Base name of the file a row was read from. Spark URL-encodes names;
+    ``+`` is protected before decoding so that it survives."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+
+
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every CSV part file of a drop folder as a drop row (file_name,
     arrived_at, content), ready for ``parse_drops``."""
     raw = spark.read.option("pathGlobFilter", "*.csv").text(folder, wholetext=True)
     return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        file_base_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("content"),
     )

@@ -17,7 +17,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourloom.operators.merge import last_wins
 from hourloom.schemas import LISTING_COLUMNS, PRICE
 
 # Places of the drop producer.
@@ -45,6 +44,7 @@ OTHER_BASE_PRICE = 170_000
 # Listing id prefixes; the prefix says nothing about the place.
 ID_PREFIXES = ["LUND", "MALMO", "GOT"]
 
+ID_MULTIPLIER = 2_654_435_761
 YEAR_RANGE = (2010, 2024)
 REFERENCE_YEAR = 2026
 MIN_PRICE = 25_000
@@ -61,8 +61,7 @@ def _pick(seed: int, field: str, values: list[str]) -> Column:
 
 
 def synthetic_listings(spark: SparkSession, n: int, seed: int, anchor: dt.datetime, partitions: int | None = None) -> DataFrame:
-    """``n`` generated listings (the eight listing columns), one per id;
-    colliding ids keep the row generated last (highest row number)."""
+    """``n`` generated listings (the eight listing columns), each id once."""
     base = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
     anchor_hour = anchor.replace(minute=0, second=0, microsecond=0)
     make = _pick(seed, "make", list(MAKES_MODELS))
@@ -88,7 +87,9 @@ def synthetic_listings(spark: SparkSession, n: int, seed: int, anchor: dt.dateti
     age = F.greatest(F.lit(0), F.lit(REFERENCE_YEAR) - F.col("vehicle_year"))
     raw_price = base_price - age * F.col("_dep") + F.col("_noise")
     raw_km = age * F.col("_kpy") + F.col("_kx")
-    listing_id = F.concat_ws("-", F.col("_prefix"), F.upper(F.substring(F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("id"), F.col("id").cast("string"))), 1, 8)))
+    # an odd multiplier permutes the 32-bit numbers, so ids are unique up to 2**32 rows
+    number = F.pmod(F.col("id") * ID_MULTIPLIER + F.xxhash64(F.lit(seed)).bitwiseAND(0xFFFFFFFF), F.lit(1 << 32))
+    listing_id = F.concat_ws("-", F.col("_prefix"), F.lpad(F.hex(number), 8, "0"))
     out = df.select(
         "id",
         listing_id.alias("listing_id"),
@@ -100,4 +101,4 @@ def synthetic_listings(spark: SparkSession, n: int, seed: int, anchor: dt.dateti
         F.greatest(F.lit(MIN_PRICE), F.bround(raw_price / 1000, 0) * 1000).cast(PRICE).alias("price_sek"),
         F.greatest(F.lit(0), F.bround(raw_km / 1000, 0) * 1000).cast(PRICE).alias("mileage_km"),
     )
-    return last_wins(out, ["listing_id"], ["id"]).select(*LISTING_COLUMNS)
+    return out.select(*LISTING_COLUMNS)

@@ -25,10 +25,9 @@ MEASURE_TYPES = {
 }
 MEASURES = list(MEASURE_TYPES)
 
-HOURLY_SCHEMA = T.StructType(
-    [T.StructField("time", T.ArrayType(T.StringType()))]
-    + [T.StructField(m, T.ArrayType(t)) for m, t in MEASURE_TYPES.items()]
-)
+# Elements are decoded as text and cast one by one, so one that is no number
+# costs only its own value.
+HOURLY_SCHEMA = T.StructType([T.StructField(name, T.ArrayType(T.StringType())) for name in ["time", *MEASURES]])
 BODY_SCHEMA = T.StructType([T.StructField("hourly", HOURLY_SCHEMA)])
 
 # Weather service request: the variables asked for, and the window of days.
@@ -106,7 +105,8 @@ def flatten_decoded(decoded: DataFrame) -> DataFrame:
         "requested_at",
         "location",
         parse_weather_time(F.col("_time")).alias("ts_hour"),
-        *[F.get(F.col(f"hourly.{m}"), F.col("_pos")).cast(t).alias(m) for m, t in MEASURE_TYPES.items()],
+        # a whole number may be written as 3.0, so all go through the decimal
+        *[F.get(F.col(f"hourly.{m}"), F.col("_pos")).try_cast(PRICE).try_cast(t).alias(m) for m, t in MEASURE_TYPES.items()],
     )
 
 

@@ -40,14 +40,14 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName("hourloom-streams").getOrCreate())
-    store = TableStore(spark, args.tables, keep=1)
+    store = TableStore(spark, args.tables)
     if args.initial:
         init_l, init_w = tables.listings(spark, args.initial), tables.weather(spark, args.initial)
     else:
         init_l, init_w = spark.createDataFrame([], LISTINGS), spark.createDataFrame([], WEATHER)
     drops = ingest.csv_folder_stream(spark, args.drops, archive_dir=args.archive)
     payloads = ingest.payload_stream(spark, args.payloads)
-    common = {"available_now": args.available_now, "processing_time": args.trigger}
+    common = {"available_now": args.available_now, "processing_time": args.trigger, "run_ts": None}
     listing_q = ingest.start_listing_stream(drops, store, init_l, f"{args.checkpoints}/listings", **common)
     weather_q = ingest.start_weather_stream(payloads, store, init_w, f"{args.checkpoints}/weather", **common)
     listing_q.awaitTermination()

@@ -1,16 +1,17 @@
 """Structured Streaming ingestion of drop files and weather responses.
 
 Sources are file streams with a fixed schema.  Each micro-batch is merged
-into a versioned raw table in ``foreachBatch``: batch ``k`` reads version
-``k`` (the table before the batch) and publishes version ``k + 1``.  A
-batch replayed after a crash between its write and its checkpoint commit
-finds version ``k + 1`` complete and is skipped, so restarts never apply a
-file twice or lose one.  No watermark is used: late rows are never dropped.
+into a versioned raw table in ``foreachBatch``: batch ``k`` of a stream that
+started at version ``b`` reads version ``b + k`` and publishes the next one.
+A batch replayed after a crash between its write and its checkpoint commit
+finds that version complete and is skipped, so restarts never apply a file
+twice or lose one.  No watermark is used: late rows are never dropped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from hourloom.plans import loads
 from hourloom.schemas import DROP_FILES, LISTINGS, PAYLOADS, WEATHER
 from hourloom.sources import drops as drop_src
 from hourloom.sources import weather as weather_src
+from hourloom.sources.dropwriter import file_base_name
 
 # Drop files apply in the order they arrived, ties by name.
 ARRIVAL_ORDER = ["arrived_at", "file_name"]
@@ -48,8 +50,7 @@ def csv_folder_stream(
     base name, modification time as arrival time, and whole text.
 
     Each file keeps its own header, so columns are matched by name later
-    instead of by position.  The file source URL-encodes names; ``+`` is
-    protected before decoding so that it survives.  With ``archive_dir``,
+    instead of by position.  With ``archive_dir``,
     files are moved there after their batch commits (the checkpoint, not the
     archive, is what guarantees each file is consumed once).
     """
@@ -59,9 +60,8 @@ def csv_folder_stream(
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     raw = reader.load(folder)
-    name = F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
     return raw.select(
-        name.alias("file_name"),
+        file_base_name().alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("content"),
     )
@@ -75,66 +75,86 @@ def payload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def listing_batch_merger(
-    store: TableStore,
-    run_ts: dt.datetime,
-    table: str = "vehicle_listings",
-) -> BatchFn:
+def listing_batch_merger(store: TableStore, run_ts: dt.datetime | None, table: str = "vehicle_listings", base: int = 0) -> BatchFn:
     """foreachBatch function merging a micro-batch of drop files into the
     versioned raw listings table (accepted files in arrival order, later
-    file wins per listing_id) and quarantining rejected files."""
+    file wins per listing_id) and quarantining rejected files.
+
+    ``base`` is the table's version when the stream first started. Rows are
+    stamped with ``run_ts``, or with the time of their batch when it is None.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if store.has_version(table, batch_id + 1):
+        before = base + batch_id
+        if store.has_version(table, before + 1):
             return  # replay of a batch that is already published
         parsed = drop_src.parse_drops(batch).persist()
         try:
-            store.publish(drop_src.rejected_files(parsed), f"{table}__quarantine", version=batch_id)
-            target = store.read_version(table, batch_id)
-            merged = loads.merge_listings(target, loads.listing_batch(parsed, ARRIVAL_ORDER), run_ts)
-            store.publish(merged, table, version=batch_id + 1)
+            store.append(drop_src.rejected_files(parsed), f"{table}__quarantine", version=before)
+            target = store.read_version(table, before)
+            merged = loads.merge_listings(target, loads.listing_batch(parsed, ARRIVAL_ORDER), run_ts or _now())
+            store.publish(merged, table, version=before + 1)
         finally:
             parsed.unpersist()
 
     return merge
 
 
-def weather_batch_merger(
-    store: TableStore,
-    run_ts: dt.datetime,
-    table: str = "weather_hourly",
-) -> BatchFn:
+def weather_batch_merger(store: TableStore, run_ts: dt.datetime | None, table: str = "weather_hourly", base: int = 0) -> BatchFn:
     """foreachBatch function merging a micro-batch of weather responses into
     the versioned raw weather table.  A fetch_id already consumed by an
-    earlier batch is ignored (ledger kept beside the table)."""
+    earlier batch is ignored (ledger kept beside the table).
+
+    The ledger is published before the table and keeps the version before,
+    which a batch needs again when it is replayed after a crash between them.
+    """
     ledger = f"{table}__consumed_payloads"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if store.has_version(table, batch_id + 1):
+        before = base + batch_id
+        if store.has_version(table, before + 1):
             return
-        seen = store.read_version(ledger, batch_id)
+        seen = store.read_version(ledger, before)
         fresh = weather_src.distinct_payloads(batch).join(seen.select("fetch_id"), "fetch_id", "left_anti")
         decoded = weather_src.decode_payloads(fresh).persist()
         try:
-            store.publish(
+            store.append(
                 decoded.where(~F.col("accepted")).select("fetch_id", "location", "requested_at", "status", "reason", "body"),
                 f"{table}__quarantine",
-                version=batch_id,
+                version=before,
             )
-            target = store.read_version(table, batch_id)
-            merged = loads.merge_weather(target, loads.weather_batch(decoded), run_ts)
+            target = store.read_version(table, before)
+            merged = loads.merge_weather(target, loads.weather_batch(decoded), run_ts or _now())
             store.publish(
                 seen.select("fetch_id").unionByName(decoded.select("fetch_id")),
                 ledger,
-                version=batch_id + 1,
+                version=before + 1,
+                keep=max(2, store.keep),
             )
-            store.publish(merged, table, version=batch_id + 1)
+            store.publish(merged, table, version=before + 1)
         finally:
             decoded.unpersist()
 
     return merge
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def stream_base(store: TableStore, table: str, checkpoint: str) -> int:
+    """The table's version when a stream with this checkpoint first started.
+
+    Batches count from zero in every checkpoint. Stored once per checkpoint,
+    the version tells a replayed batch from the first one of a new stream.
+    """
+    name = f"{table}__stream_{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}"
+    if not store.exists(name):
+        newest = store.versions(table)[-1]
+        store.publish(store.spark.createDataFrame([(newest,)], "base long"), name, version=0)
+    return store.read(name).first()["base"]
+
+
 def seed_table(store: TableStore, name: str, initial: DataFrame) -> None:
     """Make ``initial`` version 0 of a streamed table unless it exists."""
     if not store.has_version(name, 0) and not store.exists(name):
@@ -146,7 +166,7 @@ def start_listing_stream(
     store: TableStore,
     initial: DataFrame,
     checkpoint: str,
-    run_ts: dt.datetime = loads.DEFAULT_RUN_TS,
+    run_ts: dt.datetime | None = loads.DEFAULT_RUN_TS,
     available_now: bool = True,
     processing_time: str = "15 seconds",
     wrap: Callable[[BatchFn], BatchFn] | None = None,
@@ -158,7 +178,7 @@ def start_listing_stream(
     function (for example to add metrics).
     """
     seed_table(store, "vehicle_listings", initial.select(*LISTINGS.names))
-    fn = listing_batch_merger(store, run_ts)
+    fn = listing_batch_merger(store, run_ts, base=stream_base(store, "vehicle_listings", checkpoint))
     if wrap is not None:
         fn = wrap(fn)
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
@@ -171,7 +191,7 @@ def start_weather_stream(
     store: TableStore,
     initial: DataFrame,
     checkpoint: str,
-    run_ts: dt.datetime = loads.DEFAULT_RUN_TS,
+    run_ts: dt.datetime | None = loads.DEFAULT_RUN_TS,
     available_now: bool = True,
     processing_time: str = "15 seconds",
     wrap: Callable[[BatchFn], BatchFn] | None = None,
@@ -179,9 +199,10 @@ def start_weather_stream(
     """Start merging a weather-response stream into the raw weather table."""
     spark = stream.sparkSession
     seed_table(store, "weather_hourly", initial.select(*WEATHER.names))
+    base = stream_base(store, "weather_hourly", checkpoint)
     if not store.exists("weather_hourly__consumed_payloads"):
-        store.publish(spark.createDataFrame([], "fetch_id bigint"), "weather_hourly__consumed_payloads", version=0)
-    fn = weather_batch_merger(store, run_ts)
+        store.publish(spark.createDataFrame([], "fetch_id bigint"), "weather_hourly__consumed_payloads", version=base)
+    fn = weather_batch_merger(store, run_ts, base=base)
     if wrap is not None:
         fn = wrap(fn)
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["vehicle_listings", "weather_hourly", "drop_files", "weather_payloads", "locations"]
+TABLES = ["vehicle_listings", "weather_hourly", "drop_files", "weather_payloads", "locations", "consumed_files"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -42,7 +42,7 @@ def test_csv_folder_stream_merges_files_in_arrival_order(spark):
     k1 = rows["K1"]
     assert (k1.location, k1.price_sek, k1.source_file) == ("Malmo", decimal.Decimal("120000"), "listings_drop+20260225_010000 copy.csv")
     assert k1.listing_ts == dt.datetime(2026, 2, 25, 0, 30)
-    quarantined = [r.file_name for r in store.read("vehicle_listings__quarantine").collect()]
+    quarantined = [r.file_name for r in store.read_all("vehicle_listings__quarantine").collect()]
     assert quarantined == ["listings_drop_20260225_030000.csv"]
 
     _write(incoming, "listings_drop_20260225_040000.csv", f"{HEADER}\nK3,2026-02-25T03:00:00Z,Lund,Audi,A4,2019,90000,1000\n", t0 + 30)

@@ -25,7 +25,13 @@ def test_shuffle_merge_equals_broadcast_merge(spark, sf001):
     target = raw.where(~F.substring("listing_id", -1, 1).isin("0", "1", "2", "3"))
     batch = raw.where(F.substring("listing_id", -1, 1).isin("0", "2", "4", "6")).drop("ingested_at")
     small = upsert(target, batch, ["listing_id"], RUN_TS)
-    large = upsert(target, batch, ["listing_id"], RUN_TS, max_broadcast_rows=0)
+    assert small.count() == raw.where(~F.substring("listing_id", -1, 1).isin("1", "3")).count()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = upsert(target, batch, ["listing_id"], RUN_TS).checkpoint()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert small.count() == large.count()
     assert cycles.rows_differing(small, large, ["listing_id"]).count() == 0
 
