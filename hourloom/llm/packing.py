@@ -17,6 +17,7 @@ repeated rows are packed as often as they occur; an empty table gives no rows.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -48,8 +49,8 @@ class Limits:
 END_ID = 1
 #: Examples that wait for a place at one time, in each task.
 POOL = 512
-#: Longest part of a text that is tokenized at once, in characters.
-PART_CHARS = 1 << 20
+#: Distinct words whose tokens a task keeps, at about 150 bytes each.
+MEMO_WORDS = 500_000
 OUTPUT = "doc_id {id}, start long, length long, token_bytes binary, loss_tokens long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -136,28 +137,22 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-def _parts(text: str) -> Iterator[str]:
-    """The text in parts that end before white space, where no token spans."""
-    start = 0
-    while len(text) - start > PART_CHARS:
-        end = start + PART_CHARS
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        yield text[start:end]
-        start = end
-    yield text[start:]
+def _encode(definition: str, texts: list[str], memo: dict[str, array]) -> list[np.ndarray]:
+    """Token ids of each text.
 
-
-def _encode(definition: str, texts: list[str]) -> list[np.ndarray]:
-    parts, owner = [], []
-    for i, text in enumerate(texts):
-        for part in _parts(text):
-            parts.append(part)
-            owner.append(i)
-    found: list[list[np.ndarray]] = [[] for _ in texts]
-    for i, e in zip(owner, _tokenizer(definition).encode_batch_fast(parts, add_special_tokens=False), strict=True):
-        found[i].append(np.array(e.ids, dtype="<u4"))
-    return [np.concatenate(x) for x in found]
+    No token spans white space, so words are tokenized on their own, each
+    distinct one once; ``memo`` keeps them. That also bounds what is tokenized
+    at a time, however long a text is.
+    """
+    words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
+    if len(memo) > MEMO_WORDS:
+        memo.clear()
+    new = [w for w in {w for own in words for w in own} if w not in memo]
+    for at in range(0, len(new), 1 << 14):
+        some = new[at : at + (1 << 14)]
+        encoded = _tokenizer(definition).encode_batch_fast(some, add_special_tokens=False)
+        memo.update((w, array("I", e.ids)) for w, e in zip(some, encoded, strict=True))
+    return [np.frombuffer(b"".join([memo[w] for w in own]), dtype="<u4") for own in words]
 
 
 def pack_texts(
@@ -186,11 +181,12 @@ def pack_texts(
 
     def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[Waiting]:
         end = np.array([END_ID], dtype="<u4")
+        memo: dict[str, array] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 some = batch.slice(at, 64)
                 segs = [s or [] for s in some.column(1).to_pylist()]
-                ids = iter(_encode(definition, [s["text"] or "" for x in segs for s in x]))
+                ids = iter(_encode(definition, [s["text"] or "" for x in segs for s in x], memo))
                 for key, own in zip(some.column(0).to_pylist(), segs, strict=True):
                     parts = [(next(ids), bool(s["loss"])) for s in own]
                     loss = [np.full(len(x), bears) for x, bears in parts]

@@ -62,10 +62,11 @@ def test_only_learned_segments_bear_loss(spark, tokenizer_file):
     assert [r.loss_tokens for r in pieces] == [2]
 
 
-def test_long_texts_are_tokenized_in_parts(monkeypatch, tokenizer_file):
+def test_words_are_tokenized_as_in_their_text(tokenizer_file):
+    from tokenizers import Tokenizer
+
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    text = "don't stop: naïve  café\n12.5 <|endoftext|> " * 40
-    whole = packing._encode(definition, [text])[0]
-    monkeypatch.setattr(packing, "PART_CHARS", 17)
-    assert (packing._encode(definition, [text])[0] == whole).all()
+    texts = ["don't stop: naïve  café\n12.5 <|endoftext|> e\u0301 \u0301x ΣΑΣ ΟΔΟΣ\tİ", "a\u00a0b\x1cc\u2003d\r\ne\x85f \x0b\x0c", "", " \n"]
+    found = packing._encode(definition, texts, {})
+    assert [x.tolist() for x in found] == [Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids for t in texts]
