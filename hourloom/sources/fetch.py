@@ -94,6 +94,8 @@ def fetch_payloads(locations: DataFrame, requested_at: dt.datetime, transport: T
 def land_payloads(store: TableStore, fetched: DataFrame, table: str = "weather_payloads") -> DataFrame:
     """Add fetched responses to the landing table, one row per fetch id
     (a re-landed id replaces its earlier copy)."""
+    # written first, as each use of the plan would send every request again
+    fetched = store.publish(fetched, f"{table}__fetched")
     if store.exists(table):
         kept = store.read(table).join(fetched.select("fetch_id"), "fetch_id", "left_anti")
         fetched = kept.unionByName(fetched)
