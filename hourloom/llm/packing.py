@@ -17,13 +17,14 @@ repeated rows are packed as often as they occur; an empty table gives no rows.
 from __future__ import annotations
 
 import os
-from array import array
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,8 +50,19 @@ class Limits:
 END_ID = 1
 #: Examples that wait for a place at one time, in each task.
 POOL = 512
-#: Distinct words whose tokens a task keeps, at about 150 bytes each.
+#: Distinct words whose tokens a Python worker keeps, at about 150 bytes each.
 MEMO_WORDS = 500_000
+#: How the vocabulary marks a token that ends a word.
+WORD_END = "</w>"
+_LETTERS = r"A-Za-zÀ-ÖØ-öø-ÿ"
+#: Signs without the apostrophe, which may start an English ending as in "it's",
+#: and without "<", which may start a control token.
+_SIGNS = r"!-&(-/:;=-@\[-`{-~"
+#: A part that is one word to the tokenizer.
+PLAIN = re.compile(rf"[{_LETTERS}]+|[0-9]|[{_SIGNS}]+")
+#: The parts of a word. From a character on that could join its neighbours
+#: (combining marks, other scripts), the rest of the word is one part.
+PARTS = re.compile(rf"(?:[{_LETTERS}]++|[0-9]|[{_SIGNS}]++(?!['<]))(?=[ -~{_LETTERS}]|\Z)|.+", re.DOTALL)
 OUTPUT = "doc_id {id}, start long, length long, token_bytes binary, loss_tokens long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -129,30 +141,72 @@ def pack(examples: Iterable[Waiting], limits: Limits, pool_size: int = POOL) ->
             sequence, left = sequence + 1, size.copy()
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
+class WordTokens:
+    """Token ids of texts, for a tokenizer that marks the ends of words.
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    return Tokenizer.from_str(definition)
-
-
-def _encode(definition: str, texts: list[str], memo: dict[str, array]) -> list[np.ndarray]:
-    """Token ids of each text.
-
-    No token spans white space, so words are tokenized on their own, each
-    distinct one once; ``memo`` keeps them. That also bounds what is tokenized
-    at a time, however long a text is.
+    No token spans white space, nor a change between letters, digits and other
+    signs. So each distinct word is tokenized once, from parts that many words
+    share, and what is tokenized at a time is bounded however long a text is.
     """
-    words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-    if len(memo) > MEMO_WORDS:
-        memo.clear()
-    new = [w for w in {w for own in words for w in own} if w not in memo]
-    for at in range(0, len(new), 1 << 14):
-        some = new[at : at + (1 << 14)]
-        encoded = _tokenizer(definition).encode_batch_fast(some, add_special_tokens=False)
-        memo.update((w, array("I", e.ids)) for w, e in zip(some, encoded, strict=True))
-    return [np.frombuffer(b"".join([memo[w] for w in own]), dtype="<u4") for own in words]
+
+    def __init__(self, definition: str) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        if not self.ends_word.any():
+            raise ValueError(f"the tokenizer's vocabulary has no tokens that end in {WORD_END}")
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        for memo in (self.words, self.parts):
+            if len(memo) > MEMO_WORDS:
+                memo.clear()
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        ids = self._of_words(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        # lay out the ids of each word in the order of the texts
+        code = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[code])])
+        at = np.arange(ends[-1]) + np.repeat(starts[code] - ends[:-1], sizes[code])
+        laid_out = np.frombuffer(b"".join(ids), dtype="<u4")[at]
+        return np.split(laid_out, ends[words.offsets.to_numpy()[1:-1]]) if len(texts) else []
+
+    def _of_words(self, words: list[str]) -> list[bytes]:
+        known = self.words
+        new = {w: PARTS.findall(w) for w in words if w not in known}
+        self._learn({p for parts in new.values() for p in parts if p not in self.parts})
+        known.update((w, b"".join([self.parts[p] for p in parts])) for w, parts in new.items())
+        return [known[w] for w in words]
+
+    def _learn(self, parts: set[str]) -> None:
+        plain = [p for p in parts if PLAIN.fullmatch(p)]
+        for at in range(0, len(plain), 1 << 10):
+            some = plain[at : at + (1 << 10)]
+            # one word each, so the ends of words part the ids again
+            [ids] = self._ids([" ".join(some)])
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            raw, start = ids.tobytes(), 0
+            for part, end in zip(some, (ends * ids.itemsize).tolist(), strict=True):
+                self.parts[part] = raw[start:end]
+                start = end
+        other = list(parts.difference(plain))
+        self.parts.update((p, ids.tobytes()) for p, ids in zip(other, self._ids(other), strict=True))
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+@lru_cache(maxsize=1)
+def _word_tokens(definition: str) -> WordTokens:
+    """One per Python worker, which runs many tasks."""
+    return WordTokens(definition)
 
 
 def pack_texts(
@@ -164,6 +218,9 @@ def pack_texts(
 ) -> DataFrame:
     """Tokenize and pack every row of ``docs``.
 
+    The tokenizer is one that marks the ends of words and parts letters, single
+    digits and runs of other signs.
+
     ``segments`` is an array of structs (text, loss), as chat formatting gives
     it; without it the column ``text`` is one segment that bears loss. Returns
     one row per piece: the example's id, the piece's start and length in
@@ -181,15 +238,17 @@ def pack_texts(
 
     def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[Waiting]:
         end = np.array([END_ID], dtype="<u4")
-        memo: dict[str, array] = {}
+        tokens = _word_tokens(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                some = batch.slice(at, 64)
-                segs = [s or [] for s in some.column(1).to_pylist()]
-                ids = iter(_encode(definition, [s["text"] or "" for x in segs for s in x], memo))
-                for key, own in zip(some.column(0).to_pylist(), segs, strict=True):
-                    parts = [(next(ids), bool(s["loss"])) for s in own]
-                    loss = [np.full(len(x), bears) for x, bears in parts]
+            for at in range(0, batch.num_rows, 256):
+                some = batch.slice(at, 256)
+                segs = some.column(1).flatten()
+                ids = iter(tokens.encode(pc.struct_field(segs, "text").fill_null("")))
+                bears = iter(pc.struct_field(segs, "loss").fill_null(False).to_pylist())
+                counts = pc.list_value_length(some.column(1)).fill_null(0).to_pylist()
+                for key, n in zip(some.column(0).to_pylist(), counts, strict=True):
+                    parts = [(next(ids), next(bears)) for _ in range(n)]
+                    loss = [np.full(len(x), bears_loss) for x, bears_loss in parts]
                     all_ids = np.concatenate([*(x for x, _ in parts), end])
                     yield Waiting(key, all_ids, np.concatenate([*loss, [bool(parts) and parts[-1][1]]]), len(all_ids))
 

@@ -1,6 +1,8 @@
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourloom.llm import chat, packing
@@ -68,5 +70,9 @@ def test_words_are_tokenized_as_in_their_text(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     texts = ["don't stop: naïve  café\n12.5 <|endoftext|> e\u0301 \u0301x ΣΑΣ ΟΔΟΣ\tİ", "a\u00a0b\x1cc\u2003d\r\ne\x85f \x0b\x0c", "", " \n"]
-    found = packing._encode(definition, texts, {})
-    assert [x.tolist() for x in found] == [Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids for t in texts]
+    rng = random.Random(5)
+    signs = "ab'sRE.,<|>-1 2\u00e9\u0338\u0301\u00df\u0130\u4e2d\u00bd\n\t\r\x0b\x01\u00a0\u00d7"
+    texts += ["".join(rng.choices(signs, k=rng.randrange(12))) for _ in range(20_000)]
+    found = packing.WordTokens(definition).encode(pa.array(texts))
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [x.tolist() for x in found] == [e.ids for e in expected]
