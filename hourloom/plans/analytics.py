@@ -121,36 +121,40 @@ def depreciation_fit(listings: DataFrame, ref_year: int = 2026) -> DataFrame:
     )
 
 
-def price_model(training: DataFrame) -> dict[str, DataFrame]:
-    """A backoff table of exact median prices: per (make, model, year), per
-    (make, year), per make, and overall.  Medians minimise absolute error;
-    finer groups are used where they exist."""
-    levels = {
-        "mmy": ["make", "model", "vehicle_year"],
-        "my": ["make", "vehicle_year"],
-        "m": ["make"],
-    }
-    out = {}
-    for name, g in levels.items():
-        out[name] = exact_medians(training, g, "price_sek").select(*g, F.col("median").cast("double").alias(f"p_{name}"))
-    out["all"] = exact_medians(training.withColumn("_all", F.lit(1)), ["_all"], "price_sek").select(
-        F.col("median").cast("double").alias("p_all")
-    )
-    return out
+def price_model(training: DataFrame) -> DataFrame:
+    """Typical price and mileage of listings, and how price falls with mileage.
+
+    One row per (make, year, model), per (make, year), per make and for all
+    listings, told apart by ``level`` (0 is the finest, 7 all listings). One
+    aggregation makes them from mergeable sketches, whatever the group sizes.
+    """
+    price, mileage = F.col("price_sek").cast("double"), F.col("mileage_km").cast("double")
+    return training.rollup("make", "vehicle_year", "model").agg(
+        F.grouping_id().alias("level"),
+        F.percentile_approx(price, 0.5, 10_000).alias("price"),
+        F.percentile_approx(mileage, 0.5, 10_000).alias("mileage"),
+        # few listings say little about mileage: weigh their slope by its fit
+        (F.regr_slope(price, mileage) * F.regr_r2(price, mileage)).alias("per_km"),
+    )
 
 
 def predict_prices(training: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Predict a positive price for each scoring row from the backoff table
-    (finest level present wins).  Deterministic for the same training data."""
-    m = price_model(training)
-    s = (
-        scoring.join(m["mmy"], ["make", "model", "vehicle_year"], "left")
-        .join(m["my"], ["make", "vehicle_year"], "left")
-        .join(m["m"], ["make"], "left")
-        .crossJoin(m["all"])  # a single row
-    )
-    pred = F.coalesce("p_mmy", "p_my", "p_m", "p_all")
-    return s.select("listing_id", F.greatest(pred, F.lit(1.0)).alias("predicted_price"))
+    """Predict a positive price for each scoring row: the typical price of the
+    finest group that has one, moved by how far the row's mileage is from the
+    typical mileage there. Unknown mileage moves nothing."""
+    model = price_model(training).checkpoint()  # small, and joined once per level
+    out, keys = scoring, ["make", "vehicle_year", "model"]
+    found = []
+    for level, used in ((0, keys), (1, keys[:2]), (3, keys[:1])):
+        name = f"_level{level}"
+        group = model.where(F.col("level") == level).select(*used, F.struct("price", "mileage", "per_km").alias(name))
+        out = out.join(group, used, "left")
+        found.append(F.when(F.col(f"{name}.price").isNotNull(), F.col(name)))
+    overall = model.where(F.col("level") == 7).select(F.struct("price", "mileage", "per_km").alias("_all"))
+    best = F.coalesce(*found, F.col("_all"))
+    out = out.crossJoin(overall).select("listing_id", F.col("mileage_km").cast("double").alias("_km"), best.alias("_g"))  # one row
+    moved = F.coalesce((F.col("_km") - F.col("_g.mileage")) * F.col("_g.per_km"), F.lit(0.0))
+    return out.select("listing_id", F.greatest(F.col("_g.price") + moved, F.lit(1.0)).alias("predicted_price"))
 
 
 # ------------------------------------------------------------- weather
