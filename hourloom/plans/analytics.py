@@ -447,7 +447,7 @@ def location_weather_clusters(listings: DataFrame, weather: DataFrame, k: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 
-    prof = weather_profiles(weather)
+    prof = weather_profiles(weather).checkpoint()  # small; each fitting step reads it
     imputed = Imputer(inputCols=PROFILE_FEATURES, outputCols=[f"_i_{c}" for c in PROFILE_FEATURES]).fit(prof).transform(prof)
     vec = VectorAssembler(inputCols=[f"_i_{c}" for c in PROFILE_FEATURES], outputCol="_raw").transform(imputed)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
@@ -458,15 +458,15 @@ def location_weather_clusters(listings: DataFrame, weather: DataFrame, k: int =
         F.sum("listings_cnt").alias("listings"), F.count(F.lit(1)).alias("_fact_hours")
     )
     out = clustered.join(activity, "location", "left").withColumn("listings", F.coalesce("listings", F.lit(0)).cast("long"))
-    w = Window.partitionBy("cluster")
-    return out.select(
+    sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_locations"))
+    return out.join(sizes, "cluster").select(
         "location",
         F.col("cluster").cast("int").alias("cluster"),
         *PROFILE_FEATURES,
         "weather_hours",
         "listings",
         (F.col("listings") / F.col("_fact_hours")).alias("listings_per_hour"),
-        F.count(F.lit(1)).over(w).alias("cluster_locations"),
+        "cluster_locations",
     )
 
 

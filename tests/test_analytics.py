@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from hourloom import jobs
+from hourloom.plans import analytics
 from tests import bruteforce as bf
 from tests.tables import rows
 
@@ -92,6 +93,29 @@ def test_price_prediction_beats_group_mean_baseline(spark, base):
     assert statistics.median(model_err) <= statistics.median(base_err)
 
 
+def test_weather_clusters_part_warm_from_cold_places(spark, sf001):
+    # made-up weather: three cold, wet places and two warm, dry ones
+    stored = jobs.tables.weather(spark, sf001)
+    places = {"Cold A": 0, "Cold B": 0, "Cold C": 0, "Warm A": 1, "Warm B": 1}
+    made = spark.createDataFrame([(p, float(w)) for p, w in places.items()], "place string, warm double")
+    hours = stored.where("temperature_2m IS NOT NULL").select("ts_hour").distinct().orderBy("ts_hour").limit(48)
+    weather = hours.crossJoin(made).selectExpr(
+        "place AS location",
+        "ts_hour",
+        "-5 + 30 * warm + hour(ts_hour) / 24 AS temperature_2m",
+        "2 - 2 * warm AS precipitation",
+        "9 - 7 * warm AS wind_speed_10m",
+        "CAST(61 - 61 * warm AS INT) AS weather_code",
+    )
+    listings = jobs.tables.listings(spark, sf001).limit(20).selectExpr("* EXCEPT (location)", "'Warm A' AS location")
+    found = {r.location: r for r in analytics.location_weather_clusters(listings, weather, k=2).collect()}
+    assert set(found) == set(places)
+    assert len({found[p].cluster for p in places}) == 2
+    assert all((found[p].cluster == found["Warm A"].cluster) == bool(w) for p, w in places.items())
+    assert {p: found[p].cluster_locations for p in places} == {p: 2 if w else 3 for p, w in places.items()}
+    assert {p: found[p].listings for p in places} == {p: 20 if p == "Warm A" else 0 for p in places}
+
+
 def test_weather_effect_matches_numpy(spark, base):
     got = {r.term: (r.coefficient, r.n) for r in jobs.weather_effect_on_listings(spark, base).collect()}
     fact = jobs.models.hourly_fact(jobs.tables.listings(spark, base), jobs.tables.weather(spark, base)).collect()
