@@ -8,6 +8,7 @@ brought to the driver are fixed-size model coefficients.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -86,14 +87,14 @@ def price_by_make_year(listings: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(listings: DataFrame, k: int = 5) -> DataFrame:
+def price_outliers(listings: DataFrame, k: float | Decimal = 5) -> DataFrame:
     """Listings whose price is more than ``k`` median absolute deviations
     from the median of their (make, model, vehicle_year) group."""
     g = ["make", "model", "vehicle_year"]
     med = exact_medians(listings, g, "price_sek").select(*g, F.col("median").alias("median_price"))
     dev = listings.join(med, g).withColumn("_dev", F.abs(F.col("price_sek") - F.col("median_price")).cast("decimal(23,8)"))
     mad = exact_medians(dev, g, "_dev").select(*g, F.col("median").alias("mad"))
-    flagged = dev.join(mad, g).where((F.col("mad") > 0) & (F.col("_dev") > F.col("mad") * F.lit(k)))
+    flagged = dev.join(mad, g).where((F.col("mad") > 0) & (F.col("_dev") > F.col("mad") * F.lit(Decimal(str(k)))))
     return flagged.select(
         "listing_id",
         "price_sek",

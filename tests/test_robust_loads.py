@@ -103,12 +103,13 @@ def test_weather_stream_restarts_after_a_crash_between_writes(spark, tmp_path, c
     assert sorted(int(r.temperature_2m) for r in store.read("weather_hourly").collect()) == [0, 1, 2]
 
 
-def test_price_at_exactly_the_limit_is_no_outlier(spark):
+@pytest.mark.parametrize("k", [2, 2.0])
+def test_price_at_exactly_the_limit_is_no_outlier(spark, k):
     prices = ["100.1", "100.2", "100.3", "100.4", "100.5", "100.8", "100.9"]
     rows = [(f"K{i}", "Volvo", "V60", 2018, decimal.Decimal(p)) for i, p in enumerate(prices)]
     listings = spark.createDataFrame(rows, "listing_id string, make string, model string, vehicle_year int, price_sek decimal(18,4)")
     # median 100.4, deviations .3 .2 .1 0 .1 .4 .5: their median is .2
-    assert [r.listing_id for r in analytics.price_outliers(listings, k=2).collect()] == ["K6"]
+    assert [r.listing_id for r in analytics.price_outliers(listings, k=k).collect()] == ["K6"]
 
 
 def test_written_names_with_spaces_read_back(spark, tmp_path):
