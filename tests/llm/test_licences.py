@@ -1,3 +1,5 @@
+import re
+
 from hourloom.llm import licences
 
 
@@ -36,3 +38,24 @@ def test_headers_and_inheritance(spark):
 def test_every_notice_matches_itself(spark):
     got = scan(spark, [(f"f{i}", text) for i, (_, text) in enumerate(licences.NOTICES)])
     assert [got[i][0] for i in range(len(got))] == [name for name, _ in licences.NOTICES]
+
+
+def test_full_texts_and_standard_headers(spark):
+    texts = dict(licences.full_texts())
+    code = "\nint main(void) { return 0; }\n" * 20
+    gpl = texts["GPL-3.0"]
+    header = gpl[gpl.index("    This program is free software") : gpl.index("Also add information on how")]
+    commented = re.sub("(?m)^ *", " * ", header.strip())
+    bsd = re.sub("(?m)^", "# ", texts["BSD-2-Clause"])
+    expected = {
+        **{f"{name}/COPYING": (name, text) for name, text in texts.items()},
+        "a.c": ("GPL-3.0", f"/*\n * A program.\n * Copyright (C) 2020 Some Author\n *\n{commented}\n */{code}"),
+        "b.c": ("GPL-2.0", f"/*\n{commented.replace('version 3', 'version 2')}\n */{code}"),
+        "c.py": ("BSD-2-Clause", f"# Copyright (c) 2020, Some Author. All rights reserved.\n#\n{bsd}\n{code}"),
+        "d.c": ("GPL-2.0", f"// SPDX-License-Identifier: GPL-2.0-or-later{code}"),
+        "e.rs": ("MIT OR Apache-2.0", f"/* SPDX-License-Identifier: MIT OR Apache-2.0 */{code}"),
+        "f.txt": ("Proprietary", "Copyright 2020 Some Author. All rights reserved.\nAll rights reserved."),
+        "BSD/LICENSE": ("BSD-3-Clause", texts["BSD-3-Clause"].replace("copyright holder", "University").replace("COPYRIGHT HOLDERS", "REGENTS")),
+    }
+    got = scan(spark, [(path, text) for path, (_, text) in expected.items()])
+    assert {path: got[i][0] for i, path in enumerate(expected)} == {path: name for path, (name, _) in expected.items()}
