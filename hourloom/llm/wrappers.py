@@ -39,10 +39,11 @@ SAMPLE = 6
 LEAST_FOR_CONSTANT = 5
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that are never part of an article's text.
-SKIPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea input iframe svg canvas object dialog menu".split()
-)
+#: Elements that are never part of an article's text, and those that aren't
+#: unless they hold the article.
+UNREAD = frozenset("head script style noscript template button select textarea input iframe svg canvas object dialog menu".split())
+ASIDE = frozenset("nav footer aside".split())
+SKIPPED = ASIDE | {"form"}
 CONTAINERS = frozenset("html body div section article main td table tbody tr center".split())
 #: Elements inside a line of text; all others start and end a block.
 INLINE = frozenset(
@@ -54,6 +55,9 @@ MARKS = frozenset(
     "modal overlay newsletter subscribe subscription signup login search menu nav navbar navigation breadcrumb breadcrumbs pagination pager "
     "sidebar complementary contentinfo footer comment comments disqus replies respond related recommended share sharing social toolbar widget alert".split()
 )
+#: Marks of readers' comments, which can be longer than the article.
+DISCUSSION = frozenset("comment comments disqus replies respond".split())
+NOT_THE_ARTICLE = frozenset({"comment", "comments", "ad", "related"})
 #: A start tag that ends open elements of the same kind.
 ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -67,10 +71,10 @@ ENDS_PARAGRAPH = frozenset(
 class Element:
     """An element with its children: elements and strings."""
 
-    __slots__ = ("tag", "marks", "name", "children", "hidden")
+    __slots__ = ("tag", "marks", "name", "children", "hidden", "wraps")
 
     def __init__(self, tag: str, attrs: dict[str, str | None]):
-        self.tag, self.children = tag, []
+        self.tag, self.children, self.wraps = tag, [], False
         named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
         self.marks = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
         self.name = ".".join([tag, *sorted((attrs.get("class") or "").split())])
@@ -121,13 +125,46 @@ def parse(html: str) -> Element:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    mark_wrapping(builder.root)
     return builder.root
 
 
+def mark_wrapping(root: Element) -> None:
+    """Mark the elements that hold the page's main element, its longest article
+    or most of its text, links not counted."""
+    order: list[tuple[Element, int]] = []
+    sizes: list[int] = []
+    held, articles = [], []
+    stack = [(root, -1, False)]
+    while stack:
+        e, parent, aside = stack.pop()
+        if e.hidden or e.tag in UNREAD or e.tag == "a":
+            continue
+        at, aside = len(order), aside or e.tag in ASIDE
+        order.append((e, parent))
+        sizes.append(0 if aside else sum(len(c.strip()) for c in e.children if isinstance(c, str)))
+        if e.tag == "main":
+            held.append(at)
+        elif e.tag == "article" and not aside and not e.marks & NOT_THE_ARTICLE:
+            articles.append(at)
+        stack.extend((c, at, aside) for c in e.elements())
+    for at in range(len(order) - 1, 0, -1):
+        sizes[order[at][1]] += sizes[at]
+    for (e, _), size in zip(order, sizes, strict=True):
+        e.wraps = size > (0.9 if e.marks & DISCUSSION else 0.5) * sizes[0]
+    for at in [*held, *([max(articles, key=sizes.__getitem__)] if articles else [])]:
+        while (at := order[at][1]) >= 0:
+            order[at][0].wraps = True
+
+
 def is_boilerplate(e: Element, in_article: bool) -> bool:
-    if e.tag in SKIPPED or e.hidden:
+    if e.tag in UNREAD or e.hidden:
+        return True
+    if e.wraps:
+        return False
+    if e.tag in SKIPPED:
         return True
-    if e.tag in ("html", "body", "article", "main") and not e.marks & {"comment", "comments", "ad", "related"}:
+    if e.tag in ("html", "body", "article", "main") and not e.marks & NOT_THE_ARTICLE:
         return False
     return bool(e.marks & MARKS) or (not in_article and (e.tag == "header" or "header" in e.marks))
 

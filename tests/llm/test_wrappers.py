@@ -48,3 +48,15 @@ def test_odd_pages(spark):
     got = [(r.page.page_id, r.text) for r in wrappers.main_text(pages).collect()]
     assert sorted(got) == [(1, ""), (2, ""), (3, "plain & text"), (4, "deep"), (4, "deep"), (5, "ab <c>")]
     assert wrappers.main_text(pages.limit(0)).count() == 0
+
+
+def test_marked_elements_around_the_article_are_read():
+    article = "<article><h1>Title</h1><p>Words of the article.</p><div class='share'>Share</div></article>"
+    for around in (
+        "<div class='content-sidebar-wrap'><main>{}</main><div class='sidebar'>About</div></div>",
+        "<div class='site no-sidebar'><nav>Home</nav>{}</div>",
+        "<form id='aspnetForm'><div class='menu'>Home</div>{}</form>",
+    ):
+        assert wrappers.extract(f"<body>{around.format(article)}</body>", wrappers.induce([])) == "Title Words of the article."
+    plain = "<form class='widget'><div class='menu'>Home</div><p>A page without an article element but with text.</p></form>"
+    assert wrappers.extract(plain, wrappers.induce([])) == "A page without an article element but with text."
