@@ -7,10 +7,11 @@ are slots. The part of the page that holds the varying text outside menus,
 headers, footers and the like is the host's content part. Every page of the
 host is then read by this wrapper.
 
-The sample of a host has a fixed size, so a wrapper has one too, and hosts of
-any size are read page by page. The sample only decides where text is looked
-for; nothing of a page's content part is dropped unless it is a known kind of
-boilerplate or was the same on a full sample of different pages.
+The sample of a host has a fixed size and only decides where text is looked
+for. Which blocks of text there belong to the template is counted over all
+different pages of the host: those that nearly all of them have at the same
+place. Nothing else of a content part is dropped unless it is a known kind of
+boilerplate; what holds a page's article or most of its text never is.
 
 Defined results: NULL html gives an empty text; a NULL or broken URL is a host
 of its own; a host with one page, or a page without its host's content part,
@@ -20,6 +21,7 @@ each give a row; an empty table gives no rows.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections import Counter
@@ -34,9 +36,12 @@ from hourloom.llm.common import written
 from hourloom.session import configure
 from hourloom.sources.tables import read_table
 
-#: Pages of a host that are aligned, and the least for calling text constant.
-SAMPLE = 6
-LEAST_FOR_CONSTANT = 5
+#: Pages of a host that are aligned: the first and the last by so many hashes.
+SAMPLE_HASHES = 3
+#: A block is constant if this share of a host's different pages has it, and
+#: the least number of such pages for telling.
+CONSTANT_SHARE = 0.8
+LEAST_FOR_CONSTANT = 3
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article's text, and those that aren't
@@ -169,16 +174,16 @@ def is_boilerplate(e: Element, in_article: bool) -> bool:
     return bool(e.marks & MARKS) or (not in_article and (e.tag == "header" or "header" in e.marks))
 
 
-def blocks(e: Element, constants: frozenset[str] = frozenset(), in_article: bool = False) -> list[str]:
-    """Texts of an element's blocks in page order, boilerplate left out."""
-    out: list[str] = []
+def blocks(e: Element, in_article: bool = False) -> list[tuple[str, str]]:
+    """Place and text of an element's blocks in page order, boilerplate left out."""
+    out: list[tuple[str, str]] = []
     line: list[str] = []
 
     def end_line(path: str) -> None:
         text = " ".join("".join(line).split())
         line.clear()
-        if text and f"{path} {text}" not in constants:
-            out.append(text)
+        if text:
+            out.append((path, text))
 
     # an explicit stack, as broken pages nest without limit
     stack: list[tuple[object, str, bool]] = [(e, "", in_article)]
@@ -246,11 +251,11 @@ def varying(a: Element, b: Element) -> set[int]:
     return out
 
 
-def induce(pages: list[str]) -> dict:
-    """The wrapper of a host: path of its content part, and constant blocks."""
+def content_path(pages: list[str]) -> list[str]:
+    """Where the pages of a host have their content: names from the root down."""
     trees = [parse(p) for p in dict.fromkeys(pages)]
     if len(trees) < 2:
-        return {"path": [], "constants": []}
+        return []
     first = trees[0]
     slots = set().union(*(varying(first, other) for other in trees[1:]))
 
@@ -276,28 +281,17 @@ def induce(pages: list[str]) -> dict:
             break
         path.append(largest.name)
         part = largest
-    parts = [p for t in trees for p in follow(t, path)[:1]]
-    seen = Counter(b for p in parts for b in set(located_blocks(p)))
-    constants = [b for b, n in seen.items() if n == len(parts)] if len(parts) >= LEAST_FOR_CONSTANT else []
-    return {"path": path, "constants": sorted(constants)}
+    return path
 
 
-def located_blocks(part: Element) -> list[str]:
-    """Blocks of a part, each with the path of its element in front."""
-    out = []
-    stack = [(part, "")]
-    while stack:
-        e, path = stack.pop()
-        for c in e.elements():
-            if c.tag in INLINE or is_boilerplate(c, True):
-                continue
-            own = f"{path}/{c.name}"
-            if not [x for x in c.elements() if x.tag not in INLINE]:
-                if text := " ".join(blocks(c, in_article=True)):
-                    out.append(f"{own} {text}")
-            else:
-                stack.append((c, own))
-    return out
+def induce(pages: list[str]) -> dict:
+    """The wrapper of a host whose pages are all at hand: path of its content
+    part, and keys of its constant blocks."""
+    path = content_path(pages)
+    parts = {tuple(key for key, _ in content_blocks(p, path)) for p in pages}
+    seen = Counter(key for part in parts for key in set(part))
+    least = max(LEAST_FOR_CONSTANT, len(parts)) * CONSTANT_SHARE
+    return {"path": path, "constants": sorted(k for k, n in seen.items() if n >= least)}
 
 
 def follow(tree: Element, path: list[str]) -> list[Element]:
@@ -322,35 +316,58 @@ def main_elements(tree: Element) -> list[Element]:
     return found["article"] or found["main"][:1] or [tree]
 
 
+def content_blocks(html: str, path: list[str]) -> list[tuple[int, str]]:
+    """The blocks of a page's main text, each with a key of its place and text."""
+    tree = parse(html)
+    parts = [m for p in follow(tree, path) or [tree] for m in main_elements(p)]
+    found = [b for p in parts for b in blocks(p, p.tag in ("article", "main"))]
+    return [(int.from_bytes(hashlib.blake2b(f"{place} {text}".encode(errors="replace"), digest_size=8).digest(), "big", signed=True), text) for place, text in found]
+
+
 def extract(html: str, wrapper: dict) -> str:
     """The main text of a page, blocks joined by one space."""
-    tree = parse(html)
-    parts = [m for p in follow(tree, wrapper["path"]) or [tree] for m in main_elements(p)]
     constants = frozenset(wrapper["constants"])
-    return " ".join(b for p in parts for b in blocks(p, constants, p.tag in ("article", "main")))
+    return " ".join(text for key, text in content_blocks(html, wrapper["path"]) if key not in constants)
 
 
-def _induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _find_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        yield pd.DataFrame({"wrapper_host": pdf["host"], "wrapper": [json.dumps(induce([p for p in x if p])) for x in pdf["sample"]]})
+        yield pd.DataFrame({"path_host": pdf["host"], "path": [json.dumps(content_path([p for p in x if p])) for x in pdf["sample"]]})
+
+
+def _read(html: pd.Series, path: pd.Series) -> pd.DataFrame:
+    known = {p: json.loads(p) for p in path.unique()}
+    found = [content_blocks(h, known[p]) for h, p in zip(html, path, strict=True)]
+    return pd.DataFrame({"keys": [[k for k, _ in f] for f in found], "texts": [[t for _, t in f] for f in found]})
 
 
-def _extract(html: pd.Series, wrapper: pd.Series) -> pd.Series:
-    known = {w: json.loads(w) for w in wrapper.unique()}
-    return pd.Series([extract(h, known[w]) for h, w in zip(html, wrapper, strict=True)], dtype=object)
+def constant_blocks(read: DataFrame) -> DataFrame:
+    """Keys of the blocks that nearly all different pages of a host have:
+    constant_host, constants. ``read`` has host and keys."""
+    parts = read.select("host", "keys").distinct()
+    sizes = parts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    seen = parts.select("host", F.explode(F.array_distinct("keys")).alias("key")).groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"))
+    common = seen.filter(F.col("n") >= LEAST_FOR_CONSTANT * CONSTANT_SHARE).join(sizes, "host")
+    constant = common.filter(F.col("n") >= F.greatest("pages", F.lit(LEAST_FOR_CONSTANT)) * CONSTANT_SHARE)
+    return constant.groupBy(F.col("host").alias("constant_host")).agg(F.collect_set("key").alias("constants"))
 
 
 def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Add ``text``, the main text, to rows of ``page`` (a struct of the input)."""
+    """The main text of each page as ``text``, beside ``page``: a struct of the
+    input's columns other than the html."""
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    hosted = pages.select(F.struct("*").alias("page"), host.alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html"))
-    sample = hosted.groupBy("host").agg(
-        F.array(*[F.min_by("html", F.xxhash64("html", F.lit(i))) for i in range(SAMPLE)]).alias("sample")
-    )
-    wrappers = written(sample.mapInPandas(_induce, "wrapper_host string, wrapper string"), "wrappers")
-    return hosted.join(wrappers, F.col("host") == F.col("wrapper_host")).select(
-        "page", F.pandas_udf(_extract, "string")("html", "wrapper").alias("text")
-    )
+    others = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != html])
+    hosted = pages.select(others.alias("page"), host.alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html"))
+    # the first and last by one hash differ wherever a host has two pages
+    drawn = [pick("html", F.xxhash64("html", F.lit(i))) for i in range(SAMPLE_HASHES) for pick in (F.min_by, F.max_by)]
+    sample = hosted.groupBy("host").agg(F.array(*drawn).alias("sample"))
+    paths = written(sample.mapInPandas(_find_paths, "path_host string, path string"), "content_paths")
+    found = F.pandas_udf(_read, "keys array<long>, texts array<string>")("html", "path")
+    read = hosted.join(paths, F.col("host") == F.col("path_host")).select("page", "host", found.alias("found"))
+    read = written(read.select("page", "host", "found.keys", "found.texts"), "page_blocks")
+    constants = F.coalesce("constants", F.array().cast("array<long>"))
+    own = F.filter("texts", lambda _, i: ~F.array_contains(constants, F.get("keys", i)))
+    return read.join(constant_blocks(read), F.col("host") == F.col("constant_host"), "left").select("page", F.array_join(own, " ").alias("text"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,3 +60,14 @@ def test_marked_elements_around_the_article_are_read():
         assert wrappers.extract(f"<body>{around.format(article)}</body>", wrappers.induce([])) == "Title Words of the article."
     plain = "<form class='widget'><div class='menu'>Home</div><p>A page without an article element but with text.</p></form>"
     assert wrappers.extract(plain, wrappers.induce([])) == "A page without an article element but with text."
+
+
+def test_constant_text_is_counted_over_all_pages(spark):
+    """Made-up pages: a line on 38 of 40 is the template's, one on 20 isn't."""
+    rows = []
+    for i in range(40):
+        extra = ("<p>Some pages say this.</p>" if i % 2 else "") + ("<p>Subscribe now.</p>" if i > 1 else "")
+        rows.append((i, f"http://a.example/{i}", f"<body><article><p>Text {i}.</p>{extra}</article></body>"))
+    rows += [(40 + i, f"http://b.example/{i}", f"<body><article><p>Text {i}.</p><p>Always.</p></article></body>") for i in range(3)]
+    got = {r.page.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Text {i}." + (" Some pages say this." if i % 2 else "") for i in range(40)} | {40 + i: f"Text {i}." for i in range(3)}
