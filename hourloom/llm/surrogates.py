@@ -1,6 +1,6 @@
 """Replacing personal data by consistent surrogates.
 
-Entities (e-mail addresses, phone, card and account numbers, IP addresses,
+Entities (e-mail addresses, phone, card, account and identity numbers, IP addresses,
 secrets, and names after a title) are found in whole texts. Each is replaced
 by a value made from a secret key and the entity itself: equal entities get
 equal surrogates in every document, and the format stays: digits for digits,
@@ -58,14 +58,22 @@ PATTERNS = {
     "email": r"[\w.%+-]+@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+",
     "account": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)|(?<![\w:])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\w:])",
-    "card": r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "phone": r"(?<![\w+.-])(?:(?:\+\d{1,3}[ .-]?)?\(\d{1,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}|\d{3}([ .-])\d{3}[ .-]\d{4})(?![\w-])",
+    # US, French, Spanish (citizens, foreigners), German (insurance, tax) and British numbers
+    "identity": r"(?<![\w.+-])(?:\d{3}-\d{2}-\d{4}|[12] \d{2} \d{2} \d[\dAB] \d{3} \d{3}(?: \d{2})?|\d{8}-?[A-HJ-NP-TV-Z]|[XYZ]-?\d{7}-?[A-Z]"
+    r"|\d{2} ?\d{6} ?[A-Z] ?\d{3}|[1-9]\d \d{3} \d{3} \d{3}|[A-Z]{2} ?\d{2} ?\d{2} ?\d{2} ?[A-D])(?![\w-]| \d)",
+    # 11 to 15 digits after 00 are an international phone number
+    "card": r"(?<![\d.+-])(?!00[1-9](?:[ -]?\d){8,12}(?![ -]?\d))\d(?:[ -]?\d){12,18}(?![\d-])",
+    "phone": r"(?<![\w+.-])(?:(?:\+\d{1,3}[ .-]?)?\(\d{1,4}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}|\d{3}([ .-])\d{3}[ .-]\d{4}"
+    # with a country code; French; German and British; Spanish
+    r"|(?:\+|00)[1-9]\d{0,2}[ .-]?(?:\(0\) ?)?\d{1,4}(?:[ ./-]?\d{2,8}){1,5}|0[1-9](?:[ .-]?\d{2}){4}"
+    r"|(?=(?:\D{0,3}\d){8})(?:0[1-9]\d{1,3}|\(0[1-9]\d{1,3}\))(?: ?[/-] ?| )\d{2,8}(?:[ -]\d{2,5}){0,3}|0[1-9]\d{8,9}"
+    r"|(?:[6-9]\d{2}(?:[ -]?\d{3}){2}|[6-9]\d{2}(?: \d{2}){3}|[89]\d \d{3} \d{2} \d{2})(?! \d))(?![\w-])",
 }
 NUMBERED = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items()))
 #: All kinds but names hold a digit or an @; what they span are neighbouring
 #: tokens with digits. Looking only there is many times faster.
 MARK = re.compile(r"[0-9@]")
-STRETCH = re.compile(r"\S*(?: \S*[0-9]\S*)*")
+STRETCH = re.compile(r"\S*(?: \S*[0-9]\S*| [A-Z]\b)*")
 NAMED = re.compile(rf"(?:{'|'.join(t for ts in TITLES.values() for t in ts.split())})\b\.? {_NAME}(?:[ -]{_NAME})*")
 
 
@@ -77,6 +85,9 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         while start > at and not text[start - 1].isspace():
             start -= 1
         # a number may open with a code in a token of its own, like "+1" or "(017)"
+        # or like the two letters of "AB 12 34 56 C"
+        if start - 3 >= at and re.fullmatch("[A-Z]{2} ", text[start - 3 : start]):
+            start -= 3
         end = max(STRETCH.match(text, start).end(), mark.end())
         found.extend((m.start(), m.end(), m.lastgroup) for m in NUMBERED.finditer(text, start, end))
         at = end
@@ -88,7 +99,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
 
 def canonical(kind: str, value: str) -> str:
     """What makes two mentions the same entity."""
-    if kind in ("card", "phone", "account"):
+    if kind in ("card", "phone", "account", "identity"):
         return re.sub(r"[^0-9A-Za-z]", "", value).lower()
     return " ".join(value.replace(".", " ").split()).lower() if kind == "person" else value.lower()
 
@@ -147,11 +158,16 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         new = iter(made)
         return re.sub(r"\d", lambda _: next(new), value)
     if kind == "phone":
-        country = re.match(r"\+\d{1,3}(?=\D)", value)
+        # the country code, the zero before an area, or the first of nine digits
+        country = re.match(r"\+\d{1,3}(?=\D)|00\d{2}|\(?0|[6-9](?=(?:\D?\d){8}$)", value)
         kept = country[0] if country else ""
         return kept + _refill(value[len(kept) :], draw)
     if kind == "account":
         return value[:2] + _refill(value[2:], draw)
+    if kind == "identity":
+        kept = 2 if re.match("[12] ", value) else 0  # the holder's sex
+        new = iter(_refill(re.sub(r"\D", "", value[kept:]), draw))
+        return value[:kept] + re.sub(r"\d", lambda _: next(new), value[kept:])
     title, _, name = value.partition(" ")
     script = "cyrillic" if re.search("[А-Яа-яЁё]", name) else "latin"
     gender = GENDER[title.rstrip(".").lower()]

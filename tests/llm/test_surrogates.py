@@ -58,3 +58,23 @@ def test_odd_rows(odd_docs, no_docs):
     assert len(out) == 11
     assert all(r.text == r.row.text and r.n_entities == 0 for r in out)
     assert surrogates.pseudonymize(no_docs, "k").count() == 0
+
+
+# all made up: none of these numbers is known to be anyone's
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("phone", ["06 12 34 56 78", "0612345678", "+33 6 12 34 56 78", "0033 6 12 34 56 78"]),
+        ("phone", ["030 1234567", "0171 2345678", "0171/2345678", "(030) 1234567", "+49 30 1234567", "+49 (0)30 1234567"]),
+        ("phone", ["612 345 678", "612345678", "612 34 56 78", "91 234 56 78", "+34 612 345 678"]),
+        ("phone", ["020 7946 0958", "07700 900123", "+44 20 7946 0958"]),
+        ("identity", ["123-45-6789", "1 85 05 78 006 084 36", "12345678Z", "X1234567L", "12 345678 W 123", "12 345 678 901", "AB 12 34 56 C"]),
+    ],
+)
+def test_numbers_of_all_languages(kind, values):
+    for value in values:
+        text = f"see {value}, please"
+        assert [(text[a:b], k) for a, b, k in surrogates.find_entities(text)] == [(value, kind)]
+        new, _ = surrogates.replace(text, KEY, {})
+        assert value not in new
+        assert [k for *_, k in surrogates.find_entities(new)] == [kind], new
