@@ -1,7 +1,11 @@
 """Replacing personal data by consistent surrogates.
 
-Entities (e-mail addresses, phone, card, account and identity numbers, IP addresses,
-secrets, and names after a title) are found in whole texts. Each is replaced
+Entities (e-mail addresses, phone, card, account and identity numbers, IP
+addresses, secrets, and persons) are found in whole texts. A person is found by
+a title, a common first name or an introduction; the full, first and family
+names of persons found are then replaced wherever the text has them, family
+names by the family name's surrogate and first names by that of the person, so
+that mentions of one person still belong together. Each entity is replaced
 by a value made from a secret key and the entity itself: equal entities get
 equal surrogates in every document, and the format stays: digits for digits,
 letters for letters, the title's gender and the script of a name.
@@ -18,6 +22,7 @@ separators; repeated rows are changed alike; an empty table gives no rows.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import hmac
 import json
@@ -39,8 +44,20 @@ TITLES = {
     "n": "Dr Prof Professor Doctor Доктор",
 }
 GENDER = {t.lower(): g for g, titles in TITLES.items() for t in titles.split()}
-#: First names of surrogates by script and gender.
+#: Common first names that show a person when another name follows.
+COMMON_NAMES = {
+    "f": "Alice Amélie Ana Andrea Angela Anna Anne Barbara Brigitte Camille Carmen Catherine Chloé Christine Claire Claudia Cristina Elena Elisabeth "
+    "Elizabeth Emily Emma Eva Françoise Hannah Heike Helen Isabel Isabelle Jane Jennifer Jessica Juana Karen Katharina Laura Linda Lisa Lucía Manon "
+    "Margaret Maria María Marie Marta Martina Mary Monika Nathalie Nicole Olivia Patricia Pilar Rebecca Sabine Sandra Sarah Sophie Susan Susanne Ursula",
+    "m": "Alejandro Andreas Andrew Antoine Antonio Bernd Carlos Charles Christian Christopher Daniel David Diego Edward Fernando François Frank George "
+    "Hans Heinrich Henri Jacques James Javier Jean Jens John Jonathan Jorge José Joseph Juan Jürgen Klaus Laurent Louis Luis Manuel Markus Martin "
+    "Matthew Matthias Michael Michel Miguel Nicolas Olivier Pablo Patrick Paul Pedro Peter Philippe Pierre Richard Robert Stefan Stephen Thomas "
+    "Uwe Werner William Wolfgang",
+}
+#: First names of surrogates by script and gender; no name is in two lists.
 FIRST_NAMES = {
+    ("latin", "n"): "Alexis Jona Kai Kim Luca Noa Robin Sascha Toni Yael".split(),
+    ("cyrillic", "n"): "Валя Женя Саша Шура".split(),
     ("latin", "f"): "Alma Berta Carla Dora Elsa Flora Greta Hilda Irma Julia Karla Lena Marta Nora Olga Petra Rosa Silva Thea Vera".split(),
     ("latin", "m"): "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Martin Nils Oscar Paul Robert Simon Tom Victor".split(),
     ("cyrillic", "f"): "Анна Вера Дарья Елена Зоя Ирина Лидия Мария Нина Ольга".split(),
@@ -51,7 +68,11 @@ SYLLABLES = {
     "cyrillic": "ба бе бо да де до га го ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те то ва ве во".split(),
 }
 
-_NAME = r"[^\W\d_a-zà-öø-ÿа-яё][^\W\d_]+"
+NAME_GENDER = {n: g for g, names in COMMON_NAMES.items() for n in names.split()} | {n: g for (_, g), names in FIRST_NAMES.items() for n in names}
+
+#: Words that open a sentence right after a name.
+_NO_NAME = "He|She|It|They|The|We|You|And|But|Er|Sie|Es|Wir|Der|Die|Das|Und|Il|Elle|Ils|Le|La|Les|Et|El|Ella|Los|Las"
+_NAME = rf"(?!(?:{_NO_NAME})\b)[^\W\d_a-zà-öø-ÿа-яё][^\W\d_]+"
 #: Entities with digits, in order of precedence.
 PATTERNS = {
     "secret": r"(?:(?<=[\"'=:\s])|^)(?:sk|pk|rk|ghp|gho|xox[abp]|AKIA)[-_]?[A-Za-z0-9_-]{16,}|(?<![0-9A-Za-z])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}(?![0-9A-Za-z])",
@@ -74,7 +95,84 @@ NUMBERED = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in PATTERNS.items(
 #: tokens with digits. Looking only there is many times faster.
 MARK = re.compile(r"[0-9@]")
 STRETCH = re.compile(r"\S*(?: \S*[0-9]\S*| [A-Z]\b)*")
-NAMED = re.compile(rf"(?:{'|'.join(t for ts in TITLES.values() for t in ts.split())})\b\.? {_NAME}(?:[ -]{_NAME})*")
+_TITLES = rf"(?:(?:{'|'.join(t for ts in TITLES.values() for t in ts.split())})\b\.? )+"
+_NAMES = rf"{_NAME}(?:[ -]{_NAME})*"
+TITLED = re.compile(_TITLES)
+NAMED = re.compile(rf"{_TITLES}{_NAMES}")
+# by first letter, which is much faster to search for
+_FIRST = "|".join(f"{c}(?:{'|'.join(n[1:] for n in NAME_GENDER if n[0] == c)})" for c in sorted({n[0] for n in NAME_GENDER}))
+FIRST_NAMED = re.compile(rf"(?:{_FIRST})(?:[ -]{_NAME})+")
+#: What comes before a name, without a first letter that can be a capital.
+INTRODUCTIONS = ("y name is ", "ein Name ist ", "ch heiße ", "e m'appelle ", "e m’appelle ", "on nom est ", "e llamo ", "i nombre es ", "Name: ", "Nom: ", "Nom : ", "Nombre: ")
+INTRODUCED = re.compile(rf"(?:{'|'.join(INTRODUCTIONS)})(?P<name>{_NAMES})")
+
+
+def split_name(mention: str) -> tuple[str, str, str]:
+    """Title with its space, first names and family name, as far as given."""
+    title = m[0] if (m := TITLED.match(mention)) else ""
+    first, _, family = mention[len(title) :].rpartition(" ")
+    return title, first, family
+
+
+class People:
+    """The persons of one text, by what their mentions say together."""
+
+    def __init__(self, mentions: list[str]):
+        self.families: set[str] = set()
+        self.persons: dict[tuple[str, str], str] = {}
+        self.by_first: dict[str, tuple[str, str]] = {}
+        # fuller mentions first: they tell first names from family names
+        for title, first, family in sorted(map(split_name, mentions), key=lambda n: not n[1]):
+            if not first:
+                if family not in self.by_first:
+                    self.families.add(family)
+                continue
+            self.families.add(family)
+            person = (first.split(" ")[0], family)
+            self.by_first.setdefault(person[0], person)
+            shown = {GENDER[t.lower().rstrip(".")] for t in title.split()} - {"n"}
+            gender = min(shown, default=NAME_GENDER.get(person[0], "n"))
+            if self.persons.get(person, "n") == "n" or shown:
+                self.persons[person] = gender
+
+    def mentions(self) -> re.Pattern:
+        """What may name one of them: full, family and first names."""
+        names = {*self.families, *self.by_first, *(" ".join(p) for p in self.persons)}
+        return re.compile("|".join(re.escape(n) for n in sorted(names, key=lambda n: (-len(n), n))))
+
+    def parts(self, mention: str) -> list[tuple[str, str]]:
+        """A mention as entities of their own (kind and value), and what stays."""
+        title, first, family = split_name(mention)
+        person = (first.split(" ")[0], family) if first else None
+        if not first and family in self.by_first and family not in self.families:
+            person, family = self.by_first[family], ""
+        out = [("", title)] if title else []
+        if person:
+            out.append(("first name", " ".join((self.persons.get(person, "n"), *person))))
+        if person and family:
+            out.append(("", " "))
+        return [*out, ("family name", family)] if family else out
+
+
+def find_people(text: str) -> list[tuple[int, int]]:
+    """Where a text names persons, by cues and then by the names these gave."""
+    found: list[tuple[int, int]] = []
+
+    def add(spans: Iterator[tuple[int, int]]) -> None:
+        taken = sorted(found)
+        for start, end in spans:
+            at = bisect.bisect_left(taken, (end, 0))
+            free = at == 0 or taken[at - 1][1] <= start
+            if free and not text[start - 1 : start].isalnum() and not text[end : end + 1].isalnum():
+                found.append((start, end))
+
+    add(m.span() for m in NAMED.finditer(text))
+    if any(words in text for words in INTRODUCTIONS):
+        add(m.span("name") for m in INTRODUCED.finditer(text))
+    add(m.span() for m in FIRST_NAMED.finditer(text))
+    if found:
+        add(m.span() for m in People([text[a:b] for a, b in found]).mentions().finditer(text))
+    return found
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
@@ -91,17 +189,26 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         end = max(STRETCH.match(text, start).end(), mark.end())
         found.extend((m.start(), m.end(), m.lastgroup) for m in NUMBERED.finditer(text, start, end))
         at = end
-    for m in NAMED.finditer(text):
-        if not text[m.start() - 1 : m.start()].isalnum() and not any(a < m.end() and m.start() < b for a, b, _ in found):
-            found.append((m.start(), m.end(), "person"))
+    numbered = list(found)
+    for start, end in find_people(text):
+        at = bisect.bisect_left(numbered, (end,))
+        if at == 0 or numbered[at - 1][1] <= start:
+            found.append((start, end, "person"))
     return sorted(found)
 
 
+def entity_parts(text: str, found: list[tuple[int, int, str]]) -> list[list[tuple[str, str]]]:
+    """For each entity found the parts that are replaced by themselves, as kind
+    and value; parts without a kind stay."""
+    people = People([text[a:b] for a, b, kind in found if kind == "person"])
+    return [people.parts(text[a:b]) if kind == "person" else [(kind, text[a:b])] for a, b, kind in found]
+
+
 def canonical(kind: str, value: str) -> str:
     """What makes two mentions the same entity."""
     if kind in ("card", "phone", "account", "identity"):
         return re.sub(r"[^0-9A-Za-z]", "", value).lower()
-    return " ".join(value.replace(".", " ").split()).lower() if kind == "person" else value.lower()
+    return value.lower()
 
 
 class Keyed:
@@ -168,21 +275,30 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         kept = 2 if re.match("[12] ", value) else 0  # the holder's sex
         new = iter(_refill(re.sub(r"\D", "", value[kept:]), draw))
         return value[:kept] + re.sub(r"\d", lambda _: next(new), value[kept:])
-    title, _, name = value.partition(" ")
-    script = "cyrillic" if re.search("[А-Яа-яЁё]", name) else "latin"
-    gender = GENDER[title.rstrip(".").lower()]
-    first = FIRST_NAMES[script, gender if gender != "n" else "fm"[draw.below(2)]]
-    family = "".join(SYLLABLES[script][draw.below(len(SYLLABLES[script]))] for _ in range(4)).capitalize()
-    return f"{title} {first[draw.below(len(first))]} {family}" if " " in name else f"{title} {family}"
+    if kind == "person":
+        return "".join(made_part(k, v, key) for k, v in People([value]).parts(value))
+    script = "cyrillic" if re.search("[А-Яа-яЁё]", value) else "latin"
+    # later attempts get longer names, so that there are always enough
+    made = "".join(SYLLABLES[script][draw.below(len(SYLLABLES[script]))] for _ in range(4 + attempt // 8)).capitalize()
+    if kind == "family name":
+        return made
+    gender, _, family = value.split(" ")
+    first = FIRST_NAMES[script, gender]
+    return f"{gender} {first[draw.below(len(first))] if attempt < 8 else made} {family}"
+
+
+def made_part(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
+    """What stands in the new text for a part of an entity."""
+    made = surrogate(kind, value, key, attempt) if kind else value
+    return made.split(" ")[1] if kind == "first name" else made
 
 
 def replace(text: str, key: bytes, attempts: dict[tuple[str, str], int]) -> tuple[str, int]:
     """The text with surrogates, and how many entities were replaced."""
 
     out, at, found = [], 0, find_entities(text)
-    for start, end, kind in found:
-        value = text[start:end]
-        out += [text[at:start], surrogate(kind, value, key, attempts.get((kind, canonical(kind, value)), 0))]
+    for (start, end, _), parts in zip(found, entity_parts(text, found), strict=True):
+        out += [text[at:start], *(made_part(k, v, key, attempts.get((k, canonical(k, v)), 0)) for k, v in parts)]
         at = end
     return "".join([*out, text[at:]]), len(found)
 
@@ -190,9 +306,11 @@ def replace(text: str, key: bytes, attempts: dict[tuple[str, str], int]) -> tupl
 def _find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = [
-            (i, kind, canonical(kind, text[start:end]), text[start:end])
+            (i, kind, canonical(kind, value), value)
             for i, text in zip(pdf["doc_id"], pdf["text"], strict=True)
-            for start, end, kind in find_entities(text)
+            for parts in entity_parts(text, find_entities(text))
+            for kind, value in parts
+            if kind
         ]
         yield pd.DataFrame(rows, columns=["doc_id", "kind", "entity", "written"])
 

@@ -78,3 +78,15 @@ def test_numbers_of_all_languages(kind, values):
         new, _ = surrogates.replace(text, KEY, {})
         assert value not in new
         assert [k for *_, k in surrogates.find_entities(new)] == [kind], new
+
+
+def test_mentions_of_a_person_belong_together():
+    """Made-up persons."""
+    new, n = surrogates.replace("Dr Anna Weber called. Weber said that Anna is in. Mr Smith met Mr John Smith. Anna Weber left.", KEY, {})
+    words = new.replace(".", "").split()
+    first, family = words[1:3]
+    assert n == 6 and {"Anna", "Weber", "John", "Smith"}.isdisjoint(words)
+    assert words[4] == family and words[7] == first and words[-3:-1] == [first, family]
+    assert words[11] == words[15] != family
+    for text in ("My name is Zoltan Kovacs.", "Je m'appelle Zoltan Kovacs.", "Yesterday Peter Kovacs called."):
+        assert "Kovacs" not in surrogates.replace(text, KEY, {})[0]
