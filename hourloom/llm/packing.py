@@ -50,8 +50,11 @@ class Limits:
 END_ID = 1
 #: Examples that wait for a place at one time, in each task.
 POOL = 512
-#: Distinct words whose tokens a Python worker keeps, at about 150 bytes each.
-MEMO_WORDS = 500_000
+#: Word parts whose tokens a Python worker keeps in each of two tables, at
+#: about 160 bytes each: 50 MB in all.
+MEMO_PARTS = 150_000
+#: Rows tokenized at a time.
+ROWS = 1024
 #: How the vocabulary marks a token that ends a word.
 WORD_END = "</w>"
 _LETTERS = r"A-Za-zÀ-ÖØ-öø-ÿ"
@@ -68,75 +71,84 @@ OUTPUT = "doc_id {id}, start long, length long, token_bytes binary, loss_tokens
 
 @dataclass
 class Waiting:
-    """An example or what is left of it."""
+    """An example or what is left of it. ``loss`` says which tokens bear loss;
+    None stands for all of them."""
 
     key: object
     ids: np.ndarray
-    loss: np.ndarray
+    loss: np.ndarray | None
     total: int
     start: int = 0
 
-    def needs(self) -> tuple[int, int, int]:
-        return len(self.ids), 1, int(self.loss.sum())
+    def loss_tokens(self, length: int) -> int:
+        """How many of the next tokens bear loss."""
+        return length if self.loss is None else int(self.loss[:length].sum())
+
+    def cut(self, length: int) -> None:
+        """Take tokens off the front."""
+        self.ids, self.start = self.ids[length:], self.start + length
+        if self.loss is not None:
+            self.loss = self.loss[length:]
 
 
 def fitting_head(item: Waiting, tokens: int, loss_tokens: int) -> int:
     """Most tokens from the start of an example that keep within both limits."""
     n = min(tokens, len(item.ids))
-    if int(item.loss[:n].sum()) > loss_tokens:
+    if item.loss is None:
+        return min(n, loss_tokens)
+    if item.loss_tokens(n) > loss_tokens:
         n = int(np.searchsorted(np.cumsum(item.loss[:n]), loss_tokens, side="right"))
     return n
 
 
-def pack(examples: Iterable[Waiting], limits: Limits, pool_size: int = POOL) -> Iterator[tuple[int, int, Waiting, int]]:
-    """Pieces as (sequence, offset, example, length), each taken from the front
-    of the example as it then stands."""
+def pack(examples: Iterable[Waiting], limits: Limits, pool_size: int = POOL) -> Iterator[tuple[int, int, Waiting, int, int]]:
+    """Pieces as (sequence, offset, example, length, loss-bearing tokens), each
+    taken from the front of the example as it then stands."""
     size = limits.vector()
     source, pool = iter(examples), []
-    needs = np.empty((0, 3))
-    sequence, left = 0, size.copy()
+    # what each waiting example needs, and that as shares of a whole sequence
+    needs, shares = np.empty((3, pool_size)), np.empty((pool_size, 3))
 
-    def refill() -> None:
-        nonlocal needs
-        new = []
-        while len(pool) + len(new) < pool_size and (item := next(source, None)) is not None:
-            new.append(item)
-        if new:
-            pool.extend(new)
-            needs = np.vstack([needs, [x.needs() for x in new]])
-
-    def take(k: int, length: int) -> tuple[int, int, Waiting, int]:
-        nonlocal needs, left
+    def place(k: int) -> None:
         item = pool[k]
-        piece = (sequence, int(size[0] - left[0]), item, length)
-        left = left - (length, 1, int(item.loss[:length].sum()))
-        return piece
+        length = len(item.ids)
+        needs[:, k] = length, 1, item.loss_tokens(length)
+        shares[k] = needs[:, k] / size
 
-    def drop(k: int, length: int) -> None:
-        nonlocal needs
-        item = pool[k]
-        item.ids, item.loss, item.start = item.ids[length:], item.loss[length:], item.start + length
-        if len(item.ids):
-            needs[k] = item.needs()
-        else:
-            last = pool.pop()
-            if k < len(pool):
-                pool[k], needs[k] = last, needs[-1]
-            needs = needs[:-1]
-
-    refill()
-    while pool:
-        fits = (needs <= left).all(axis=1)
-        if fits.any():
-            k = int(np.where(fits, (needs / size) @ (left / size), -1.0).argmax())
+    sequence, left = 0, size.copy()
+    more = True
+    while True:
+        while more and len(pool) < pool_size:
+            item = next(source, None)
+            if more := item is not None:
+                pool.append(item)
+                place(len(pool) - 1)
+        if not pool:
+            return
+        n = len(pool)
+        fits = needs[0, :n] <= left[0]
+        fits &= needs[1, :n] <= left[1]
+        fits &= needs[2, :n] <= left[2]
+        match = shares[:n] @ (left / size)
+        match[~fits] = -1
+        k = int(match.argmax())
+        if match[k] >= 0:
             length = len(pool[k].ids)
         else:
-            k = int(needs[:, 0].argmax())
+            k = int(needs[0, :n].argmax())
             length = fitting_head(pool[k], int(left[0]), int(left[2])) if left[1] >= 1 else 0
         if length:
-            yield take(k, length)
-            drop(k, length)
-            refill()
+            item = pool[k]
+            bearing = item.loss_tokens(length)
+            yield sequence, int(size[0] - left[0]), item, length, bearing
+            left -= (length, 1, bearing)
+            item.cut(length)
+            if len(item.ids):
+                place(k)
+            else:
+                last = pool.pop()
+                if k < len(pool):
+                    pool[k], needs[:, k], shares[k] = last, needs[:, n - 1], shares[n - 1]
         if not length or left[0] == 0:
             sequence, left = sequence + 1, size.copy()
 
@@ -159,31 +171,33 @@ class WordTokens:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         if not self.ends_word.any():
             raise ValueError(f"the tokenizer's vocabulary has no tokens that end in {WORD_END}")
-        self.words: dict[str, bytes] = {}
+        # of parts met since the table was last full, and before
         self.parts: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        for memo in (self.words, self.parts):
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
+        if len(self.parts) > MEMO_PARTS:
+            self.older, self.parts = self.parts, {}
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         ids = self._of_words(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        starts = np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, ids), dtype=np.int32, count=len(ids)) // 4
+        starts = np.cumsum(sizes, dtype=np.int32) - sizes
         # lay out the ids of each word in the order of the texts
         code = coded.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[code])])
-        at = np.arange(ends[-1]) + np.repeat(starts[code] - ends[:-1], sizes[code])
+        sizes = sizes[code]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.arange(ends[-1], dtype=np.int32)
+        at += np.repeat(starts[code] - ends[:-1].astype(np.int32), sizes)
         laid_out = np.frombuffer(b"".join(ids), dtype="<u4")[at]
         return np.split(laid_out, ends[words.offsets.to_numpy()[1:-1]]) if len(texts) else []
 
     def _of_words(self, words: list[str]) -> list[bytes]:
-        known = self.words
-        new = {w: PARTS.findall(w) for w in words if w not in known}
-        self._learn({p for parts in new.values() for p in parts if p not in self.parts})
-        known.update((w, b"".join([self.parts[p] for p in parts])) for w, parts in new.items())
-        return [known[w] for w in words]
+        split, known = [PARTS.findall(w) for w in words], self.parts
+        new = {p for parts in split for p in parts if p not in known}
+        known.update((p, self.older[p]) for p in new.intersection(self.older))
+        self._learn(new.difference(self.older))
+        return [known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts]) for parts in split]
 
     def _learn(self, parts: set[str]) -> None:
         plain = [p for p in parts if PLAIN.fullmatch(p)]
@@ -240,17 +254,19 @@ def pack_texts(
         end = np.array([END_ID], dtype="<u4")
         tokens = _word_tokens(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, ROWS):
+                some = batch.slice(at, ROWS)
                 segs = some.column(1).flatten()
                 ids = iter(tokens.encode(pc.struct_field(segs, "text").fill_null("")))
                 bears = iter(pc.struct_field(segs, "loss").fill_null(False).to_pylist())
                 counts = pc.list_value_length(some.column(1)).fill_null(0).to_pylist()
                 for key, n in zip(some.column(0).to_pylist(), counts, strict=True):
                     parts = [(next(ids), next(bears)) for _ in range(n)]
-                    loss = [np.full(len(x), bears_loss) for x, bears_loss in parts]
                     all_ids = np.concatenate([*(x for x, _ in parts), end])
-                    yield Waiting(key, all_ids, np.concatenate([*loss, [bool(parts) and parts[-1][1]]]), len(all_ids))
+                    loss = None
+                    if not parts or not all(bears_loss for _, bears_loss in parts):
+                        loss = np.concatenate([*(np.full(len(x), bears_loss) for x, bears_loss in parts), [bool(parts) and parts[-1][1]]])
+                    yield Waiting(key, all_ids, loss, len(all_ids))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 33
@@ -269,8 +285,8 @@ def pack_texts(
                 types = [b.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 4]
                 yield b
 
-        for sequence, offset, item, n in pack(examples(typed(batches)), limits):
-            out.append((item.key, item.start, n, item.ids[:n].tobytes(), int(item.loss[:n].sum()), item.total, first + sequence, offset))
+        for sequence, offset, item, n, bearing in pack(examples(typed(batches)), limits):
+            out.append((item.key, item.start, n, item.ids[:n].tobytes(), bearing, item.total, first + sequence, offset))
             held += n
             if held > 1 << 20:
                 yield batch()

@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,18 @@ def tokenizer_file():
 def examples(rng, n, longest):
     for k in range(n):
         size = int(rng.integers(1, longest))
-        yield packing.Waiting(k, np.arange(size, dtype="<u4"), rng.random(size) < rng.random(), size)
+        loss = rng.random(size) < rng.random() if k % 3 else None
+        yield packing.Waiting(k, np.arange(size, dtype="<u4"), loss, size)
 
 
 def test_limits_hold_and_nothing_is_lost():
     limits = packing.Limits(tokens=100, segments=4, loss_tokens=60)
     taken, use = {}, {}
-    for sequence, offset, item, n in packing.pack(examples(np.random.default_rng(3), 500, 250), limits, pool_size=32):
+    for sequence, offset, item, n, bearing in packing.pack(examples(np.random.default_rng(3), 500, 250), limits, pool_size=32):
         tokens, segments, loss = use.get(sequence, (0, 0, 0))
         assert offset == tokens
-        use[sequence] = tokens + n, segments + 1, loss + int(item.loss[:n].sum())
+        use[sequence] = tokens + n, segments + 1, loss + bearing
+        assert bearing == (n if item.loss is None else item.loss[:n].sum())
         taken.setdefault(item.key, []).append(item.ids[:n])
     assert all(t <= 100 and s <= 4 and b <= 60 for t, s, b in use.values())
     assert len(taken) == 500
@@ -52,6 +55,13 @@ def test_texts_are_cut_without_loss(odd_docs, no_docs, tokenizer_file):
     assert packing.pack_texts(no_docs, tokenizer_file).count() == 0
 
 
+def test_checksums(odd_docs, tokenizer_file):
+    pieces = packing.pack_texts(odd_docs, tokenizer_file)
+    raw = {(r.sequence_id, r.offset): r.token_bytes for r in pieces.collect()}
+    digests = packing.with_digests(pieces).collect()
+    assert {(r.sequence_id, r.offset): r.ids_crc32 for r in digests} == {k: zlib.crc32(v) for k, v in raw.items()}
+
+
 def test_little_padding(spark, sf001):
     r = packing.packed_documents(spark, sf001).selectExpr("sum(length) / count(DISTINCT sequence_id) / 2048 AS full").first()
     assert r.full > 0.98
