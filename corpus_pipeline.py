@@ -33,7 +33,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
     configure(spark)
-    return digests.new_texts(docs, digests.new_index(spark))
+    index = digests.new_index(spark, digests.buckets_for(docs.count()))
+    return digests.new_texts(docs, index, "documents")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ _REQUIRED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # rows hold whole texts: what a Python worker gets at a time stays small
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
