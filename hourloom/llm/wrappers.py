@@ -8,10 +8,11 @@ headers, footers and the like is the host's content part. Every page of the
 host is then read by this wrapper.
 
 The sample of a host has a fixed size and only decides where text is looked
-for. Which blocks of text there belong to the template is counted over all
-different pages of the host: those that nearly all of them have at the same
-place. Nothing else of a content part is dropped unless it is a known kind of
-boilerplate; what holds a page's article or most of its text never is.
+for. An ``article`` or ``main`` element there is kept but for known kinds of
+boilerplate. Of a content part without one, the blocks are dropped that nearly
+all different pages of the host have at the same place, unless they make up most
+of a page: then the pages are versions of one article. What holds a page's
+article or most of its text is never boilerplate.
 
 Defined results: NULL html gives an empty text; a NULL or broken URL is a host
 of its own; a host with one page, or a page without its host's content part,
@@ -24,7 +25,6 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -62,6 +62,12 @@ MARKS = frozenset(
 )
 #: Marks of readers' comments, which can be longer than the article.
 DISCUSSION = frozenset("comment comments disqus replies respond".split())
+#: Words that say nothing of what an element holds. Inside an article, a name
+#: marks boilerplate only if its other words are of these.
+PLAIN_NAMES = frozenset(
+    "area articles bar block body bottom box button buttons container content feed form group header icons inner item items label left "
+    "links list module outer panel posts right row section slot stories text thread title top unit wrap wrapper".split()
+)
 NOT_THE_ARTICLE = frozenset({"comment", "comments", "ad", "related"})
 #: A start tag that ends open elements of the same kind.
 ENDS = {
@@ -73,15 +79,21 @@ ENDS_PARAGRAPH = frozenset(
 )
 
 
+NAME_WORD = re.compile(r"[a-z]+")
+LOWER_TO_UPPER = re.compile(r"(?<=[a-z])(?=[A-Z])")
+
+
 class Element:
     """An element with its children: elements and strings."""
 
-    __slots__ = ("tag", "marks", "name", "children", "hidden", "wraps")
+    __slots__ = ("tag", "marks", "is_marked", "name", "children", "hidden", "wraps")
 
     def __init__(self, tag: str, attrs: dict[str, str | None]):
         self.tag, self.children, self.wraps = tag, [], False
         named = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
-        self.marks = set(re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", named).lower()))
+        names = [set(NAME_WORD.findall(n)) for n in LOWER_TO_UPPER.sub("-", named).lower().split()]
+        self.marks = set().union(*names)
+        self.is_marked = any(n & MARKS and n <= MARKS | PLAIN_NAMES for n in names)
         self.name = ".".join([tag, *sorted((attrs.get("class") or "").split())])
         self.hidden = "hidden" in attrs or (attrs.get("aria-hidden") or "").lower() == "true"
 
@@ -171,7 +183,9 @@ def is_boilerplate(e: Element, in_article: bool) -> bool:
         return True
     if e.tag in ("html", "body", "article", "main") and not e.marks & NOT_THE_ARTICLE:
         return False
-    return bool(e.marks & MARKS) or (not in_article and (e.tag == "header" or "header" in e.marks))
+    if in_article:
+        return e.is_marked
+    return bool(e.marks & MARKS) or e.tag == "header" or "header" in e.marks
 
 
 def blocks(e: Element, in_article: bool = False) -> list[tuple[str, str]]:
@@ -284,16 +298,6 @@ def content_path(pages: list[str]) -> list[str]:
     return path
 
 
-def induce(pages: list[str]) -> dict:
-    """The wrapper of a host whose pages are all at hand: path of its content
-    part, and keys of its constant blocks."""
-    path = content_path(pages)
-    parts = {tuple(key for key, _ in content_blocks(p, path)) for p in pages}
-    seen = Counter(key for part in parts for key in set(part))
-    least = max(LEAST_FOR_CONSTANT, len(parts)) * CONSTANT_SHARE
-    return {"path": path, "constants": sorted(k for k, n in seen.items() if n >= least)}
-
-
 def follow(tree: Element, path: list[str]) -> list[Element]:
     """The elements at a path from the root; none for an empty path."""
     found = [tree] if path else []
@@ -317,17 +321,16 @@ def main_elements(tree: Element) -> list[Element]:
 
 
 def content_blocks(html: str, path: list[str]) -> list[tuple[int, str]]:
-    """The blocks of a page's main text, each with a key of its place and text."""
+    """The blocks of a page's main text, each with a key of its place and text;
+    0 for those of an article, which are never the template's."""
     tree = parse(html)
-    parts = [m for p in follow(tree, path) or [tree] for m in main_elements(p)]
-    found = [b for p in parts for b in blocks(p, p.tag in ("article", "main"))]
-    return [(int.from_bytes(hashlib.blake2b(f"{place} {text}".encode(errors="replace"), digest_size=8).digest(), "big", signed=True), text) for place, text in found]
-
-
-def extract(html: str, wrapper: dict) -> str:
-    """The main text of a page, blocks joined by one space."""
-    constants = frozenset(wrapper["constants"])
-    return " ".join(text for key, text in content_blocks(html, wrapper["path"]) if key not in constants)
+    found = []
+    for part in [m for p in follow(tree, path) or [tree] for m in main_elements(p)]:
+        is_article = part.tag in ("article", "main")
+        for place, text in blocks(part, is_article):
+            digest = b"" if is_article else hashlib.blake2b(f"{place} {text}".encode(errors="replace"), digest_size=8).digest()
+            found.append((int.from_bytes(digest, "big", signed=True), text))
+    return found
 
 
 def _find_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -346,7 +349,7 @@ def constant_blocks(read: DataFrame) -> DataFrame:
     constant_host, constants. ``read`` has host and keys."""
     parts = read.select("host", "keys").distinct()
     sizes = parts.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    seen = parts.select("host", F.explode(F.array_distinct("keys")).alias("key")).groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"))
+    seen = parts.select("host", F.explode(F.array_distinct("keys")).alias("key")).filter("key != 0").groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"))
     common = seen.filter(F.col("n") >= LEAST_FOR_CONSTANT * CONSTANT_SHARE).join(sizes, "host")
     constant = common.filter(F.col("n") >= F.greatest("pages", F.lit(LEAST_FOR_CONSTANT)) * CONSTANT_SHARE)
     return constant.groupBy(F.col("host").alias("constant_host")).agg(F.collect_set("key").alias("constants"))
@@ -366,8 +369,12 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     read = hosted.join(paths, F.col("host") == F.col("path_host")).select("page", "host", found.alias("found"))
     read = written(read.select("page", "host", "found.keys", "found.texts"), "page_blocks")
     constants = F.coalesce("constants", F.array().cast("array<long>"))
-    own = F.filter("texts", lambda _, i: ~F.array_contains(constants, F.get("keys", i)))
-    return read.join(constant_blocks(read), F.col("host") == F.col("constant_host"), "left").select("page", F.array_join(own, " ").alias("text"))
+    every = F.array_join("texts", " ")
+    own = F.array_join(F.filter("texts", lambda _, i: ~F.array_contains(constants, F.get("keys", i))), " ")
+    text = F.when(2 * F.length(own) >= F.length(every), own).otherwise(every)
+    # written, so that Spark knows their size and moves no texts where they are few
+    known = written(constant_blocks(read), "constant_blocks")
+    return read.join(known, F.col("host") == F.col("constant_host"), "left").select("page", text.alias("text"))
 
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:

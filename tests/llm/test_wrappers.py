@@ -25,13 +25,25 @@ def page(title, body, extra=""):
     )
 
 
-def test_wrapper_finds_the_content_part():
+def texts(spark, pages):
+    """The text of each page of one host."""
+    rows = [(i, f"http://a.example/{i}", p) for i, p in enumerate(pages)]
+    found = wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page.page_id)]
+
+
+def alone(page):
+    """The text of a page without others of its host."""
+    return " ".join(text for _, text in wrappers.content_blocks(page, []))
+
+
+def test_wrapper_finds_the_content_part(spark):
     pages = [page(f"Title {i}", f"<p>Body <i>{i}</i>{i} of text.<p>Caf&eacute; &amp; more {i}") for i in range(6)]
-    wrapper = wrappers.induce(pages)
-    assert wrapper["path"][-1] == "div.post"
-    assert wrappers.extract(pages[3], wrapper) == "Title 3 Body 33 of text. Café & more 3"
-    other = page("New", "<p>Words</p>", "<div class='x'><p>Loose text</p></div>")
-    assert wrappers.extract(other, wrapper) == "New Words"
+    assert wrappers.content_path(pages)[-1] == "div.post"
+    pages.append(page("New", "<p>Words of another kind of page</p>", "<div class='x'><p>Loose text</p></div>"))
+    found = texts(spark, pages)
+    assert found[3] == "Title 3 Body 33 of text. Café & more 3"
+    assert found[-1] == "New Words of another kind of page"
 
 
 def test_tree_matching_skips_inserted_elements():
@@ -57,17 +69,30 @@ def test_marked_elements_around_the_article_are_read():
         "<div class='site no-sidebar'><nav>Home</nav>{}</div>",
         "<form id='aspnetForm'><div class='menu'>Home</div>{}</form>",
     ):
-        assert wrappers.extract(f"<body>{around.format(article)}</body>", wrappers.induce([])) == "Title Words of the article."
+        assert alone(f"<body>{around.format(article)}</body>") == "Title Words of the article."
     plain = "<form class='widget'><div class='menu'>Home</div><p>A page without an article element but with text.</p></form>"
-    assert wrappers.extract(plain, wrappers.induce([])) == "A page without an article element but with text."
+    assert alone(plain) == "A page without an article element but with text."
+
+
+def test_names_inside_an_article():
+    kept = "<div class='search-and-rescue'><p>Boats went out.</p></div><table class='related-data'><tr><td>7 boats</table>"
+    dropped = "<div class='social-buttons'>Post</div><div class='wide ad-container'>Buy</div><ul id='relatedPosts'><li>Other</ul>"
+    assert alone(f"<article><h1>Storm</h1>{kept}{dropped}</article>") == "Storm Boats went out. 7 boats"
 
 
 def test_constant_text_is_counted_over_all_pages(spark):
     """Made-up pages: a line on 38 of 40 is the template's, one on 20 isn't."""
-    rows = []
+    pages, want = [], []
     for i in range(40):
         extra = ("<p>Some pages say this.</p>" if i % 2 else "") + ("<p>Subscribe now.</p>" if i > 1 else "")
-        rows.append((i, f"http://a.example/{i}", f"<body><article><p>Text {i}.</p>{extra}</article></body>"))
-    rows += [(40 + i, f"http://b.example/{i}", f"<body><article><p>Text {i}.</p><p>Always.</p></article></body>") for i in range(3)]
-    got = {r.page.page_id: r.text for r in wrappers.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {i: f"Text {i}." + (" Some pages say this." if i % 2 else "") for i in range(40)} | {40 + i: f"Text {i}." for i in range(3)}
+        pages.append(f"<body><div><p>Text {i} of this host.</p>{extra}</div></body>")
+        want.append(f"Text {i} of this host." + (" Some pages say this." if i % 2 else ""))
+    assert texts(spark, pages) == want
+
+
+def test_versions_of_an_article_keep_what_they_share(spark):
+    shared = "".join(f"<p>Paragraph {k} is the same in all versions.</p>" for k in range(5))
+    text = "A title " + " ".join(f"Paragraph {k} is the same in all versions." for k in range(5))
+    for part in ("<article>{}</article>", "<div class='post'>{}</div>"):
+        pages = [f"<body><ul class='menu'><li>Home</ul>{part.format(f'<h1>A title</h1>{shared}<p>Update {i}.</p>')}</body>" for i in range(3)]
+        assert texts(spark, pages) == [f"{text} Update {i}." for i in range(3)]
