@@ -2,6 +2,7 @@ import collections
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from hourloom.llm import collocations
@@ -48,11 +49,10 @@ def test_documents_match_brute_force(spark, sf001):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
-@pytest.mark.parametrize("partition_bytes", [collocations.PARTITION_BYTES, 600])
-def test_odd_texts(spark, monkeypatch, partition_bytes):
-    """Also with phrases that many partitions share."""
-    monkeypatch.setattr(collocations, "PARTITION_BYTES", partition_bytes)
-    monkeypatch.setattr(collocations, "AT_ONCE", 50)
+@pytest.mark.parametrize("range_bytes", [collocations.RANGE_BYTES, 600])
+def test_odd_texts(spark, monkeypatch, range_bytes):
+    """Also with phrases that many ranges share."""
+    monkeypatch.setattr(collocations, "RANGE_BYTES", range_bytes)
     rng = random.Random(2)
     signs = [" ", "  ", "\t", ", ", " . ", "\n", "\r\n", " ; ", " ", " \x01", "\0", " a b ", " A B ", " é É "]
     rows = [("".join(rng.choice("abc") * rng.randrange(1, 3) + rng.choice(signs) for _ in range(rng.randrange(60))), rng.choice(["en", "", None])) for _ in range(150)]
@@ -61,3 +61,12 @@ def test_odd_texts(spark, monkeypatch, partition_bytes):
     got = collocations.collocations(docs, least=4, top=50)
     assert sorted(tuple(r) for r in got.collect()) == brute_force(rows, 4, 50)
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_long_texts_are_cut_between_pieces(monkeypatch):
+    monkeypatch.setattr(collocations, "AT_ONCE", 40)
+    text = b", ".join(b"one two three" for _ in range(50))
+    batch = pa.RecordBatch.from_arrays([pa.array(["en", "en"]), pa.array([text, b""], pa.binary())], ["lang", "text"])
+    parts = [p["en"] for p in collocations.in_parts(iter([batch]))]
+    assert b"".join(t for p in parts for t in p) == text
+    assert len(parts) > 10 and all(len(t) < 60 for p in parts for t in p)
