@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hourloom.operators.quality import not_null_counts
 from hourloom.plans import analytics, cycles, loads, models, reports
+from hourloom.schemas import FACT_COLUMNS, FACT_KEY
 from hourloom.session import configure, work_root
 from hourloom.sources import drops as drop_src
 from hourloom.sources import tables
@@ -225,8 +226,16 @@ def replay_idempotence(spark: SparkSession, base_dir: str, run_ts: dt.datetime =
 def incremental_fact_refresh(spark: SparkSession, base_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
     """Refresh only fact groups the pending inputs touch; equals a full rebuild."""
     configure(spark)
-    root = _store(spark, "incremental").root
-    return cycles.incremental_refresh(spark, root, *_cycle_inputs(spark, base_dir), run_ts)
+    return cycles.incremental_refresh(_store(spark, "incremental"), *_cycle_inputs(spark, base_dir), run_ts)
+
+
+def successive_full_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the full cycle for each day of pending inputs, one on the tables of
+    the other; the log of every change to the fact."""
+    configure(spark)
+    return cycles.successive_cycles(_store(spark, "successive_cycles"), *_cycle_inputs(spark, base_dir)).select(
+        "run_ts", "location", "ts_hour", "change", *[c for c in FACT_COLUMNS if c not in FACT_KEY]
+    )
 
 
 def fact_daily_partitions(spark: SparkSession, base_dir: str) -> DataFrame:

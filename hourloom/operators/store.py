@@ -92,20 +92,21 @@ class TableStore:
         version: int | None = None,
         partition_by: list[str] | None = None,
         keep: int | None = None,
+        label: str | None = None,
     ) -> DataFrame:
         """Write ``df`` as a new version and return it read back.
 
         Without ``version`` the next number after every attempt seen is used.
         With an explicit ``version`` that is already complete the write is
         skipped, which makes replays of the same batch idempotent.
-        ``keep`` overrides how many versions of this table stay.
+        ``keep`` overrides how many versions of this table stay, ``label``
+        ends the folder's name instead of a random part.
         """
         complete = self._complete(name)
         if version is None:
-            attempts = self._attempts(name)
-            version = (max(v for v, _f, _c in attempts) + 1) if attempts else 0
+            version = self.next_version(name)
         if version not in complete:
-            folder = f"{self.root}/{name}/v={version:08d}-{uuid.uuid4().hex[:8]}"
+            folder = f"{self.root}/{name}/v={version:08d}-{label or uuid.uuid4().hex[:8]}"
             writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
@@ -115,29 +116,40 @@ class TableStore:
         self._prune(name, keep or self.keep)
         return self.spark.read.parquet(complete[version])
 
-    def append(self, df: DataFrame, name: str, version: int | None = None) -> None:
+    def next_version(self, name: str) -> int:
+        """The number after every attempt seen."""
+        return max((v for v, _f, _c in self._attempts(name)), default=-1) + 1
+
+    def append(self, df: DataFrame, name: str, label: str | None = None, version: int | None = None) -> None:
         """Add rows to a table whose versions are all kept, each holding what
-        one batch added; ``read_all`` reads them together."""
-        self.publish(df, name, version, keep=sys.maxsize)
+        one batch added; ``read_all`` reads them together. A label that was
+        added before is skipped."""
+        if label is None or not self.has_label(name, label):
+            self.publish(df, name, version, keep=sys.maxsize, label=label)
+
+    def has_label(self, name: str, label: str) -> bool:
+        return any(complete and folder.endswith(f"-{label}") for _v, folder, complete in self._attempts(name))
 
     def read_all(self, name: str) -> DataFrame:
         """The rows of all complete versions of a table."""
         return self.spark.read.parquet(*self._complete(name).values())
 
-    def _prune(self, name: str, keep: int) -> None:
-        vs = self.versions(name)
-        mine = self._written.get(name, {})
-        for v in vs[: max(0, len(vs) - keep)]:
-            folder = mine.pop(v, None)
+    def read_since(self, name: str, version: int) -> DataFrame | None:
+        """The rows of all complete versions after one, or None without any."""
+        folders = [f for v, f in self._complete(name).items() if v > version]
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def bytes_of(self, name: str, versions: list[int]) -> int:
+        complete = self._complete(name)
+        return sum(self._fs(complete[v]).getContentSummary(self._Path(complete[v])).getLength() for v in versions)
+
+    def discard(self, name: str, versions: list[int]) -> None:
+        """Delete versions that this store wrote itself."""
+        for v in versions:
+            folder = self._written.get(name, {}).pop(v, None)
             if folder is not None:
                 self._fs(folder).delete(self._Path(folder), True)
 
-    def ensure(self, name: str, existing: DataFrame | None = None, schema=None) -> DataFrame:
-        """The current table: the newest version if one exists; else the
-        table the data already lives in (``existing``, adopted as it is,
-        without copying); else a new empty table of ``schema``."""
-        if self.exists(name):
-            return self.read(name)
-        if existing is not None:
-            return existing
-        return self.publish(self.spark.createDataFrame([], schema), name, version=0)
+    def _prune(self, name: str, keep: int) -> None:
+        vs = self.versions(name)
+        self.discard(name, vs[: max(0, len(vs) - keep)])

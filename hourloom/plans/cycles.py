@@ -11,18 +11,22 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hourloom.functions.numeric import exact_avg
+from hourloom.functions.numeric import exact_avg, half_up_mean
 from hourloom.functions.timefns import floor_hour, utc_date
+from hourloom.operators.keyed import KeyedTable
 from hourloom.operators.quality import QualityCheckFailed, staging_failing_rows, staging_test_results
 from hourloom.operators.store import TableStore
 from hourloom.plans import loads, models
-from hourloom.schemas import FACT_COLUMNS, FACT_KEY, LISTING_KEY, LISTINGS, WEATHER, WEATHER_KEY, WEATHER_MEASURES
+from hourloom.schemas import FACT_COLUMNS, FACT_KEY, LISTING_KEY, MEAN, WEATHER, WEATHER_KEY, WEATHER_MEASURES
 from hourloom.sources import drops as drop_src
 from hourloom.sources import weather as weather_src
 
+FACT = "fact_listings_weather_hourly"
 
-def checked_rebuild(store: TableStore, raw_listings: DataFrame, raw_weather: DataFrame, fact_name: str = "fact_listings_weather_hourly") -> DataFrame:
+
+def checked_rebuild(store: TableStore, raw_listings: DataFrame, raw_weather: DataFrame, fact_name: str = FACT) -> DataFrame:
     """Stage both raw tables as views, run the four staging tests, keep
     their failing rows, and replace the fact whole only when all pass.
 
@@ -52,19 +56,17 @@ def load_both(
     store: TableStore,
     drop_files: DataFrame,
     payloads: DataFrame,
-    initial_listings: DataFrame,
-    initial_weather: DataFrame,
+    initial_listings: DataFrame | None,
+    initial_weather: DataFrame | None,
     run_ts: dt.datetime,
 ) -> tuple[loads.LoadResult, loads.LoadResult]:
-    """Ensure both raw tables exist, then load listings and weather
-    independently: a failed load publishes nothing (its table stays as it
-    was) and does not stop the other; failures are raised after both ran."""
-    listings_t = store.ensure("vehicle_listings", initial_listings.select(*LISTINGS.names), LISTINGS)
-    weather_t = store.ensure("weather_hourly", initial_weather.select(*WEATHER.names), WEATHER)
+    """Load listings and weather independently: a failed load merges nothing
+    (its table stays as it was) and does not stop the other; failures are
+    raised after both ran."""
     results, errors = {}, {}
     for name, run in (
-        ("vehicle_listings", lambda: loads.load_listings(store, drop_files, listings_t, run_ts)),
-        ("weather_hourly", lambda: loads.load_weather(store, payloads, weather_t, run_ts)),
+        ("vehicle_listings", lambda: loads.load_listings(store, drop_files, initial_listings, run_ts)),
+        ("weather_hourly", lambda: loads.load_weather(store, payloads, initial_weather, run_ts)),
     ):
         try:
             results[name] = run()
@@ -79,8 +81,8 @@ def full_cycle(
     store: TableStore,
     drop_files: DataFrame,
     payloads: DataFrame,
-    initial_listings: DataFrame,
-    initial_weather: DataFrame,
+    initial_listings: DataFrame | None,
+    initial_weather: DataFrame | None,
     run_ts: dt.datetime = loads.DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Ensure both raw tables, load drops and weather independently (one
@@ -89,12 +91,50 @@ def full_cycle(
     return checked_rebuild(store, lres.table, wres.table)
 
 
+def successive_cycles(
+    store: TableStore, drop_files: DataFrame, payloads: DataFrame, initial_listings: DataFrame, initial_weather: DataFrame
+) -> DataFrame:
+    """Run the full cycle for each UTC date on which inputs arrived, each run on
+    the tables that the last one left, and log what it changed in the fact.
+
+    Returns the log: one row per run and fact row added, removed or changed,
+    with the row after the run.  Applied in run order to the first fact, it
+    gives the last one.
+    """
+    loads.listings_table(store, initial_listings).seed()
+    loads.weather_table(store, initial_weather).seed()
+    if not store.exists(FACT):
+        store.publish(models.hourly_fact(initial_listings, initial_weather), FACT)
+    arrived, requested = utc_date("arrived_at"), utc_date("requested_at")
+    days = drop_files.select(arrived.alias("day")).union(payloads.select(requested.alias("day"))).distinct()
+    for day in sorted(r.day for r in days.collect()):  # one row per day of input
+        run_ts = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        before = store.read(FACT)
+        # the raw tables already hold what earlier days brought
+        after = full_cycle(store, drop_files.where(arrived == F.lit(day)), payloads.where(requested == F.lit(day)), None, None, run_ts)
+        store.append(fact_changes(before, after).select(F.lit(run_ts).cast("timestamp").alias("run_ts"), "*"), f"{FACT}__log")
+    if not store.exists(f"{FACT}__log"):
+        fact = store.read(FACT)
+        return fact_changes(fact, fact).select(F.lit(None).cast("timestamp").alias("run_ts"), "*")
+    return store.read_all(f"{FACT}__log")
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Fact rows added, removed or changed in any column, as they are after;
+    removed ones with NULLs."""
+    values = [c for c in FACT_COLUMNS if c not in FACT_KEY]
+    row = F.struct(*values)
+    both = before.select(*FACT_KEY, row.alias("old")).join(after.select(*FACT_KEY, row.alias("new")), FACT_KEY, "full_outer")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(*FACT_KEY, change.alias("change"), "new.*")
+
+
 def raw_only_cycle(
     store: TableStore,
     drop_files: DataFrame,
     payloads: DataFrame,
-    initial_listings: DataFrame,
-    initial_weather: DataFrame,
+    initial_listings: DataFrame | None,
+    initial_weather: DataFrame | None,
     run_ts: dt.datetime = loads.DEFAULT_RUN_TS,
 ) -> DataFrame:
     """Merge pending drops and responses into both raw tables, nothing
@@ -165,64 +205,78 @@ def daily_partitions(store: TableStore, listings: DataFrame, weather: DataFrame,
     )
 
 
-def affected_groups(old_listings: DataFrame, listing_batch: DataFrame, weather_batch: DataFrame) -> DataFrame:
-    """(location, ts_hour) groups a load can change: the old and new hour
-    and place of every written listing, and every written weather key."""
-    written_keys = listing_batch.select(*LISTING_KEY)
-    old = old_listings.join(written_keys, LISTING_KEY, "left_semi").select("location", floor_hour("listing_ts").alias("ts_hour"))
-    new = listing_batch.select("location", floor_hour("listing_ts").alias("ts_hour"))
-    wk = weather_batch.select(*WEATHER_KEY)
-    return old.unionByName(new).unionByName(wk).distinct()
+PRICE_SUM = T.DecimalType(28, 4)
+#: The fact as it is refreshed: with the exact sum behind each mean. A group
+#: that lost its last listing stays as a row with none, which readers skip.
+SUMMED_FACT = T.StructType(
+    [
+        T.StructField("location", T.StringType()),
+        T.StructField("ts_hour", T.TimestampType()),
+        T.StructField("listings_cnt", T.LongType()),
+        T.StructField("price_sum", PRICE_SUM),
+        *[f for f in WEATHER.fields if f.name in WEATHER_MEASURES],
+    ]
+)
+
+
+def summed_fact(store: TableStore, initial: DataFrame | None = None) -> KeyedTable:
+    return KeyedTable(store, "fact_sums", SUMMED_FACT, FACT_KEY, initial)
+
+
+def with_sums(listings: DataFrame, weather: DataFrame) -> DataFrame:
+    """The fact with sums, built whole."""
+    sums = models.stage_listings(listings).groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("listings_cnt"), F.sum("price_sek").alias("price_sum"))
+    return sums.join(models.stage_weather(weather), WEATHER_KEY, "left").select(*SUMMED_FACT.names)
+
+
+def fact_of_sums(sums: DataFrame) -> DataFrame:
+    """The fact that a table of sums stands for."""
+    approx = (F.col("price_sum") / F.col("listings_cnt")).cast(MEAN)
+    mean = half_up_mean(F.col("price_sum"), F.col("listings_cnt"), approx)
+    return sums.where("listings_cnt > 0").withColumn("avg_price_sek", mean).select(*FACT_COLUMNS)
+
+
+def refresh_from_differences(table: KeyedTable, old_listings: DataFrame, listings: DataFrame, written_weather: DataFrame, weather: DataFrame) -> None:
+    """Bring the fact up to date with a load, without aggregating the listings
+    that it left alone.
+
+    ``listings`` and ``written_weather`` are the rows that the load wrote,
+    ``old_listings`` the listings before it and ``weather`` the weather after
+    it.  What the written listings counted before is subtracted from their old
+    groups and what they count now is added to their new ones.
+    """
+    columns = ["location", "listing_ts", "price_sek"]
+    old = old_listings.join(listings.select(*LISTING_KEY), LISTING_KEY, "left_semi").select(*columns, F.lit(-1).alias("sign"))
+    moved = old.unionByName(listings.select(*columns, F.lit(1).alias("sign"))).groupBy("location", floor_hour("listing_ts").alias("ts_hour"))
+    differences = moved.agg(F.sum("sign").alias("more"), F.sum(F.col("sign") * F.col("price_sek")).cast(PRICE_SUM).alias("more_price"))
+    stored = table.read().select(*FACT_KEY, "listings_cnt", "price_sum")
+    touched = differences.join(written_weather.select(*FACT_KEY), FACT_KEY, "full_outer").join(stored, FACT_KEY, "left")
+    # written weather of an hour without listings is no part of the fact
+    groups = touched.where("more IS NOT NULL OR listings_cnt IS NOT NULL").select(
+        *FACT_KEY,
+        (F.coalesce("listings_cnt", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("listings_cnt"),
+        (F.coalesce("price_sum", F.lit(0)) + F.coalesce("more_price", F.lit(0))).cast(PRICE_SUM).alias("price_sum"),
+    )
+    table.merge(groups.join(models.stage_weather(weather), WEATHER_KEY, "left"))
 
 
 def incremental_refresh(
-    spark: SparkSession,
-    root: str,
+    store: TableStore,
     drop_files: DataFrame,
     payloads: DataFrame,
     listings: DataFrame,
     weather: DataFrame,
     run_ts: dt.datetime = loads.DEFAULT_RUN_TS,
 ) -> DataFrame:
-    """Refresh only the fact groups pending inputs can change.
-
-    The fact lives partitioned by UTC date under ``root``.  Affected groups
-    come from old and new rows; only their rows are recomputed (listings
-    are semi-joined to the affected groups before aggregating), and only
-    the date partitions holding them are rewritten (dynamic partition
-    overwrite).  A date left without rows has its partition removed.
-    Returns the whole refreshed fact.
-    """
-    store = TableStore(spark, root)
-    fact_path = f"{root}/fact_by_date_live"
-    with_fact_date(models.hourly_fact(listings, weather)).write.mode("overwrite").partitionBy("fact_date").parquet(fact_path)
-
-    parsed = drop_src.parse_drops(drop_files)
-    lbatch = store.publish(loads.listing_batch(parsed), "listing_batch")
-    decoded = weather_src.decode_payloads(weather_src.distinct_payloads(payloads))
-    wbatch = store.publish(loads.weather_batch(decoded), "weather_batch")
-    new_listings = store.publish(loads.merge_listings(listings, lbatch, run_ts), "vehicle_listings")
-    new_weather = store.publish(loads.merge_weather(weather, wbatch, run_ts), "weather_hourly")
-
-    groups = store.publish(affected_groups(listings, lbatch, wbatch), "affected_groups")
-    staged = models.stage_listings(new_listings).join(groups, FACT_KEY, "left_semi")
-    fresh = models.join_weather(models.hourly_stats(staged), models.stage_weather(new_weather))
-    dates = groups.select(utc_date("ts_hour").alias("fact_date")).distinct()
-
-    old_fact = spark.read.parquet(fact_path)
-    kept = old_fact.join(dates, "fact_date", "left_semi").join(groups, FACT_KEY, "left_anti")
-    rewritten = store.publish(kept.select(*FACT_COLUMNS).unionByName(fresh.select(*FACT_COLUMNS)).transform(with_fact_date), "rewritten_partitions")
-
-    # Dates whose partition ends up empty are removed; the rest are
-    # overwritten partition by partition.
-    emptied = dates.join(rewritten.select("fact_date").distinct(), "fact_date", "left_anti")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for r in emptied.collect():  # dates only: bounded by the affected days
-        p = jvm.org.apache.hadoop.fs.Path(f"{fact_path}/fact_date={r.fact_date.isoformat()}")
-        p.getFileSystem(conf).delete(p, True)
-    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("fact_date").parquet(fact_path)
-    return spark.read.parquet(fact_path).select(*FACT_COLUMNS)
+    """Load pending inputs, then refresh only the fact groups that they change.
+    Returns the whole refreshed fact."""
+    old_listings, old_weather = loads.listings_table(store, listings).read(), loads.weather_table(store, weather).read()
+    table = summed_fact(store)
+    if not store.exists(table.name):
+        table = summed_fact(store, with_sums(old_listings, old_weather)).seed()
+    lres, wres = load_both(store, drop_files, payloads, listings, weather, run_ts)
+    refresh_from_differences(table, old_listings, lres.batch, wres.batch, wres.table)
+    return fact_of_sums(table.read())
 
 
 # -------------------------------------------------------- comparisons

@@ -3,9 +3,10 @@
 Pure plan functions (``listing_batch``, ``merge_listings``, ...) build the
 merged tables as DataFrames.  ``load_listings`` and ``load_weather`` add the
 side effects of a real load, in a crash-safe order: quarantine rejected
-inputs, publish the merged table as a new version, and only then record the
-consumed inputs, so a crash before the ledger write replays the same
-inputs onto the same result.
+inputs, merge the accepted rows into the stored table, and only then record
+the consumed inputs, so a crash before the ledger write replays the same
+inputs onto the same result.  Tables, ledgers and quarantine last from run
+to run in their store; each load adds only its own rows to them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourloom.operators.keyed import KeyedTable
 from hourloom.operators.merge import last_wins, upsert
 from hourloom.operators.store import TableStore
 from hourloom.schemas import LISTING_COLUMNS, LISTING_KEY, LISTINGS, WEATHER, WEATHER_KEY, WEATHER_MEASURES
@@ -46,51 +48,54 @@ def merge_listings(target: DataFrame, batch: DataFrame, run_ts: dt.datetime) ->
     return upsert(target.select(*LISTINGS.names), batch.select(*LISTING_COLUMNS, "source_file"), LISTING_KEY, run_ts)
 
 
-def pending_drops(drop_files: DataFrame, consumed: DataFrame | None) -> DataFrame:
-    """Drop files not yet recorded as consumed."""
-    if consumed is None:
-        return drop_files
-    return drop_files.join(consumed.select("file_name", "arrived_at"), ["file_name", "arrived_at"], "left_anti")
+def listings_table(store: TableStore, initial: DataFrame | None = None) -> KeyedTable:
+    """The stored raw listings table."""
+    return KeyedTable(store, "vehicle_listings", LISTINGS, LISTING_KEY, initial)
+
+
+def stamped(batch: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Rows with the time of the run that writes them."""
+    return batch.withColumn("ingested_at", F.lit(run_ts).cast("timestamp"))
+
+
+def unseen(inputs: DataFrame, store: TableStore, names: list[str], keys: list[str]) -> DataFrame:
+    """Inputs whose keys none of the named ledgers holds."""
+    for name in names:
+        if store.exists(name):
+            inputs = inputs.join(store.read_all(name).select(*keys), keys, "left_anti")
+    return inputs
 
 
 @dataclass
 class LoadResult:
     table: DataFrame
     report: DataFrame
-
-
-def load_listings(
-    store: TableStore,
-    drop_files: DataFrame,
-    target: DataFrame,
-    run_ts: dt.datetime = DEFAULT_RUN_TS,
-    table_name: str = "vehicle_listings",
-) -> LoadResult:
-    """Validate every pending drop, quarantine rejected files with their
-    reason, apply accepted files in name order, publish the merged table,
-    then mark accepted files consumed.  The report counts rows submitted."""
-    ledger = f"{table_name}__consumed_drops"
-    consumed = store.read(ledger) if store.exists(ledger) else None
-    parsed = drop_src.parse_drops(pending_drops(drop_files, consumed)).persist(StorageLevel.MEMORY_AND_DISK)
+    #: The rows that were merged, one per key.
+    batch: DataFrame
+
+
+def load_listings(store: TableStore, drop_files: DataFrame, initial: DataFrame | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> LoadResult:
+    """Validate every drop that was neither consumed nor rejected before,
+    quarantine rejected files with their reason, merge accepted files in name
+    order, then mark them consumed.  The report counts rows submitted."""
+    table = listings_table(store, initial)
+    ledger, quarantine = f"{table.name}__consumed_drops", f"{table.name}__quarantine"
+    pending = unseen(drop_files, store, [ledger, quarantine], ["file_name", "arrived_at"])
+    parsed = drop_src.parse_drops(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append(drop_src.rejected_files(parsed), f"{table_name}__quarantine")
-        batch = listing_batch(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-        merged = merge_listings(target, batch, run_ts)
-        table = store.publish(merged, table_name)
-        batch.unpersist()
-        done = parsed.where("accepted").select("file_name", "arrived_at", F.lit(run_ts).cast("timestamp").alias("consumed_at"))
-        if consumed is not None:
-            done = consumed.unionByName(done)
-        store.publish(done, ledger)
+        store.append(drop_src.rejected_files(parsed), quarantine)
+        batch = store.publish(stamped(listing_batch(parsed), run_ts).select(*LISTINGS.names), f"{table.name}__batch")
+        table.merge(batch)
+        store.append(parsed.where("accepted").select("file_name", "arrived_at", F.lit(run_ts).cast("timestamp").alias("consumed_at")), ledger)
         report = parsed.agg(
-            F.lit(table_name).alias("table_name"),
-            F.sum(F.when(F.col("accepted"), F.col("data_rows")).otherwise(0)).cast("long").alias("rows_submitted"),
+            F.lit(table.name).alias("table_name"),
+            F.coalesce(F.sum(F.when(F.col("accepted"), F.col("data_rows")).otherwise(0)), F.lit(0)).cast("long").alias("rows_submitted"),
             F.count_if(~F.col("accepted")).cast("long").alias("inputs_rejected"),
         )
-        report = store.publish(report, f"{table_name}__load_report")
+        report = store.publish(report, f"{table.name}__load_report")
     finally:
         parsed.unpersist()
-    return LoadResult(table, report)
+    return LoadResult(table.read(), report, batch)
 
 
 # ----------------------------------------------------------------- weather
@@ -110,48 +115,38 @@ def merge_weather(target: DataFrame, batch: DataFrame, run_ts: dt.datetime) -> D
     return upsert(target.select(*WEATHER.names), batch, WEATHER_KEY, run_ts)
 
 
-def pending_payloads(payloads: DataFrame, consumed: DataFrame | None) -> DataFrame:
-    if consumed is None:
-        return payloads
-    return payloads.join(consumed.select("fetch_id"), ["fetch_id"], "left_anti")
-
-
-def load_weather(
-    store: TableStore,
-    payloads: DataFrame,
-    target: DataFrame,
-    run_ts: dt.datetime = DEFAULT_RUN_TS,
-    table_name: str = "weather_hourly",
-) -> LoadResult:
-    """Decode pending responses (a repeated fetch_id once), quarantine
-    failed ones with their status and reason, merge accepted hours, publish
-    the table, then mark responses consumed."""
-    ledger = f"{table_name}__consumed_payloads"
-    consumed = store.read(ledger) if store.exists(ledger) else None
-    pending = weather_src.distinct_payloads(pending_payloads(payloads, consumed))
+def weather_table(store: TableStore, initial: DataFrame | None = None) -> KeyedTable:
+    """The stored raw weather table."""
+    return KeyedTable(store, "weather_hourly", WEATHER, WEATHER_KEY, initial)
+
+
+def rejected_payloads(decoded: DataFrame) -> DataFrame:
+    """Rejected responses with their status, reason and text."""
+    return decoded.where(~F.col("accepted")).select("fetch_id", "location", "requested_at", "status", "reason", "body")
+
+
+def load_weather(store: TableStore, payloads: DataFrame, initial: DataFrame | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> LoadResult:
+    """Decode responses not consumed before (a repeated fetch_id once),
+    quarantine failed ones with their status and reason, merge accepted
+    hours, then mark responses consumed."""
+    table = weather_table(store, initial)
+    ledger = f"{table.name}__consumed_payloads"
+    pending = weather_src.distinct_payloads(unseen(payloads, store, [ledger], ["fetch_id"]))
     decoded = weather_src.decode_payloads(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.append(
-            decoded.where(~F.col("accepted")).select("fetch_id", "location", "requested_at", "status", "reason", "body"),
-            f"{table_name}__quarantine",
-        )
-        batch = weather_batch(decoded).persist(StorageLevel.MEMORY_AND_DISK)
-        merged = merge_weather(target, batch, run_ts)
-        table = store.publish(merged, table_name)
-        batch.unpersist()
-        done = decoded.select("fetch_id", F.lit(run_ts).cast("timestamp").alias("consumed_at"))
-        if consumed is not None:
-            done = consumed.unionByName(done)
-        store.publish(done, ledger)
+        store.append(rejected_payloads(decoded), f"{table.name}__quarantine")
+        batch = store.publish(stamped(weather_batch(decoded), run_ts).select(*WEATHER.names), f"{table.name}__batch")
+        table.merge(batch)
+        store.append(decoded.select("fetch_id", F.lit(run_ts).cast("timestamp").alias("consumed_at")), ledger)
         report = decoded.agg(
-            F.lit(table_name).alias("table_name"),
-            F.sum(F.when(F.col("accepted"), F.col("hours")).otherwise(0)).cast("long").alias("rows_submitted"),
+            F.lit(table.name).alias("table_name"),
+            F.coalesce(F.sum(F.when(F.col("accepted"), F.col("hours")).otherwise(0)), F.lit(0)).cast("long").alias("rows_submitted"),
             F.count_if(~F.col("accepted")).cast("long").alias("inputs_rejected"),
         )
-        report = store.publish(report, f"{table_name}__load_report")
+        report = store.publish(report, f"{table.name}__load_report")
     finally:
         decoded.unpersist()
-    return LoadResult(table, report)
+    return LoadResult(table.read(), report, batch)
 
 
 def merged_listings(drop_files: DataFrame, target: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:

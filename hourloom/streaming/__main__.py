@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from hourloom.operators.store import TableStore
-from hourloom.plans import cycles
+from hourloom.plans import cycles, loads
 from hourloom.schemas import LISTINGS, WEATHER
 from hourloom.session import configure
 from hourloom.sources import tables
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     listing_q.awaitTermination()
     weather_q.awaitTermination()
     if args.available_now:
-        cycles.checked_rebuild(store, store.read("vehicle_listings"), store.read("weather_hourly"))
+        cycles.checked_rebuild(store, loads.listings_table(store).read(), loads.weather_table(store).read())
     return 0
 
 

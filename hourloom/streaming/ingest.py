@@ -1,17 +1,19 @@
 """Structured Streaming ingestion of drop files and weather responses.
 
-Sources are file streams with a fixed schema.  Each micro-batch is merged
-into a versioned raw table in ``foreachBatch``: batch ``k`` of a stream that
-started at version ``b`` reads version ``b + k`` and publishes the next one.
-A batch replayed after a crash between its write and its checkpoint commit
-finds that version complete and is skipped, so restarts never apply a file
-twice or lose one.  No watermark is used: late rows are never dropped.
+Sources are file streams with a fixed schema.  Each micro-batch adds its rows
+to a keyed raw table in ``foreachBatch``, under a label made of the stream's id
+and the batch's number.  Spark keeps that id in the checkpoint, so a batch
+replayed after a crash between its write and its checkpoint commit finds its
+label and is skipped, while a new checkpoint starts a new stream even at the
+same path.  Restarts never apply a file twice or lose one, and other loads may
+write to the same tables between runs.  No watermark is used: late rows are
+never dropped.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourloom.operators.store import TableStore
 from hourloom.plans import loads
-from hourloom.schemas import DROP_FILES, LISTINGS, PAYLOADS, WEATHER
+from hourloom.schemas import DROP_FILES, PAYLOADS
 from hourloom.sources import drops as drop_src
 from hourloom.sources import weather as weather_src
 from hourloom.sources.dropwriter import file_base_name
@@ -75,63 +77,58 @@ def payload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def listing_batch_merger(store: TableStore, run_ts: dt.datetime | None, table: str = "vehicle_listings", base: int = 0) -> BatchFn:
-    """foreachBatch function merging a micro-batch of drop files into the
-    versioned raw listings table (accepted files in arrival order, later
-    file wins per listing_id) and quarantining rejected files.
+def batch_label(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a batch that no batch of another checkpoint has."""
+    stream = json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"]
+    return f"{stream}-{batch_id}"
 
-    ``base`` is the table's version when the stream first started. Rows are
-    stamped with ``run_ts``, or with the time of their batch when it is None.
+
+def listing_batch_merger(store: TableStore, initial: DataFrame, checkpoint: str, run_ts: dt.datetime | None) -> BatchFn:
+    """foreachBatch function merging a micro-batch of drop files into the raw
+    listings table (accepted files in arrival order, later file wins per
+    listing_id) and quarantining rejected files.
+
+    Rows are stamped with ``run_ts``, or with the time of their batch when it
+    is None.
     """
+    table = loads.listings_table(store, initial).seed()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        before = base + batch_id
-        if store.has_version(table, before + 1):
-            return  # replay of a batch that is already published
+        label = batch_label(store.spark, checkpoint, batch_id)
+        if table.has_batch(label):
+            return  # replay of a batch that is already stored
         parsed = drop_src.parse_drops(batch).persist()
         try:
-            store.append(drop_src.rejected_files(parsed), f"{table}__quarantine", version=before)
-            target = store.read_version(table, before)
-            merged = loads.merge_listings(target, loads.listing_batch(parsed, ARRIVAL_ORDER), run_ts or _now())
-            store.publish(merged, table, version=before + 1)
+            store.append(drop_src.rejected_files(parsed), f"{table.name}__quarantine", label)
+            table.merge(loads.stamped(loads.listing_batch(parsed, ARRIVAL_ORDER), run_ts or _now()), label)
         finally:
             parsed.unpersist()
 
     return merge
 
 
-def weather_batch_merger(store: TableStore, run_ts: dt.datetime | None, table: str = "weather_hourly", base: int = 0) -> BatchFn:
+def weather_batch_merger(store: TableStore, initial: DataFrame, checkpoint: str, run_ts: dt.datetime | None) -> BatchFn:
     """foreachBatch function merging a micro-batch of weather responses into
-    the versioned raw weather table.  A fetch_id already consumed by an
-    earlier batch is ignored (ledger kept beside the table).
+    the raw weather table.  A fetch_id already consumed by an earlier batch or
+    load is ignored.
 
-    The ledger is published before the table and keeps the version before,
-    which a batch needs again when it is replayed after a crash between them.
+    The ledger of consumed ids is written last, so that a batch replayed after a
+    crash on the way doesn't take its own ids for consumed ones.
     """
-    ledger = f"{table}__consumed_payloads"
+    table = loads.weather_table(store, initial).seed()
+    ledger = f"{table.name}__consumed_payloads"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        before = base + batch_id
-        if store.has_version(table, before + 1):
+        label = batch_label(store.spark, checkpoint, batch_id)
+        if store.has_label(ledger, label):
             return
-        seen = store.read_version(ledger, before)
-        fresh = weather_src.distinct_payloads(batch).join(seen.select("fetch_id"), "fetch_id", "left_anti")
+        fresh = weather_src.distinct_payloads(loads.unseen(batch, store, [ledger], ["fetch_id"]))
         decoded = weather_src.decode_payloads(fresh).persist()
         try:
-            store.append(
-                decoded.where(~F.col("accepted")).select("fetch_id", "location", "requested_at", "status", "reason", "body"),
-                f"{table}__quarantine",
-                version=before,
-            )
-            target = store.read_version(table, before)
-            merged = loads.merge_weather(target, loads.weather_batch(decoded), run_ts or _now())
-            store.publish(
-                seen.select("fetch_id").unionByName(decoded.select("fetch_id")),
-                ledger,
-                version=before + 1,
-                keep=max(2, store.keep),
-            )
-            store.publish(merged, table, version=before + 1)
+            now = run_ts or _now()
+            store.append(loads.rejected_payloads(decoded), f"{table.name}__quarantine", label)
+            table.merge(loads.stamped(loads.weather_batch(decoded), now), label)
+            store.append(decoded.select("fetch_id", F.lit(now).cast("timestamp").alias("consumed_at")), ledger, label)
         finally:
             decoded.unpersist()
 
@@ -142,25 +139,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def stream_base(store: TableStore, table: str, checkpoint: str) -> int:
-    """The table's version when a stream with this checkpoint first started.
-
-    Batches count from zero in every checkpoint. Stored once per checkpoint,
-    the version tells a replayed batch from the first one of a new stream.
-    """
-    name = f"{table}__stream_{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}"
-    if not store.exists(name):
-        newest = store.versions(table)[-1]
-        store.publish(store.spark.createDataFrame([(newest,)], "base long"), name, version=0)
-    return store.read(name).first()["base"]
-
-
-def seed_table(store: TableStore, name: str, initial: DataFrame) -> None:
-    """Make ``initial`` version 0 of a streamed table unless it exists."""
-    if not store.has_version(name, 0) and not store.exists(name):
-        store.publish(initial, name, version=0)
-
-
 def start_listing_stream(
     stream: DataFrame,
     store: TableStore,
@@ -177,8 +155,7 @@ def start_listing_stream(
     polls every ``processing_time``.  ``wrap`` may decorate the batch
     function (for example to add metrics).
     """
-    seed_table(store, "vehicle_listings", initial.select(*LISTINGS.names))
-    fn = listing_batch_merger(store, run_ts, base=stream_base(store, "vehicle_listings", checkpoint))
+    fn = listing_batch_merger(store, initial, checkpoint, run_ts)
     if wrap is not None:
         fn = wrap(fn)
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
@@ -197,12 +174,7 @@ def start_weather_stream(
     wrap: Callable[[BatchFn], BatchFn] | None = None,
 ) -> StreamingQuery:
     """Start merging a weather-response stream into the raw weather table."""
-    spark = stream.sparkSession
-    seed_table(store, "weather_hourly", initial.select(*WEATHER.names))
-    base = stream_base(store, "weather_hourly", checkpoint)
-    if not store.exists("weather_hourly__consumed_payloads"):
-        store.publish(spark.createDataFrame([], "fetch_id bigint"), "weather_hourly__consumed_payloads", version=base)
-    fn = weather_batch_merger(store, run_ts, base=base)
+    fn = weather_batch_merger(store, initial, checkpoint, run_ts)
     if wrap is not None:
         fn = wrap(fn)
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)

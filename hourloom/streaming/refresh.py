@@ -34,4 +34,4 @@ def refresh_fact(
     weather_q = start_weather_stream(payload_stream, store, initial_weather, f"{checkpoint_root}/weather", run_ts)
     listing_q.awaitTermination()
     weather_q.awaitTermination()
-    return cycles.checked_rebuild(store, store.read("vehicle_listings"), store.read("weather_hourly"))
+    return cycles.checked_rebuild(store, loads.listings_table(store).read(), loads.weather_table(store).read())

@@ -10,6 +10,7 @@ import os
 import tempfile
 
 from hourloom.operators.store import TableStore
+from hourloom.plans import loads
 from hourloom.schemas import LISTINGS
 from hourloom.streaming import ingest
 
@@ -37,7 +38,7 @@ def test_csv_folder_stream_merges_files_in_arrival_order(spark):
     initial = spark.createDataFrame([], LISTINGS)
     q = ingest.start_listing_stream(ingest.csv_folder_stream(spark, incoming, 1), store, initial, os.path.join(root, "ck"), RUN_TS)
     q.awaitTermination()
-    rows = {r.listing_id: r for r in store.read("vehicle_listings").collect()}
+    rows = {r.listing_id: r for r in loads.listings_table(store).read().collect()}
     assert set(rows) == {"K1"}
     k1 = rows["K1"]
     assert (k1.location, k1.price_sek, k1.source_file) == ("Malmo", decimal.Decimal("120000"), "listings_drop+20260225_010000 copy.csv")
@@ -48,7 +49,7 @@ def test_csv_folder_stream_merges_files_in_arrival_order(spark):
     _write(incoming, "listings_drop_20260225_040000.csv", f"{HEADER}\nK3,2026-02-25T03:00:00Z,Lund,Audi,A4,2019,90000,1000\n", t0 + 30)
     q = ingest.start_listing_stream(ingest.csv_folder_stream(spark, incoming, 1), store, initial, os.path.join(root, "ck"), RUN_TS)
     q.awaitTermination()
-    rows = {r.listing_id: r for r in store.read("vehicle_listings").collect()}
+    rows = {r.listing_id: r for r in loads.listings_table(store).read().collect()}
     assert set(rows) == {"K1", "K3"} and rows["K1"].source_file == "listings_drop+20260225_010000 copy.csv"
 
 
@@ -67,4 +68,4 @@ def test_streaming_command_drains_and_rebuilds(spark, sf001):
     store = TableStore(spark, os.path.join(root, "tables"))
     fact = store.read("fact_listings_weather_hourly")
     assert fact.where("location = 'Lund' AND ts_hour = '2026-02-25 01:00:00'").count() == 1
-    assert store.read("vehicle_listings").count() == tables.listings(spark, sf001).count() + 1
+    assert loads.listings_table(store).read().count() == tables.listings(spark, sf001).count() + 1

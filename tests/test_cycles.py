@@ -168,5 +168,31 @@ def test_failed_weather_load_leaves_listings_load_done(spark, sf001):
     broken = jobs.tables.payloads(spark, sf001).drop("body")
     with pytest.raises(LoadFailed):
         load_both(store, jobs.tables.drop_files(spark, sf001), broken, jobs.tables.listings(spark, sf001), jobs.tables.weather(spark, sf001), RUN_TS)
-    assert store.exists("vehicle_listings")
-    assert not store.exists("weather_hourly")
+    assert store.exists("vehicle_listings__changes")
+    assert not store.exists("weather_hourly__changes")
+
+
+def test_successive_cycles_log_every_change(spark, base):
+    """Each day's loads on what the day before left; the log against the fact
+    after each day, computed row by row."""
+    listings = {r["listing_id"]: r for r in rows(base, "vehicle_listings")}
+    days = {a.date() for _n, a, _t in _drops(base)} | {r["requested_at"].date() for r in rows(base, "weather_payloads")}
+    log = collections.defaultdict(dict)
+    for r in jobs.successive_full_cycles(spark, base).collect():
+        log[r.run_ts.date()][(r.location, r.ts_hour)] = (r.change, r.listings_cnt, r.avg_price_sek)
+    assert set(log) <= {d + dt.timedelta(days=1) for d in days}
+    for day in sorted(days):
+        before = _groups(listings)
+        listings = bf.load_listings(listings.values(), [d for d in _drops(base) if d[1].date() == day], RUN_TS)
+        after, changes = _groups(listings), log[day + dt.timedelta(days=1)]
+        for key in before.keys() | after.keys():
+            old, new = ((len(g[key]), _mean(g[key])) if key in g else None for g in (before, after))
+            if old is None:
+                assert changes[key] == ("added", *new)
+            elif new is None:
+                assert changes[key] == ("removed", None, None)
+            elif old != new:
+                assert changes[key] == ("changed", *new)
+            elif key in changes:  # only its weather changed
+                assert changes[key] == ("changed", *new)
+        assert changes.keys() <= before.keys() | after.keys()

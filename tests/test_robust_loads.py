@@ -55,7 +55,7 @@ def test_hours_that_do_not_parse_stay_out_of_the_table(spark, tmp_path):
     body = {"time": ["2026-02-26T01:00", "soon"], "temperature_2m": [1, 2]}
     store = TableStore(spark, str(tmp_path))
     loads.load_weather(store, payloads(spark, [body]), spark.createDataFrame([], WEATHER), NOW)
-    assert [r.ts_hour for r in store.read("weather_hourly").collect()] == [dt.datetime(2026, 2, 26, 1)]
+    assert [r.ts_hour for r in loads.weather_table(store).read().collect()] == [dt.datetime(2026, 2, 26, 1)]
 
 
 def land(df, folder):
@@ -77,10 +77,28 @@ def test_rejects_of_every_batch_stay_and_a_new_checkpoint_loses_nothing(spark, t
     assert {r.file_name for r in store.read_all("vehicle_listings__quarantine").collect()} == {"f0.csv", "f2.csv", "f3.csv"}
     land(drop_files(spark, [good.format(2)]), incoming)
     run("second")
-    assert {r.listing_id for r in store.read("vehicle_listings").collect()} == {"K1", "K2"}
+    assert {r.listing_id for r in loads.listings_table(store).read().collect()} == {"K1", "K2"}
 
 
-@pytest.mark.parametrize("crash_at", ["weather_hourly__quarantine", "weather_hourly__consumed_payloads", "weather_hourly"])
+def test_a_batch_load_a_stream_and_a_reset_checkpoint_share_tables(spark, tmp_path):
+    """Rejected and accepted files of all three stay, also when a new stream
+    starts at the path of an old one."""
+    store, empty = TableStore(spark, f"{tmp_path}/tables"), spark.createDataFrame([], LISTINGS)
+    good = HEADER + "\nK{},2026-02-25T01:00:00Z,Lund,Volvo,V60,2018,100000,50000\n"
+    for _ in range(3):  # one bad file is quarantined once
+        loads.load_listings(store, drop_files(spark, ["bad", good.format(0)]), empty, NOW)
+    checkpoint = tmp_path / "checkpoint"
+    for k in (1, 2):
+        incoming = f"{tmp_path}/in{k}"
+        files = drop_files(spark, ["worse", good.format(k)]).withColumn("file_name", F.concat(F.lit(f"stream{k}"), "file_name"))
+        land(files, incoming)
+        ingest.start_listing_stream(ingest.drop_rows_stream(spark, incoming, 1), store, empty, str(checkpoint), NOW).awaitTermination()
+        checkpoint.rename(tmp_path / f"old{k}")  # as when someone resets it
+    assert {r.listing_id for r in loads.listings_table(store).read().collect()} == {"K0", "K1", "K2"}
+    assert sorted(r.file_name for r in store.read_all("vehicle_listings__quarantine").collect()) == ["f0.csv", "stream1f0.csv", "stream2f0.csv"]
+
+
+@pytest.mark.parametrize("crash_at", ["weather_hourly__quarantine", "weather_hourly__changes", "weather_hourly__consumed_payloads"])
 def test_weather_stream_restarts_after_a_crash_between_writes(spark, tmp_path, crash_at):
     """Stop before the second batch publishes each of its tables in turn."""
     incoming = f"{tmp_path}/in"
@@ -88,7 +106,7 @@ def test_weather_stream_restarts_after_a_crash_between_writes(spark, tmp_path, c
 
     class Stopping(TableStore):
         def publish(self, df, name, version=None, **options):
-            if name == crash_at and version in (1, 2) and self.has_version("weather_hourly", 1):
+            if name == crash_at and self.exists(crash_at):
                 raise RuntimeError("stopped for the test")
             return super().publish(df, name, version, **options)
 
@@ -100,7 +118,7 @@ def test_weather_stream_restarts_after_a_crash_between_writes(spark, tmp_path, c
         run(Stopping(spark, f"{tmp_path}/tables", keep=1))
     store = TableStore(spark, f"{tmp_path}/tables", keep=1)
     run(store)
-    assert sorted(int(r.temperature_2m) for r in store.read("weather_hourly").collect()) == [0, 1, 2]
+    assert sorted(int(r.temperature_2m) for r in loads.weather_table(store).read().collect()) == [0, 1, 2]
 
 
 @pytest.mark.parametrize("k", [2, 2.0])
