@@ -190,6 +190,18 @@ def load_weather_payloads(spark: SparkSession, base_dir: str, run_ts: dt.datetim
     return res.table
 
 
+def salvage_rejected_drops(spark: SparkSession, base_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Load pending drops with the good lines of rejected files; the rows saved."""
+    configure(spark)
+    return loads.salvage_listings(_store(spark, "salvage"), tables.drop_files(spark, base_dir), tables.listings(spark, base_dir), run_ts)
+
+
+def listing_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each listing, stored and pending, with its time span."""
+    configure(spark)
+    return loads.listing_versions(tables.listings(spark, base_dir), tables.drop_files(spark, base_dir))
+
+
 def _cycle_inputs(spark: SparkSession, base_dir: str):
     return (
         tables.drop_files(spark, base_dir),

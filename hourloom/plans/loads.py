@@ -15,7 +15,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourloom.operators.keyed import KeyedTable
@@ -24,6 +24,8 @@ from hourloom.operators.store import TableStore
 from hourloom.schemas import LISTING_COLUMNS, LISTING_KEY, LISTINGS, WEATHER, WEATHER_KEY, WEATHER_MEASURES
 from hourloom.sources import drops as drop_src
 from hourloom.sources import weather as weather_src
+from hourloom.sources.dropwriter import read_drop_folder
+from hourloom.sources.folders import Folder
 
 DEFAULT_RUN_TS = dt.datetime(2026, 3, 3, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -98,6 +100,95 @@ def load_listings(store: TableStore, drop_files: DataFrame, initial: DataFrame |
     return LoadResult(table.read(), report, batch)
 
 
+def load_folder(store: TableStore, incoming: str, processed: str, initial: DataFrame | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Load every ``*.csv`` file directly in ``incoming``, then move the loaded
+    ones to ``processed``; returns the raw listings table.
+
+    Files move only once their rows and their ledger entries are stored.  A run
+    that stops before that leaves them where they are, and the next one moves
+    those that the ledger names without loading them again.  Rejected files stay
+    for someone to mend: they are read again when they change.
+    """
+    folder = Folder(store.spark, incoming)
+    table = listings_table(store, initial)
+    if not folder.names(".csv"):
+        return table.read()
+    files = read_drop_folder(store.spark, incoming)
+    result = load_listings(store, files, initial, run_ts)
+    stored = store.read_all(f"{table.name}__consumed_drops")
+    loaded = files.select("file_name", "arrived_at").join(stored, ["file_name", "arrived_at"], "left_semi")
+    written = loaded.select("file_name", F.unix_millis("arrived_at").alias("at")).collect()  # one name per file to move
+    folder.move([r.file_name for r in written if folder.modified(r.file_name) == r.at], processed)
+    return result.table
+
+
+def salvageable(parsed: DataFrame) -> DataFrame:
+    """The rows that apply when rejected files give their good lines: all of
+    accepted files, and of rejected ones with a whole header each line that is
+    filled and valid and shares its listing_id with no other of its file."""
+    repeated = drop_src.repeated_ids(F.transform("rows", lambda r: r["listing_id"]))
+    files = parsed.select("file_name", "arrived_at", "accepted", F.when(F.col("header_ok"), repeated).alias("repeated"), F.when(F.col("header_ok"), F.col("rows")).alias("rows"))
+    lines = files.select("file_name", "arrived_at", "accepted", "repeated", F.explode("rows").alias("r"))
+    good = F.col("accepted") | (~F.col("r.has_empty") & ~F.col("r.has_bad") & ~F.array_contains("repeated", F.col("r.listing_id")))
+    return lines.where(good).select("file_name", "arrived_at", "accepted", "r.line_no", *[f"r.{c}" for c in LISTING_COLUMNS])
+
+
+def salvage_listings(store: TableStore, drop_files: DataFrame, initial: DataFrame | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Load drop files with the good lines of rejected ones, all in name order,
+    so that a salvaged line never replaces a row from a later file.
+
+    Bad lines go to quarantine with their problem.  Returns the rows that won
+    although their file was rejected; ``was_missing`` says whether no accepted
+    file and no stored row had the listing.
+    """
+    table = listings_table(store, initial)
+    before = table.read()
+    parsed = drop_src.parse_drops(drop_files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines = store.publish(salvageable(parsed), f"{table.name}__salvage_lines")
+        salvaged = lines.where("NOT accepted").select("file_name", "arrived_at", "line_no")
+        bad = drop_src.rejected_lines(parsed).join(salvaged, ["file_name", "arrived_at", "line_no"], "left_anti")
+        store.publish(bad, f"{table.name}__bad_lines")
+    finally:
+        parsed.unpersist()
+    won = last_wins(lines, LISTING_KEY, DROP_APPLY_ORDER).withColumnRenamed("file_name", "source_file")
+    won = store.publish(won, f"{table.name}__salvage")
+    table.merge(stamped(won, run_ts))
+    known = before.select(*LISTING_KEY).union(lines.where("accepted").select(*LISTING_KEY)).distinct().withColumn("known", F.lit(True))
+    return won.where("NOT accepted").join(known, LISTING_KEY, "left").select(
+        *LISTING_COLUMNS, "source_file", F.col("line_no").cast("int").alias("line_no"), F.col("known").isNull().alias("was_missing")
+    )
+
+
+def listing_versions(listings: DataFrame, drop_files: DataFrame) -> DataFrame:
+    """Every version of each listing with the span in which it was current.
+
+    A stored row starts at its load time, a dropped one when its file arrived.
+    Of versions that start together the one applied last counts, and a version
+    equal to the one before it is part of it.
+    """
+    parsed = drop_src.parse_drops(drop_files)
+    # files with equal name and time of arrival follow each other by their text
+    same_file = Window.partitionBy("file_name", "arrived_at").orderBy("content")
+    placed = parsed.withColumn("place", F.row_number().over(same_file))
+    dropped = placed.select("file_name", "arrived_at", "place", F.explode(F.when(F.col("accepted"), F.col("rows"))).alias("r")).select(
+        *[f"r.{c}" for c in LISTING_COLUMNS], F.col("file_name").alias("source_file"), F.col("arrived_at").alias("valid_from"), "place"
+    )
+    stored = listings.select(*LISTING_COLUMNS, "source_file", F.col("ingested_at").alias("valid_from"), F.lit(0).alias("place"))
+    starts = last_wins(stored.unionByName(dropped), [*LISTING_KEY, "valid_from"], [F.col("place") > 0, "source_file", "place"])
+    history = Window.partitionBy(*LISTING_KEY).orderBy("valid_from")
+    values = F.struct(*[c for c in LISTING_COLUMNS if c not in LISTING_KEY])
+    changed = starts.withColumn("same", F.lag(values).over(history).eqNullSafe(values) & F.lag(F.lit(True)).over(history).isNotNull()).where("NOT same")
+    return changed.select(
+        *LISTING_KEY,
+        F.row_number().over(history).alias("version"),
+        "valid_from",
+        F.lead("valid_from").over(history).alias("valid_to"),
+        *[c for c in LISTING_COLUMNS if c not in LISTING_KEY],
+        "source_file",
+    )
+
+
 # ----------------------------------------------------------------- weather
 
 

@@ -81,12 +81,29 @@ def price_series(fact: DataFrame, picked: Iterable[str] | None = None) -> DataFr
     )
 
 
+def column_names(values: list[str]) -> list[str]:
+    """The values as column names. Spark doesn't tell names apart by case, so
+    one that differs only in case from an earlier one gets a number."""
+    taken: set[str] = {"ts_hour"}
+    names = []
+    for value in values:
+        name, number = value, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{value} ({number})"
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def price_series_wide(fact: DataFrame, picked: Iterable[str] | None = None) -> DataFrame:
     """The same series pivoted wide: one column per picked location present,
-    in ascending order, NULL where a location has no row that hour."""
-    filtered = filter_locations(fact, picked).where(F.col("avg_price_sek").isNotNull())
-    present = [r.location for r in filtered.select("location").distinct().orderBy("location").collect()]
-    return filtered.groupBy("ts_hour").pivot("location", present).agg(F.avg("avg_price_sek")).orderBy("ts_hour")
+    in ascending order, NULL where a location has no row that hour.  Of names
+    that differ only in case, all but the first get a number."""
+    filtered = filter_locations(fact, picked).where(F.col("avg_price_sek").isNotNull() & F.col("location").isNotNull())
+    present = sorted(r.location for r in filtered.select("location").distinct().collect())  # one column each
+    wide = filtered.groupBy("ts_hour").pivot("location", present).agg(F.avg("avg_price_sek"))
+    return wide.toDF("ts_hour", *column_names(present)).orderBy("ts_hour")
 
 
 def drop_load_history(consumed: DataFrame, listings: DataFrame) -> DataFrame:

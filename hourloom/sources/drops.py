@@ -69,10 +69,10 @@ def _checked_record(x: Column) -> Column:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Deal files out evenly: a single row group can hold thousands of them,
-    and parsing costs far more than moving their text."""
-    spark = df.sparkSession
-    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    """Deal files out evenly, into partitions sized by their bytes: a single row
+    group can hold thousands of them, and parsing costs far more than moving
+    their text."""
+    return df.hint("rebalance")
 
 
 def parse_drops(drop_files: DataFrame) -> DataFrame:
