@@ -56,14 +56,16 @@ class KeyedTable:
     def has_batch(self, label: str) -> bool:
         return self.store.has_label(self.changes, label)
 
-    def merge(self, batch: DataFrame, label: str | None = None) -> None:
-        """Add a batch of whole rows, one per key. A batch whose label was
-        merged before is skipped."""
-        if label is not None and self.has_batch(label):
-            return
+    def merge(self, batch: DataFrame, label: str | None = None) -> DataFrame | None:
+        """Add a batch of whole rows, one per key, and return it read back. A
+        batch whose label was merged before is skipped and gives None."""
         number = max(self.store.next_version(self.changes), 1)
-        self.store.append(batch.select(*self.schema.names, F.lit(number).cast("long").alias(BATCH)), self.changes, label, number)
+        rows = batch.select(*self.schema.names, F.lit(number).cast("long").alias(BATCH))
+        stored = self.store.append(rows, self.changes, label, number)
+        if stored is None:
+            return None
         self._fold()
+        return stored.drop(BATCH)
 
     def _fold(self) -> None:
         base = self.store.versions(self.name)

@@ -120,12 +120,13 @@ class TableStore:
         """The number after every attempt seen."""
         return max((v for v, _f, _c in self._attempts(name)), default=-1) + 1
 
-    def append(self, df: DataFrame, name: str, label: str | None = None, version: int | None = None) -> None:
+    def append(self, df: DataFrame, name: str, label: str | None = None, version: int | None = None) -> DataFrame | None:
         """Add rows to a table whose versions are all kept, each holding what
-        one batch added; ``read_all`` reads them together. A label that was
-        added before is skipped."""
-        if label is None or not self.has_label(name, label):
-            self.publish(df, name, version, keep=sys.maxsize, label=label)
+        one batch added; ``read_all`` reads them together. Returns the rows read
+        back; a label that was added before is skipped and gives None."""
+        if label is not None and self.has_label(name, label):
+            return None
+        return self.publish(df, name, version, keep=sys.maxsize, label=label)
 
     def has_label(self, name: str, label: str) -> bool:
         return any(complete and folder.endswith(f"-{label}") for _v, folder, complete in self._attempts(name))

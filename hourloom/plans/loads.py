@@ -25,6 +25,7 @@ from hourloom.schemas import LISTING_COLUMNS, LISTING_KEY, LISTINGS, WEATHER, WE
 from hourloom.sources import drops as drop_src
 from hourloom.sources import weather as weather_src
 from hourloom.sources.dropwriter import read_drop_folder
+from hourloom.sources.fetch import Transport, fetch_payloads, http_transport
 from hourloom.sources.folders import Folder
 
 DEFAULT_RUN_TS = dt.datetime(2026, 3, 3, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -86,8 +87,7 @@ def load_listings(store: TableStore, drop_files: DataFrame, initial: DataFrame |
     parsed = drop_src.parse_drops(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append(drop_src.rejected_files(parsed), quarantine)
-        batch = store.publish(stamped(listing_batch(parsed), run_ts).select(*LISTINGS.names), f"{table.name}__batch")
-        table.merge(batch)
+        batch = table.merge(stamped(listing_batch(parsed), run_ts))
         store.append(parsed.where("accepted").select("file_name", "arrived_at", F.lit(run_ts).cast("timestamp").alias("consumed_at")), ledger)
         report = parsed.agg(
             F.lit(table.name).alias("table_name"),
@@ -226,8 +226,7 @@ def load_weather(store: TableStore, payloads: DataFrame, initial: DataFrame | No
     decoded = weather_src.decode_payloads(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append(rejected_payloads(decoded), f"{table.name}__quarantine")
-        batch = store.publish(stamped(weather_batch(decoded), run_ts).select(*WEATHER.names), f"{table.name}__batch")
-        table.merge(batch)
+        batch = table.merge(stamped(weather_batch(decoded), run_ts))
         store.append(decoded.select("fetch_id", F.lit(run_ts).cast("timestamp").alias("consumed_at")), ledger)
         report = decoded.agg(
             F.lit(table.name).alias("table_name"),
@@ -240,6 +239,17 @@ def load_weather(store: TableStore, payloads: DataFrame, initial: DataFrame | No
     return LoadResult(table.read(), report, batch)
 
 
+def fetch_and_load(store: TableStore, locations: DataFrame, initial: DataFrame | None, run_ts: dt.datetime, transport: Transport = http_transport) -> LoadResult:
+    """Request the weather of every place once, land the responses, and merge
+    the accepted ones into the raw weather table.
+
+    A failed or rejected response is quarantined with its status and reason and
+    doesn't stop the others.
+    """
+    fetched = store.append(fetch_payloads(locations, run_ts, transport), "weather_payloads")
+    return load_weather(store, fetched, initial, run_ts)
+
+
 def merged_listings(drop_files: DataFrame, target: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """The raw listings table after applying every drop (no side effects)."""
     return merge_listings(target, listing_batch(drop_src.parse_drops(drop_files)), run_ts)

@@ -100,10 +100,3 @@ def land_payloads(store: TableStore, fetched: DataFrame, table: str = "weather_p
         kept = store.read(table).join(fetched.select("fetch_id"), "fetch_id", "left_anti")
         fetched = kept.unionByName(fetched)
     return store.publish(fetched.dropDuplicates(["fetch_id"]), table)
-
-
-def append_payloads(fetched: DataFrame, folder: str) -> None:
-    """Append fetched responses as new Parquet files in ``folder``, where a
-    weather stream picks them up.  A committed write lands each row once;
-    a repeated fetch carries its fetch id, which the stream ignores."""
-    fetched.write.mode("append").parquet(folder)

@@ -196,3 +196,12 @@ def flatten(payload_rows):
                 row[m] = v
             out.append(row)
     return out
+
+
+def load_weather(target_rows, payload_rows, run_ts):
+    """(location, hour) -> row after applying the responses in request order."""
+    table = {(r["location"], r["ts_hour"]): dict(r) for r in target_rows}
+    for row in sorted(flatten(payload_rows), key=lambda r: (r["requested_at"], r["fetch_id"])):
+        key = row["location"], row["ts_hour"]
+        table[key] = dict(zip(("location", "ts_hour"), key)) | {m: row[m] for m in MEASURES} | {"ingested_at": run_ts}
+    return table
