@@ -22,6 +22,7 @@ the order of the phrases' bytes; an empty table gives no rows.
 
 from __future__ import annotations
 
+import pickle
 import re
 import string
 from bisect import bisect_left
@@ -31,6 +32,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,13 +90,13 @@ class Suffixes:
                 break
         return int(low)
 
-    def part(self, start: int, end: int) -> tuple[list[bytes], bytes, bytes]:
-        """Some of the suffixes: their words, codes and counts. Codes are as
-        short as the number of words allows, with 0 behind the end."""
+    def packed(self, start: int, end: int) -> bytes:
+        """Some of the suffixes, compressed: their words, codes and counts. Codes
+        are as short as the number of words allows, with 0 behind the end."""
         used, codes = np.unique(self.codes[:, start:end], return_inverse=True)
         codes = codes.reshape(len(self.codes), -1) + (used[0] >= 0)
         words = [self.words[k] for k in used.tolist() if k >= 0]
-        return words, codes.astype(np.min_scalar_type(len(words))).tobytes(), self.counts[start:end].tobytes()
+        return zstandard.compress(pickle.dumps((words, codes.astype(np.min_scalar_type(len(words))), self.counts[start:end])))
 
 
 def suffixes(texts: dict[str, list[bytes]], words: int = WORDS) -> Suffixes | None:
@@ -150,9 +152,6 @@ def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[bytes
         yield waiting
 
 
-ROUTED_TYPES = [pa.int32(), pa.list_(pa.binary()), pa.binary(), pa.binary()]
-
-
 def _routed(words: int, cuts: Broadcast):
     """Suffixes by range."""
 
@@ -162,9 +161,9 @@ def _routed(words: int, cuts: Broadcast):
             if found is None:
                 continue
             places = [0, *map(found.place, cuts.value), len(found.counts)]
-            rows = [(number, *found.part(a, b)) for number, (a, b) in enumerate(pairwise(places)) if a < b]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), ROUTED_TYPES, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["range", "words", "codes", "counts"])
+            ranges = [(number, a, b) for number, (a, b) in enumerate(pairwise(places)) if a < b]
+            packed = pa.array([found.packed(a, b) for _, a, b in ranges], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array([number for number, *_ in ranges], pa.int32()), packed], ["range", "suffixes"])
 
     return run
 
@@ -219,17 +218,17 @@ def frequent_prefixes(codes: np.ndarray, counts: np.ndarray, least: int) -> list
     return found
 
 
-def _phrases(least: int, words: int):
+def _phrases(least: int):
     """Counts of the phrases of one range."""
 
     def run(table: pa.Table) -> pa.Table:
         numbers: dict[bytes, int] = {}
         codes, counts, ends = [], [], []
-        for own, coded, counted in zip(*(table[c].to_pylist() for c in ("words", "codes", "counts")), strict=True):
-            local = np.frombuffer(coded, dtype=np.min_scalar_type(len(own))).reshape(words + 1, -1)
+        for packed in table["suffixes"]:
+            own, local, counted = pickle.loads(zstandard.decompress(packed.as_py()))
             ends += [tuple(own[k - 1] for k in local[:, at].tolist() if k) for at in (0, -1)]
             codes.append(np.array([0, *(numbers.setdefault(w, len(numbers) + 1) for w in own)], dtype=np.int32)[local])
-            counts.append(np.frombuffer(counted, dtype=np.int32))
+            counts.append(counted)
         codes, counts = np.concatenate(codes, axis=1), np.concatenate(counts).astype(np.int64)
         # beginnings of the first and the last suffix may go on in the ranges beside
         shared = {}
@@ -250,8 +249,8 @@ def phrase_counts(texts: DataFrame, least: int = LEAST, words: int = WORDS) -> D
     """Frequent phrases of up to ``words`` words in ``texts`` (lang, text as
     binary): lang, phrase (array), n. An empty phrase counts all words."""
     cuts = texts.sparkSession.sparkContext.broadcast(choose_cuts(texts, words))
-    routed = texts.mapInArrow(_routed(words, cuts), "range int, words array<binary>, codes binary, counts binary")
-    found = routed.groupBy("range").applyInArrow(_phrases(least, words), "phrase array<binary>, n long")
+    routed = texts.mapInArrow(_routed(words, cuts), "range int, suffixes binary")
+    found = routed.groupBy("range").applyInArrow(_phrases(least), "phrase array<binary>, n long")
     return (
         found.groupBy(F.col("phrase").cast("array<string>").alias("phrase"))
         .agg(F.sum("n").alias("n"))
