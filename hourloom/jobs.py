@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.operators.quality import not_null_counts
-from hourloom.plans import analytics, cycles, loads, models, reports
+from hourloom.plans import analytics, cycles, loads, models, nearest, reports
 from hourloom.schemas import FACT_COLUMNS, FACT_KEY
 from hourloom.session import configure, work_root
 from hourloom.sources import drops as drop_src
@@ -76,6 +76,12 @@ def hourly_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return _store(spark, "hourly_fact").publish(fact, "fact_listings_weather_hourly")
 
 
+def fact_with_nearest_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fact, completed with the weather of the nearest place that has some."""
+    configure(spark)
+    return nearest.complete_fact(tables.listings(spark, base_dir), tables.weather(spark, base_dir), tables.locations(spark, base_dir))
+
+
 # ----------------------------------------------------------- reports
 
 
