@@ -193,11 +193,15 @@ class WordTokens:
         return np.split(laid_out, ends[words.offsets.to_numpy()[1:-1]]) if len(texts) else []
 
     def _of_words(self, words: list[str]) -> list[bytes]:
-        split, known = [PARTS.findall(w) for w in words], self.parts
-        new = {p for parts in split for p in parts if p not in known}
+        known = self.parts
+        ids = [known.get(w) for w in words]  # most words are one part
+        split = {k: PARTS.findall(words[k]) for k, found in enumerate(ids) if found is None}
+        new = {p for parts in split.values() for p in parts if p not in known}
         known.update((p, self.older[p]) for p in new.intersection(self.older))
         self._learn(new.difference(self.older))
-        return [known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts]) for parts in split]
+        for k, parts in split.items():
+            ids[k] = known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts])
+        return ids
 
     def _learn(self, parts: set[str]) -> None:
         plain = [p for p in parts if PLAIN.fullmatch(p)]
