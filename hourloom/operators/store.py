@@ -64,9 +64,6 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self._complete(name))
 
-    def has_version(self, name: str, version: int) -> bool:
-        return version in self._complete(name)
-
     def latest_path(self, name: str) -> str | None:
         found = self._complete(name)
         return found[max(found)] if found else None
@@ -78,13 +75,6 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
         return self.spark.read.parquet(p)
 
-    def read_version(self, name: str, version: int) -> DataFrame:
-        """A given complete version of a table."""
-        found = self._complete(name)
-        if version not in found:
-            raise FileNotFoundError(f"table {name} has no complete version {version} under {self.root}")
-        return self.spark.read.parquet(found[version])
-
     def publish(
         self,
         df: DataFrame,
