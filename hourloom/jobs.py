@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourloom.operators.quality import not_null_counts
-from hourloom.plans import analytics, cycles, loads, models, nearest, reports
+from hourloom.plans import analytics, cycles, forecasts, loads, models, nearest, reports
 from hourloom.schemas import FACT_COLUMNS, FACT_KEY
 from hourloom.session import configure, work_root
 from hourloom.sources import drops as drop_src
@@ -362,6 +362,18 @@ def weather_effect_on_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(t, float(c), int(n)) for t, c in zip(terms, coef)], "term string, coefficient double, n bigint")
 
 
+def forecast_when_listed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing, pending drops included, with the weather forecast known when it was listed."""
+    known = weather_src.flatten_payloads(tables.payloads(spark, base_dir), positions=True)
+    return forecasts.forecast_when_listed(load_listing_drops(spark, base_dir), known)
+
+
+def listing_count_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly listing counts per location for the next two days, with a two-day backtest."""
+    configure(spark)
+    return forecasts.listing_count_forecast(tables.listings(spark, base_dir), tables.weather(spark, base_dir))
+
+
 def late_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per load date: listings loaded and those loaded more than a day after being listed."""
     configure(spark)

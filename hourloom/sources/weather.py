@@ -86,8 +86,9 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def flatten_decoded(decoded: DataFrame) -> DataFrame:
-    """One row per time position of accepted decoded payloads.
+def flatten_decoded(decoded: DataFrame, positions: bool = False) -> DataFrame:
+    """One row per time position of accepted decoded payloads, with the
+    ``position`` on request.
 
     Acceptance sits inside the generator (no rows for a NULL array) rather
     than in a filter, which would be pushed below the decoding projection
@@ -107,10 +108,11 @@ def flatten_decoded(decoded: DataFrame) -> DataFrame:
         parse_weather_time(F.col("_time")).alias("ts_hour"),
         # a whole number may be written as 3.0, so all go through the decimal
         *[F.get(F.col(f"hourly.{m}"), F.col("_pos")).try_cast(PRICE).try_cast(t).alias(m) for m, t in MEASURE_TYPES.items()],
+        *([F.col("_pos").alias("position")] if positions else []),
     )
 
 
-def flatten_payloads(payloads: DataFrame) -> DataFrame:
+def flatten_payloads(payloads: DataFrame, positions: bool = False) -> DataFrame:
     """Accepted responses (a repeated fetch_id once) as one row per
     location and hour; repeated hours across responses all stay."""
-    return flatten_decoded(decode_payloads(distinct_payloads(payloads)))
+    return flatten_decoded(decode_payloads(distinct_payloads(payloads)), positions)
