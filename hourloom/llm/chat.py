@@ -51,15 +51,13 @@ def format_conversations(
         ).alias("turns")
     )
 
-    def merge(blocks: Column, said: Column) -> Column:
-        """Append a turn to the last block if the role goes on, else open a block."""
-        last = F.element_at(blocks, -1)
-        longer = F.struct(last["role"].alias("role"), F.concat(last["texts"], F.array(said["text"])).alias("texts"))
-        opened = F.struct(said["role"].alias("role"), F.array(said["text"]).alias("texts"))
-        goes_on = (F.size(blocks) > 0) & (F.try_element_at(blocks, F.lit(-1))["role"] == said["role"])
-        return F.when(
-            goes_on, F.concat(F.slice(blocks, F.lit(1), F.size(blocks) - 1), F.array(longer))
-        ).otherwise(F.concat(blocks, F.array(opened)))
+    def opens(i: Column) -> Column:
+        """Whether a turn's role differs from that of the turn before."""
+        return (i == 0) | (F.get("turns", i)["role"] != F.get("turns", i - 1)["role"])
+
+    def merged(start: Column, end: Column) -> Column:
+        """The turns from one start to the next as one block."""
+        return F.struct(F.get("turns", start)["role"].alias("role"), F.slice("turns", start + 1, end - start)["text"].alias("texts"))
 
     def control(value: Column | str) -> Column:
         return F.struct((F.lit(value) if isinstance(value, str) else value).alias("text"), F.lit(False).alias("loss"))
@@ -72,9 +70,11 @@ def format_conversations(
         head = F.array(control(F.concat(F.lit(START), escape(block["role"]))))
         return F.concat(head, F.flatten(said), F.array(control(END)))
 
-    none_yet = F.array().cast("array<struct<role:string,texts:array<string>>>")
+    starts = F.filter(F.sequence(F.lit(0), F.size("turns") - 1), opens)
+    ends = F.concat(F.slice("starts", F.lit(2), F.size("starts") - 1), F.array(F.size("turns")))
     return (
-        collected.select("conv_id", F.aggregate("turns", none_yet, merge).alias("blocks"))
+        collected.select("conv_id", "turns", starts.alias("starts"))
+        .select("conv_id", F.zip_with("starts", ends, merged).alias("blocks"))
         .select("conv_id", F.flatten(F.transform("blocks", segments)).alias("segments"))
         .select("conv_id", F.array_join("segments.text", "").alias("formatted"), "segments")
     )

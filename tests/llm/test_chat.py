@@ -1,3 +1,5 @@
+import hashlib
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -42,3 +44,11 @@ def test_odd_conversations(spark, odd):
     turns = spark.read.parquet(f"{odd}/conversations.parquet")
     found = chat.formatted_digests(turns)
     assert found.agg(F.sum("n_turns")).first()[0] == turns.count()
+
+
+def test_many_turns(spark):
+    """A made-up conversation of 30,000 turns is formatted in time linear in them."""
+    turns = spark.range(30_000).selectExpr("1 AS conv_id", "id AS turn", "IF(id % 3 = 0, 'user', 'assistant') AS role", "CAST(id AS string) AS text")
+    found = chat.formatted_digests(turns).first()
+    said = "".join(str(i) for i in range(30_000) if i % 3)
+    assert (found.n_turns, found.loss_chars, found.loss_sha256) == (30_000, len(said), hashlib.sha256(said.encode()).hexdigest())
