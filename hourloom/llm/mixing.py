@@ -5,10 +5,14 @@ mix. The expected copies are summed over the source's documents in order of
 size; one random offset is added, and a document is emitted once for every
 integer boundary that its stretch of the sum crosses. Sorting by size makes
 every stretch of the sum hold documents of like size, so the words taken stay
-within about one document of the target. Where a few long documents make up
-much of a source that is still far. So each source tries a few random offsets,
-also with slightly more or fewer expected copies, and uses the try whose words
-come nearest to its target.
+within about one document of the target.
+
+Where a few long documents make up much of a source, one document is a lot. So
+documents are sampled in bands of size, the longest first, and the expected
+copies of each band share what the bands before have left of the target. What
+long documents miss or exceed is made up by shorter ones, and over all offsets
+each document still gets its expected copies. A source has few documents that
+hold over a 1024th of its words, so their sizes are handled as one short array.
 
 The running sum needs a document's rank in its source. Range partitions sorted
 by (source, size, id) give it: the row's place in its partition plus the
@@ -38,9 +42,8 @@ WEIGHTS = (5, 2, 1)
 #: A source is repeated this often at most.
 MAX_REPEATS = 3
 SEED = 17
-#: Random offsets tried for each source, and factors of its expected copies.
-OFFSETS = 8
-FACTORS = (1.0, 0.95, 1.05, 0.9, 1.1, 0.85, 1.15)
+#: Bands of long documents: those over this part of their source's size.
+PARTS = (4, 16, 64, 256, 1024)
 
 
 def capped_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -114,27 +117,41 @@ def mix(
     ranked = placed.join(
         starts, F.col("source").eqNullSafe(F.col("run_source")) & (part == F.col("part"))
     ).withColumn("rank", F.col("place") + F.col("shift"))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-
-    def copies(offset: Column, factor: Column) -> Column:
-        expected = F.least(rate * factor, F.lit(float(max_repeats)))
-        return F.floor((F.col("rank") + 1) * expected + offset) - F.floor(F.col("rank") * expected + offset)
-
-    # offsets have few binary digits, so that whole rates stay whole
-    draw = random.Random(seed)
-    offsets = [draw.randrange(1 << 16) / (1 << 16) for _ in range(OFFSETS)]
-    tries = [(F.lit(o), F.lit(f)) for f in FACTORS for o in offsets]
-    taken = ranked.groupBy("source", "target").agg(
-        *[F.sum(copies(o, f) * F.col("size")).alias(f"taken_{i}") for i, (o, f) in enumerate(tries)]
+    # the offset has few binary digits, so that whole rates stay whole
+    offset = F.lit(random.Random(seed).randrange(1 << 16) / (1 << 16))
+    rates = band_rates(ranked, offset, max_repeats)
+    rate = F.element_at("rates", band(F.col("size"), F.col("source_size")))
+    return ranked.join(rates, F.col("source").eqNullSafe(F.col("rated_source"))).select(
+        "row", "size", "source_size", "target", copies(F.col("rank"), rate, offset).alias("copies")
     )
-    misses = [
-        F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")).alias("miss"), F.lit(i).alias("i"), o.alias("offset"), f.alias("factor"))
-        for i, (o, f) in enumerate(tries)
-    ]
-    chosen = taken.select(F.col("source").alias("tried_source"), F.array_min(F.array(*misses)).alias("best"))
-    return ranked.join(chosen, F.col("source").eqNullSafe(F.col("tried_source"))).select(
-        "row", "size", "source_size", "target", copies(F.col("best.offset"), F.col("best.factor")).alias("copies")
+
+
+def copies(rank: Column, rate: Column, offset: Column) -> Column:
+    """The integer boundaries that a document's stretch of the sum crosses."""
+    return F.floor((rank + 1) * rate + offset) - F.floor(rank * rate + offset)
+
+
+def band(size: Column, source_size: Column) -> Column:
+    """Number of a document's band of size, from 1 for the longest."""
+    return sum((F.when(size * part > source_size, 0).otherwise(1) for part in PARTS), F.lit(1))
+
+
+def band_rates(ranked: DataFrame, offset: Column, max_repeats: int) -> DataFrame:
+    """Expected copies of a document in each band, one row per source:
+    rated_source, rates."""
+    is_long = F.col("size") * PARTS[-1] > F.col("source_size")
+    rows = ranked.groupBy(F.col("source").alias("rated_source"), "source_size", "target").agg(
+        F.collect_list(F.when(is_long, F.struct("rank", "size"))).alias("long")
     )
+    rows = rows.withColumns({"left_words": F.col("target"), "left_size": F.col("source_size")})
+    for i in range(1, len(PARTS) + 2):
+        even = F.when(F.col("left_size") > 0, F.col("left_words") / F.col("left_size")).otherwise(0.0)
+        rows = rows.withColumn(f"rate_{i}", F.greatest(F.lit(0.0), F.least(even, F.lit(float(max_repeats)))))
+        rows = rows.withColumn("held", F.filter("long", lambda d: band(d["size"], F.col("source_size")) == i))
+        taken = F.aggregate("held", F.lit(0).cast("long"), lambda n, d: n + d["size"] * copies(d["rank"], F.col(f"rate_{i}"), offset))
+        size = F.aggregate("held", F.lit(0).cast("long"), lambda n, d: n + d["size"])
+        rows = rows.withColumns({"left_words": F.col("left_words") - taken, "left_size": F.col("left_size") - size})
+    return rows.select("rated_source", F.array(*[f"rate_{i}" for i in range(1, len(PARTS) + 2)]).alias("rates"))
 
 
 def emitted(decisions: DataFrame) -> DataFrame:

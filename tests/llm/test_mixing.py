@@ -63,3 +63,12 @@ def test_odd_rows(odd_docs, no_docs):
     assert mix.count() == 11
     assert mixing.emitted(mix).columns == odd_docs.columns
     assert mixing.mix(no_docs, F.lit(1)).count() == 0
+
+
+def test_long_documents_are_made_up_for(spark):
+    """A source whose longest document holds a fifth of its words."""
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 200, "a").otherwise("b").alias("source"), F.when(F.col("id") % 200 == 0, 5000).otherwise(20 + F.col("id") % 200).alias("n"))
+    for seed in (1, 2):
+        for r in mixing.mix(docs, F.col("n"), seed=seed).groupBy("row.source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("copies").alias("most")).collect():
+            assert abs(r.taken - r.target) < 0.02 * r.target
+            assert r.most <= 3
