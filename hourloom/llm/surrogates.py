@@ -76,7 +76,8 @@ _NAME = rf"(?!(?:{_NO_NAME})\b)[^\W\d_a-zà-öø-ÿа-яё][^\W\d_]+"
 #: Entities with digits, in order of precedence.
 PATTERNS = {
     "secret": r"(?:(?<=[\"'=:\s])|^)(?:sk|pk|rk|ghp|gho|xox[abp]|AKIA)[-_]?[A-Za-z0-9_-]{16,}|(?<![0-9A-Za-z])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}(?![0-9A-Za-z])",
-    "email": r"[\w.%+-]+@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+",
+    # only from the start of a run of its characters, which keeps long runs cheap
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[^\W_](?:[\w-]*[^\W_])?(?:\.[^\W_](?:[\w-]*[^\W_])?)+",
     "account": r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)|(?<![\w:])(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}(?![\w:])",
     # US, French, Spanish (citizens, foreigners), German (insurance, tax) and British numbers
@@ -187,7 +188,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         if start - 3 >= at and re.fullmatch("[A-Z]{2} ", text[start - 3 : start]):
             start -= 3
         end = max(STRETCH.match(text, start).end(), mark.end())
-        found.extend((m.start(), m.end(), m.lastgroup) for m in NUMBERED.finditer(text, start, end))
+        found.extend((m.start(), m.end(), m.lastgroup) for m in NUMBERED.finditer(text, start, end) if m.lastgroup != "card" or is_card(m[0]))
         at = end
     numbered = list(found)
     for start, end in find_people(text):
@@ -247,6 +248,13 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def is_card(value: str) -> bool:
+    """Whether a long number has a card's check digit; order numbers, book
+    numbers and time stamps mostly don't."""
+    digits = re.sub(r"\D", "", value)
+    return _check_digit(digits[:-1]) == digits[-1]
+
+
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The replacement of an entity as it is written in ``value``."""
     draw = Keyed(key, kind, canonical(kind, value), attempt)
@@ -261,8 +269,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     if kind == "card":
         digits = re.sub(r"\D", "", value)
         made = str(draw.below(9) + 1) + "".join(str(draw.below(10)) for _ in digits[2:])
-        made += _check_digit(made) if _check_digit(digits[:-1]) == digits[-1] else str(draw.below(10))
-        new = iter(made)
+        new = iter(made + _check_digit(made))
         return re.sub(r"\d", lambda _: next(new), value)
     if kind == "phone":
         # the country code, the zero before an area, or the first of nine digits

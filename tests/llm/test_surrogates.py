@@ -17,6 +17,7 @@ KEY = b"key of the test"
         ("account DE89 3704 0044 0532 0130 00", ["account"]),
         ("Mrs. Jane Doe met Herr Schmidt and Доктор Иванов", ["person"] * 3),
         ("On 2026-02-25 12:30, version 2.0.1 had 100 000 000 users in 2019 2020.", []),
+        ("order 2123465659789240, book 978-3-16-148410-0, at 1767225600000", []),
     ],
 )
 def test_entities_are_found_and_replaced(text, kinds):
@@ -90,3 +91,10 @@ def test_mentions_of_a_person_belong_together():
     assert words[11] == words[15] != family
     for text in ("My name is Zoltan Kovacs.", "Je m'appelle Zoltan Kovacs.", "Yesterday Peter Kovacs called."):
         assert "Kovacs" not in surrogates.replace(text, KEY, {})[0]
+
+
+@pytest.mark.parametrize("token", ["a", "1", "a@", "a.", "Ab1-", "+1"])
+def test_long_tokens_take_linear_time(token):
+    """A quadratic search would take hours for these made-up texts."""
+    text = token * (1_000_000 // len(token)) + " jo.doe@mail.example.com"
+    assert surrogates.find_entities(text)[-1][2] == "email"
