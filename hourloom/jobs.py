@@ -14,8 +14,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourloom.functions.timefns import utc_date
 from hourloom.operators.quality import not_null_counts
-from hourloom.plans import analytics, cycles, forecasts, loads, models, nearest, reports
+from hourloom.plans import analytics, cycles, forecasts, loads, models, nearest, priceindex, reports, similar, undo
 from hourloom.schemas import FACT_COLUMNS, FACT_KEY
 from hourloom.session import configure, work_root
 from hourloom.sources import drops as drop_src
@@ -23,6 +24,7 @@ from hourloom.sources import tables
 from hourloom.sources import weather as weather_src
 
 RUN_TS = loads.DEFAULT_RUN_TS
+BAD_DATE = dt.date(2026, 2, 27)
 
 
 def _store(spark: SparkSession, label: str):
@@ -202,6 +204,16 @@ def salvage_rejected_drops(spark: SparkSession, base_dir: str, run_ts: dt.dateti
     return loads.salvage_listings(_store(spark, "salvage"), tables.drop_files(spark, base_dir), tables.listings(spark, base_dir), run_ts)
 
 
+def undo_drop_loads(spark: SparkSession, base_dir: str, bad_date: dt.date = BAD_DATE, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Load pending drops, then take back the files that arrived on one date; the listings restored or removed."""
+    configure(spark)
+    store, files = _store(spark, "undo"), tables.drop_files(spark, base_dir)
+    listings, weather = tables.listings(spark, base_dir), tables.weather(spark, base_dir)
+    loaded = loads.load_listings(store, files, listings, run_ts, undoable=True).table
+    cycles.summed_fact(store, cycles.with_sums(loaded, weather)).seed()
+    return undo.take_back(store, files.where(utc_date("arrived_at") == F.lit(bad_date)), weather, listings)
+
+
 def listing_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each listing, stored and pending, with its time span."""
     configure(spark)
@@ -316,6 +328,18 @@ def price_outlier_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.price_outliers(tables.listings(spark, base_dir))
 
 
+def like_for_like_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price level of like vehicles per location and day, free of changes in the mix listed."""
+    configure(spark)
+    return priceindex.price_index(_store(spark, "price_index"), tables.listings(spark, base_dir))
+
+
+def similar_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five listings of the same make and model most like each stored listing."""
+    configure(spark)
+    return similar.similar_listings(_store(spark, "similar"), tables.listings(spark, base_dir))
+
+
 def price_depreciation_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares base price and yearly depreciation per make."""
     configure(spark)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from hourloom.operators.merge import last_wins, upsert
 from hourloom.operators.store import TableStore
@@ -19,7 +19,7 @@ from hourloom.operators.store import TableStore
 #: there are so many.
 FOLD_SHARE = 0.25
 FOLD_BATCHES = 64
-BATCH = "_batch"
+BATCH, REMOVED = "_batch", "_removed"
 
 
 class KeyedTable:
@@ -48,24 +48,32 @@ class KeyedTable:
             base = self.initial.select(*self.schema.names)
         else:
             base = self.store.spark.createDataFrame([], self.schema)
-        since = self.store.read_since(self.changes, versions[-1] if versions else 0)
+        # batches stored before rows could be removed lack that column: it reads as NULL
+        schema = StructType([*self.schema.fields, StructField(BATCH, LongType()), StructField(REMOVED, BooleanType())])
+        since = self.store.read_since(self.changes, versions[-1] if versions else 0, schema)
         if since is None:
             return base
-        return upsert(base, last_wins(since, self.keys, [BATCH]).drop(BATCH), self.keys, stamp_col=None)
+        rows = upsert(base.withColumn(REMOVED, F.lit(None).cast("boolean")), last_wins(since, self.keys, [BATCH]).drop(BATCH), self.keys, stamp_col=None)
+        return rows.where(F.col(REMOVED).isNull()).drop(REMOVED)
 
     def has_batch(self, label: str) -> bool:
         return self.store.has_label(self.changes, label)
 
-    def merge(self, batch: DataFrame, label: str | None = None) -> DataFrame | None:
+    def merge(self, batch: DataFrame, label: str | None = None, removed: DataFrame | None = None) -> DataFrame | None:
         """Add a batch of whole rows, one per key, and return it read back. A
-        batch whose label was merged before is skipped and gives None."""
+        batch whose label was merged before is skipped and gives None. The keys
+        in ``removed`` lose their rows."""
         number = max(self.store.next_version(self.changes), 1)
-        rows = batch.select(*self.schema.names, F.lit(number).cast("long").alias(BATCH))
+        rows = batch.select(*self.schema.names)
+        if removed is not None:
+            gone = removed.select(*self.keys, F.lit(True).alias(REMOVED))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        rows = rows.withColumn(BATCH, F.lit(number).cast("long"))
         stored = self.store.append(rows, self.changes, label, number)
         if stored is None:
             return None
         self._fold()
-        return stored.drop(BATCH)
+        return stored.drop(BATCH) if removed is None else stored.where(F.col(REMOVED).isNull()).drop(BATCH, REMOVED)
 
     def _fold(self) -> None:
         base = self.store.versions(self.name)

@@ -17,6 +17,7 @@ import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class TableStore:
@@ -125,10 +126,10 @@ class TableStore:
         """The rows of all complete versions of a table."""
         return self.spark.read.parquet(*self._complete(name).values())
 
-    def read_since(self, name: str, version: int) -> DataFrame | None:
+    def read_since(self, name: str, version: int, schema: StructType) -> DataFrame | None:
         """The rows of all complete versions after one, or None without any."""
         folders = [f for v, f in self._complete(name).items() if v > version]
-        return self.spark.read.parquet(*folders) if folders else None
+        return self.spark.read.schema(schema).parquet(*folders) if folders else None
 
     def bytes_of(self, name: str, versions: list[int]) -> int:
         complete = self._complete(name)

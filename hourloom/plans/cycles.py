@@ -260,6 +260,13 @@ def refresh_from_differences(table: KeyedTable, old_listings: DataFrame, listing
     table.merge(groups.join(models.stage_weather(weather), WEATHER_KEY, "left"))
 
 
+def recompute_groups(table: KeyedTable, groups: DataFrame, listings: DataFrame, weather: DataFrame) -> None:
+    """Aggregate some groups of the fact anew from the listings. Doing it twice
+    changes nothing, and a group left without listings drops out of the fact."""
+    in_groups = listings.withColumn("ts_hour", floor_hour("listing_ts")).join(groups, FACT_KEY, "left_semi").drop("ts_hour")
+    table.merge(groups.join(with_sums(in_groups, weather), FACT_KEY, "left").fillna(0, ["listings_cnt"]))
+
+
 def incremental_refresh(
     store: TableStore,
     drop_files: DataFrame,

@@ -77,16 +77,43 @@ class LoadResult:
     batch: DataFrame
 
 
-def load_listings(store: TableStore, drop_files: DataFrame, initial: DataFrame | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> LoadResult:
+#: Every version of the listings that undoable loads wrote or overwrote, and
+#: the files that were taken back.
+VERSIONS, TAKEN_BACK = "vehicle_listings__versions", "vehicle_listings__taken_back"
+VERSION_KEY = [*LISTING_KEY, "source_file", "ingested_at"]
+
+
+def keep_versions(table: KeyedTable, parsed: DataFrame, run_ts: dt.datetime) -> None:
+    """Keep the rows of all accepted files, and the stored rows that they are
+    about to overwrite unless those are kept already."""
+    store = table.store
+    load = store.next_version(VERSIONS)
+    rows = stamped(drop_src.drop_rows(parsed, accepted_only=True), run_ts).select(*LISTINGS.names, "arrived_at")
+    overwritten = table.read().join(rows.select(*LISTING_KEY), LISTING_KEY, "left_semi")
+    if store.exists(VERSIONS):
+        overwritten = overwritten.join(store.read_all(VERSIONS).select(*VERSION_KEY), VERSION_KEY, "left_anti")
+    versions = rows.unionByName(overwritten, allowMissingColumns=True)
+    store.append(versions.withColumn("load", F.lit(load).cast("long")), VERSIONS, version=load)
+
+
+def load_listings(
+    store: TableStore, drop_files: DataFrame, initial: DataFrame | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS, undoable: bool = False
+) -> LoadResult:
     """Validate every drop that was neither consumed nor rejected before,
     quarantine rejected files with their reason, merge accepted files in name
-    order, then mark them consumed.  The report counts rows submitted."""
+    order, then mark them consumed.  The report counts rows submitted.
+
+    An ``undoable`` load also keeps what ``undo.take_back`` needs.  Files that
+    were taken back don't load again.
+    """
     table = listings_table(store, initial)
     ledger, quarantine = f"{table.name}__consumed_drops", f"{table.name}__quarantine"
-    pending = unseen(drop_files, store, [ledger, quarantine], ["file_name", "arrived_at"])
+    pending = unseen(drop_files, store, [ledger, quarantine, TAKEN_BACK], ["file_name", "arrived_at"])
     parsed = drop_src.parse_drops(pending).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.append(drop_src.rejected_files(parsed), quarantine)
+        if undoable:
+            keep_versions(table, parsed, run_ts)
         batch = table.merge(stamped(listing_batch(parsed), run_ts))
         store.append(parsed.where("accepted").select("file_name", "arrived_at", F.lit(run_ts).cast("timestamp").alias("consumed_at")), ledger)
         report = parsed.agg(
