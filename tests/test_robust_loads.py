@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,18 @@ def test_long_notes_load_and_line_breaks_are_bad_values(spark):
     assert got == {"f0.csv": (None, 1), "f1.csv": ("bad_value", 1), "f2.csv": ("bad_value", 1), "f3.csv": ("bad_value", 1)}
 
 
+def long_repeats(spark, n):
+    """One file, made up for the test, whose first n ids all occur twice."""
+    lines = [f"K{i % n},2026-02-25T01:00:00Z,Lund,Volvo,V60,2018,149000,50000" for i in range(2 * n)]
+    return drop_files(spark, ["\n".join([HEADER, *lines, lines[0].replace("K0", "good")]) + "\n"])
+
+
+def test_salvage_takes_little_longer_for_many_repeats_in_a_file(spark):
+    files, start = long_repeats(spark, 20_000), time.monotonic()
+    assert [(r.listing_id, r.line_no) for r in loads.salvageable(drops.parse_drops(files)).collect()] == [("good", 40_001)]
+    assert time.monotonic() - start < 60  # comparing every line with every other takes many minutes
+
+
 def payloads(spark, bodies):
     rows = [(i, "Lund", 55.7, 13.2, NOW + dt.timedelta(minutes=i), 200, json.dumps({"hourly": b})) for i, b in enumerate(bodies)]
     return spark.createDataFrame(rows, PAYLOADS)
