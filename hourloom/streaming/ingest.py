@@ -97,7 +97,7 @@ def listing_batch_merger(store: TableStore, initial: DataFrame, checkpoint: str,
         label = batch_label(store.spark, checkpoint, batch_id)
         if table.has_batch(label):
             return  # replay of a batch that is already stored
-        parsed = drop_src.parse_drops(batch).persist()
+        parsed = drop_src.for_reuse(drop_src.parse_drops(batch)).persist()
         try:
             store.append(drop_src.rejected_files(parsed), f"{table.name}__quarantine", label)
             table.merge(loads.stamped(loads.listing_batch(parsed, ARRIVAL_ORDER), run_ts or _now()), label)

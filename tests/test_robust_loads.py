@@ -51,6 +51,13 @@ def test_salvage_takes_little_longer_for_many_repeats_in_a_file(spark):
     assert time.monotonic() - start < 60  # comparing every line with every other takes many minutes
 
 
+def test_report_takes_little_longer_for_many_repeats_in_a_file(spark):
+    parsed, start = drops.for_reuse(drops.parse_drops(long_repeats(spark, 20_000))).persist(), time.monotonic()
+    problems = {r.problem: r["count"] for r in drops.rejected_lines(parsed).groupBy("problem").count().collect()}
+    assert problems == {"repeated_key": 40_000, "file_rejected": 1}
+    assert time.monotonic() - start < 60
+
+
 def payloads(spark, bodies):
     rows = [(i, "Lund", 55.7, 13.2, NOW + dt.timedelta(minutes=i), 200, json.dumps({"hourly": b})) for i, b in enumerate(bodies)]
     return spark.createDataFrame(rows, PAYLOADS)
