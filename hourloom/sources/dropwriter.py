@@ -80,6 +80,12 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that ``read_drop_folder`` reads, without reading their text."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+    return files.select(file_base_name().alias("file_name"), F.col("_metadata.file_modification_time").alias("arrived_at"))
+
+
 def round_trip(spark: SparkSession, listings: DataFrame, parent: str, stamp: dt.datetime) -> DataFrame:
     """Write a drop and read it back with the load rules: the typed rows of
     accepted part files, eight columns."""

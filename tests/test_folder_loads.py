@@ -55,6 +55,22 @@ def test_folder_load_survives_a_stop_before_files_move(spark, base, tmp_path, mo
     assert {n for n in os.listdir(incoming) if n.endswith(".csv")} == texts.keys() - accepted
 
 
+def test_many_files_move_in_few_calls_and_none_is_written_over(spark, tmp_path, monkeypatch):
+    incoming, processed = tmp_path / "in", tmp_path / "done"
+    incoming.mkdir(), processed.mkdir()
+    names = ["a+b c.csv", "[1]{2},*?.csv", "back\\slash.csv", *(f"{i}.csv" for i in range(2500))]
+    for name in names:
+        (incoming / name).write_text("new")
+    calls = []
+    together = folders.Folder._move_together
+    monkeypatch.setattr(folders.Folder, "_move_together", lambda self, files, target: calls.append(len(files)) or together(self, files, target))
+    folders.Folder(spark, str(incoming)).move(iter(names), str(processed))
+    assert sorted(os.listdir(processed)) == sorted(names) and not os.listdir(incoming) and len(calls) == 3
+    (incoming / "1.csv").write_text("newer")
+    folders.Folder(spark, str(incoming)).move(["1.csv"], str(processed))
+    assert (processed / "1.csv").read_text() == "new" and len(os.listdir(processed)) == len(names) + 1
+
+
 def test_empty_folder_changes_nothing(spark, sf001, tmp_path):
     stored = tables.listings(spark, sf001).limit(5)
     got = loads.load_folder(TableStore(spark, f"{tmp_path}/t"), f"{tmp_path}/none", f"{tmp_path}/done", stored)
