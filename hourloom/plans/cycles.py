@@ -9,11 +9,11 @@ import datetime as dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourloom.functions.numeric import exact_avg, half_up_mean
+from hourloom.functions.numeric import half_up_mean
 from hourloom.functions.timefns import floor_hour, utc_date
 from hourloom.operators.keyed import KeyedTable
 from hourloom.operators.quality import QualityCheckFailed, staging_failing_rows, staging_test_results
@@ -313,31 +313,39 @@ def fact_diff(fact_a: DataFrame, fact_b: DataFrame) -> DataFrame:
     )
 
 
-def groups_touched(listings: DataFrame, drop_files: DataFrame, run_ts: dt.datetime = loads.DEFAULT_RUN_TS) -> DataFrame:
+def groups_touched(listings: DataFrame, drop_files: DataFrame) -> DataFrame:
     """Fact groups a drop load changes, with listing counts and mean prices
     before and after the load (0 and NULL where the group is empty)."""
-    # the reduced batch feeds three branches: materialize it once
+    # the reduced batch feeds two branches: materialize it once
     batch = loads.listing_batch(drop_src.parse_drops(drop_files)).checkpoint()
-    after = loads.merge_listings(listings, batch, run_ts)
-    written = batch.select(*LISTING_KEY)
-    old_g = listings.join(written, LISTING_KEY, "left_semi").select("location", floor_hour("listing_ts").alias("ts_hour"))
-    new_g = batch.select("location", floor_hour("listing_ts").alias("ts_hour"))
-    touched = old_g.unionByName(new_g).distinct()
-
-    def stats(df: DataFrame, sfx: str) -> DataFrame:
-        staged = models.stage_listings(df).join(touched, FACT_KEY, "left_semi")
-        return staged.groupBy(*FACT_KEY).agg(
-            F.count(F.lit(1)).alias(f"cnt_{sfx}"),
-            exact_avg("price_sek").alias(f"avg_{sfx}"),
+    columns = ["location", "listing_ts", "price_sek"]
+    old = listings.join(batch.select(*LISTING_KEY), LISTING_KEY, "left_semi").select(*columns, F.lit(-1).alias("sign"))
+    moved = old.unionByName(batch.select(*columns, F.lit(1).alias("sign")))
+
+    def totals(rows: DataFrame, suffix: str) -> DataFrame:
+        return rows.groupBy("location", floor_hour("listing_ts").alias("ts_hour")).agg(
+            F.sum("sign").alias(f"cnt_{suffix}"),
+            F.sum(F.when(F.col("price_sek").isNotNull(), F.col("sign"))).alias(f"prices_{suffix}"),
+            F.sum(F.col("sign") * F.col("price_sek")).cast(PRICE_SUM).alias(f"sum_{suffix}"),
         )
 
-    out = touched.join(stats(listings, "before"), FACT_KEY, "left").join(stats(after, "after"), FACT_KEY, "left")
-    return out.select(
+    # a group without a place or an hour counts no listings
+    before = totals(listings.select(*columns, F.lit(1).alias("sign")), "before")
+    whole = F.col("location").isNotNull() & F.col("ts_hour").isNotNull()
+    both = totals(moved, "moved").join(before, FACT_KEY, "left")
+    for c in ("cnt", "prices", "sum"):
+        both = both.withColumn(f"{c}_after", F.when(whole, F.coalesce(f"{c}_before", F.lit(0)) + F.coalesce(f"{c}_moved", F.lit(0))))
+
+    def mean(suffix: str) -> Column:
+        total, n = F.col(f"sum_{suffix}").cast(PRICE_SUM), F.nullif(F.col(f"prices_{suffix}"), F.lit(0))
+        return half_up_mean(total, n, (total / n).cast(MEAN))
+
+    return both.select(
         *FACT_KEY,
         F.coalesce("cnt_before", F.lit(0)).cast("long").alias("cnt_before"),
         F.coalesce("cnt_after", F.lit(0)).cast("long").alias("cnt_after"),
-        "avg_before",
-        "avg_after",
+        mean("before").alias("avg_before"),
+        mean("after").alias("avg_after"),
     )
 
 

@@ -122,6 +122,11 @@ def test_groups_touched_by_drops(spark, base):
     assert got == want
 
 
+def test_groups_touched_reads_stored_listings_twice_only(spark, sf001, capsys):
+    jobs.fact_groups_touched_by_drops(spark, sf001).explain()
+    assert capsys.readouterr().out.count("vehicle_listings.parquet") == 2
+
+
 def test_load_counts_new_keys(spark, base):
     got = {(r.name, r.at): r.new_keys for r in jobs.load_counts(spark, base).collect() if r.source == "drop"}
     stored = {r["listing_id"] for r in rows(base, "vehicle_listings")}
