@@ -111,6 +111,11 @@ def test_listing_history(spark, base):
     assert {(r.listing_id, r.version): r.asDict() for r in jobs.listing_history(spark, base).collect()} == want
 
 
+def test_history_deals_versions_by_listing_once(spark, sf001, capsys):
+    jobs.listing_history(spark, sf001).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(listing_id") == 1
+
+
 def test_wide_price_series_over_the_given_tables(spark, base, tmp_path):
     wide = jobs.price_series_wide(spark, base)
     wide.write.parquet(f"{tmp_path}/wide")  # fails if two names differ only in case
