@@ -17,3 +17,11 @@ def test_large_texts_leave_in_small_batches():
         assert len(piece.column("records")[0]) == 100_000
     assert names == batch.column("name").to_pylist()
     assert max(sizes) <= csvtext.PIECE_CHARS
+
+
+def test_texts_are_split_only_when_their_piece_is_due(monkeypatch):
+    split, seen = csvtext.split_csv_text, []
+    monkeypatch.setattr(csvtext, "split_csv_text", lambda text: seen.append(text) or split(text))
+    text = "a,b\n" + "1,2\n" * 200_000
+    pieces = csvtext._tokenize(iter([pa.RecordBatch.from_pydict({"content": [text] * 10})]), "content")
+    assert next(pieces).num_rows == 1 and len(seen) == 1
