@@ -4,6 +4,9 @@ A table is a base and the batches merged since. Reading takes the last row of
 each key, so a merge writes as much as its batch holds, however large the table
 is. Once the batches are large beside the base, or many, they are folded into a
 new base.
+
+The base is bucketed by key, so reading and folding shuffle the batches only,
+and so do joins and groupings by key of what was read.
 """
 
 from __future__ import annotations
@@ -19,9 +22,17 @@ from hourloom.operators.store import TableStore
 #: there are so many.
 FOLD_SHARE = 0.25
 FOLD_BATCHES = 64
+#: Rows of the base in a bucket, and the least number of buckets.
+ROWS_IN_BUCKET = 1 << 19
+LEAST_BUCKETS = 8
 BATCH, REMOVED = "_batch", "_removed"
 
 
+def buckets_for(rows: DataFrame) -> int:
+    """How many buckets suit a table with these rows."""
+    return max(LEAST_BUCKETS, rows.count() // ROWS_IN_BUCKET)
+
+
 class KeyedTable:
     """A keyed table in a store, for one writer at a time.
 
@@ -37,12 +48,19 @@ class KeyedTable:
     def seed(self) -> KeyedTable:
         """Copy the initial table into the store, unless it holds one."""
         if self.initial is not None and not self.store.exists(self.name) and not self.store.exists(self.changes):
-            self.store.publish(self.initial.select(*self.schema.names), self.name, version=0)
+            rows = self.initial.select(*self.schema.names)
+            self._publish(rows, 0, buckets_for(rows))
         return self
 
+    def _publish(self, rows: DataFrame, version: int, buckets: int) -> None:
+        self.store.publish(rows, self.name, version=version, bucket_by=self.keys, buckets=buckets)
+
     def read(self) -> DataFrame:
         versions = self.store.versions(self.name)
-        if versions:
+        buckets = self.store.buckets_of(self.name)
+        if buckets:
+            base = self.store.read_bucketed(self.name, self.schema, self.keys)
+        elif versions:
             base = self.store.read(self.name)
         elif self.initial is not None:
             base = self.initial.select(*self.schema.names)
@@ -53,6 +71,8 @@ class KeyedTable:
         since = self.store.read_since(self.changes, versions[-1] if versions else 0, schema)
         if since is None:
             return base
+        if buckets:
+            since = since.repartition(buckets, *self.keys)
         rows = upsert(base.withColumn(REMOVED, F.lit(None).cast("boolean")), last_wins(since, self.keys, [BATCH]).drop(BATCH), self.keys, stamp_col=None)
         return rows.where(F.col(REMOVED).isNull()).drop(REMOVED)
 
@@ -82,6 +102,9 @@ class KeyedTable:
         newer = [v for v in self.store.versions(self.changes) if v > (base[-1] if base else 0)]
         held = self.store.bytes_of(self.changes, newer)
         if len(newer) >= FOLD_BATCHES or held > FOLD_SHARE * self.store.bytes_of(self.name, base[-1:]):
-            self.store.publish(self.read(), self.name, version=newer[-1])
+            rows = self.read()
+            # a table that outgrew its buckets is dealt into more
+            buckets, fitting = self.store.buckets_of(self.name), buckets_for(rows)
+            self._publish(rows, newer[-1], buckets if buckets and fitting < 2 * buckets else fitting)
             # plans made before this fold may still read what it covers
             self.store.discard(self.changes, [v for v in self.store.versions(self.changes) if v < newer[0]])

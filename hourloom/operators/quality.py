@@ -44,12 +44,9 @@ def null_rows(df: DataFrame, column: str) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, key: str, count_name: str = "n_records") -> DataFrame:
     """Every non-NULL ``key`` value seen on more than one row, with its count."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .where(F.col(count_name) > 1)
-    )
+    # NULLs count as none instead of being filtered out first: with a filter,
+    # Spark no longer sees that a stored table is dealt by its key, and shuffles it
+    return df.groupBy(key).agg(F.count(key).alias(count_name)).where(F.col(count_name) > 1)
 
 
 def staging_test_results(staged_listings: DataFrame, staged_weather: DataFrame) -> DataFrame:

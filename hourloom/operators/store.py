@@ -7,18 +7,29 @@ write of version ``n`` goes to its own attempt folder
 ``_SUCCESS`` marker exists.  Readers take the newest version with a
 complete attempt, so publishing is atomic for readers; a crash mid-write
 leaves an incomplete attempt that is ignored and never written over.
+A version may be bucketed by keys: joins and groupings on them then read it
+without a shuffle.
 Older versions this store wrote itself, beyond the newest ``keep``, are
 removed; folders it did not write are never deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+#: Comes before the number of buckets in the folder name of a bucketed version.
+BUCKETS = "-buckets="
+
+
+def _catalog_name(folder: str) -> str:
+    """What Spark's catalog calls the bucketed version in a folder."""
+    return f"stored_{hashlib.sha256(folder.encode()).hexdigest()[:32]}"
+
 
 class TableStore:
     """Versioned Parquet tables under one root folder (one writer per table)."""
@@ -76,6 +87,24 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no complete version under {self.root}")
         return self.spark.read.parquet(p)
 
+    def buckets_of(self, name: str) -> int:
+        """How many buckets the newest version of a table has; 0 if none."""
+        _folder, mark, n = (self.latest_path(name) or "").rpartition(BUCKETS)
+        return int(n) if mark and n.isdecimal() else 0
+
+    def read_bucketed(self, name: str, schema: StructType, keys: list[str]) -> DataFrame:
+        """The newest version of a table bucketed by ``keys``, whichever session
+        wrote it."""
+        folder = self.latest_path(name)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        by = ", ".join(f"`{k}`" for k in keys)
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_catalog_name(folder)} ({columns}) USING parquet "
+            f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {self.buckets_of(name)} BUCKETS LOCATION '{location}'"
+        )
+        return self.spark.table(_catalog_name(folder))
+
     def publish(
         self,
         df: DataFrame,
@@ -84,6 +113,8 @@ class TableStore:
         partition_by: list[str] | None = None,
         keep: int | None = None,
         label: str | None = None,
+        bucket_by: list[str] | None = None,
+        buckets: int = 0,
     ) -> DataFrame:
         """Write ``df`` as a new version and return it read back.
 
@@ -91,21 +122,29 @@ class TableStore:
         With an explicit ``version`` that is already complete the write is
         skipped, which makes replays of the same batch idempotent.
         ``keep`` overrides how many versions of this table stay, ``label``
-        ends the folder's name instead of a random part.
+        ends the folder's name instead of a random part. ``bucket_by`` deals
+        the rows into ``buckets`` by these columns, for ``read_bucketed``.
         """
         complete = self._complete(name)
         if version is None:
             version = self.next_version(name)
         if version not in complete:
             folder = f"{self.root}/{name}/v={version:08d}-{label or uuid.uuid4().hex[:8]}"
-            writer = df.write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(folder)
+            if bucket_by:
+                folder = f"{folder}{BUCKETS}{buckets}"
+                rows = df.repartition(buckets, *bucket_by).write.mode("errorifexists").format("parquet")
+                rows.bucketBy(buckets, *bucket_by).sortBy(*bucket_by).option("path", folder).saveAsTable(_catalog_name(folder))
+            else:
+                writer = df.write.mode("errorifexists")
+                if partition_by:
+                    writer = writer.partitionBy(*partition_by)
+                writer.parquet(folder)
             self._written.setdefault(name, {})[version] = folder
             complete[version] = folder
         self._prune(name, keep or self.keep)
-        return self.spark.read.parquet(complete[version])
+        # a bucketed version without rows has no files to tell its columns
+        reader = self.spark.read.schema(df.schema) if bucket_by else self.spark.read
+        return reader.parquet(complete[version])
 
     def next_version(self, name: str) -> int:
         """The number after every attempt seen."""
@@ -140,6 +179,8 @@ class TableStore:
         for v in versions:
             folder = self._written.get(name, {}).pop(v, None)
             if folder is not None:
+                if BUCKETS in folder:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {_catalog_name(folder)}")
                 self._fs(folder).delete(self._Path(folder), True)
 
     def _prune(self, name: str, keep: int) -> None:
