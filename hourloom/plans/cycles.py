@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 
 from hourloom.functions.numeric import half_up_mean
 from hourloom.functions.timefns import floor_hour, utc_date
-from hourloom.operators.keyed import KeyedTable
+from hourloom.operators.keyed import KeyedTable, buckets_for
 from hourloom.operators.quality import QualityCheckFailed, staging_failing_rows, staging_test_results
 from hourloom.operators.store import TableStore
 from hourloom.plans import loads, models
-from hourloom.schemas import FACT_COLUMNS, FACT_KEY, LISTING_KEY, MEAN, WEATHER, WEATHER_KEY, WEATHER_MEASURES
+from hourloom.schemas import FACT_COLUMNS, FACT_KEY, LISTING_KEY, LISTINGS, MEAN, WEATHER, WEATHER_KEY, WEATHER_MEASURES
 from hourloom.sources import drops as drop_src
 from hourloom.sources import weather as weather_src
 
@@ -168,15 +168,24 @@ def replay_check(
 ) -> DataFrame:
     """Apply both loads once (run A), then the same inputs again onto run A's
     outputs (run B, as after a crash before inputs were marked consumed).
-    One row per table: rows_a, rows_b, rows_differing (must be 0)."""
+    One row per table: rows_a, rows_b, rows_differing (must be 0).
+
+    The stored rows are bucketed by key first, and both outputs alike, so that
+    they are shuffled once for both runs and the comparison."""
     out = []
     plans = [
-        ("vehicle_listings", listings, lambda t: loads.merged_listings(drop_files, t, run_ts), LISTING_KEY),
-        ("weather_hourly", weather, lambda t: loads.merged_weather(payloads, t, run_ts), WEATHER_KEY),
+        (LISTINGS, "vehicle_listings", listings, lambda t, n: loads.merged_listings(drop_files, t, run_ts, n), LISTING_KEY),
+        (WEATHER, "weather_hourly", weather, lambda t, n: loads.merged_weather(payloads, t, run_ts, n), WEATHER_KEY),
     ]
-    for name, target, merge, keys in plans:
-        a = store.publish(merge(target), f"{name}__run_a")
-        b = store.publish(merge(a), f"{name}__run_b")
+    for schema, name, target, merge, keys in plans:
+        buckets = buckets_for(target)
+
+        def stored(rows: DataFrame, table: str) -> DataFrame:
+            store.publish(rows, table, bucket_by=keys, buckets=buckets)
+            return store.read_bucketed(table, schema, keys)
+
+        a = stored(merge(stored(target, f"{name}__before"), buckets), f"{name}__run_a")
+        b = stored(merge(a, buckets), f"{name}__run_b")
         diff = rows_differing(a, b, keys).agg(F.count(F.lit(1)).alias("rows_differing"))
         ca = a.agg(F.count(F.lit(1)).alias("rows_a"))
         cb = b.agg(F.count(F.lit(1)).alias("rows_b"))
