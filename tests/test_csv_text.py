@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from hourloom.functions import csvtext
+from hourloom.session import configure
 
 
 def test_large_texts_leave_in_small_batches():
@@ -25,3 +27,14 @@ def test_texts_are_split_only_when_their_piece_is_due(monkeypatch):
     text = "a,b\n" + "1,2\n" * 200_000
     pieces = csvtext._tokenize(iter([pa.RecordBatch.from_pydict({"content": [text] * 10})]), "content")
     assert next(pieces).num_rows == 1 and len(seen) == 1
+
+
+def test_python_gets_few_large_texts_at_a_time(spark):
+    configure(spark)
+
+    def size(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [b.nbytes]})
+
+    texts = spark.range(0, 60, 1, 1).select(F.repeat(F.lit("x"), 1_000_000).alias("content"))
+    assert max(r.bytes for r in texts.mapInArrow(size, "bytes long").collect()) < 20_000_000
