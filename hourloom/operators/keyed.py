@@ -5,8 +5,10 @@ each key, so a merge writes as much as its batch holds, however large the table
 is. Once the batches are large beside the base, or many, they are folded into a
 new base.
 
-The base is bucketed by key, so reading and folding shuffle the batches only,
-and so do joins and groupings by key of what was read.
+A base may be bucketed by key: then reading and folding shuffle the batches
+only, and so do joins and groupings by key of what was read. Bucketing costs one
+shuffle and sort of the whole table. Of a base without buckets, reading shuffles
+the rows that a filter of the batches' keys lets pass.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from hourloom.operators.merge import last_wins, upsert
+from hourloom.operators.merge import last_wins, rows_beside, upsert
 from hourloom.operators.store import TableStore
 
 #: Batches are folded when they hold this share of the base's bytes, or when
@@ -45,11 +47,14 @@ class KeyedTable:
         self.changes = f"{name}__changes"
         self.initial = initial
 
-    def seed(self) -> KeyedTable:
+    def seed(self, bucketed: bool = True) -> KeyedTable:
         """Copy the initial table into the store, unless it holds one."""
         if self.initial is not None and not self.store.exists(self.name) and not self.store.exists(self.changes):
             rows = self.initial.select(*self.schema.names)
-            self._publish(rows, 0, buckets_for(rows))
+            if bucketed:
+                self._publish(rows, 0, buckets_for(rows))
+            else:
+                self.store.publish(rows, self.name, version=0)
         return self
 
     def _publish(self, rows: DataFrame, version: int, buckets: int) -> None:
@@ -71,8 +76,10 @@ class KeyedTable:
         since = self.store.read_since(self.changes, versions[-1] if versions else 0, schema)
         if since is None:
             return base
-        if buckets:
-            since = since.repartition(buckets, *self.keys)
+        if not buckets:
+            written = last_wins(since, self.keys, [BATCH]).where(F.col(REMOVED).isNull())
+            return rows_beside(base, since, self.keys).unionByName(written.select(*base.columns))
+        since = since.repartition(buckets, *self.keys)
         rows = upsert(base.withColumn(REMOVED, F.lit(None).cast("boolean")), last_wins(since, self.keys, [BATCH]).drop(BATCH), self.keys, stamp_col=None)
         return rows.where(F.col(REMOVED).isNull()).drop(REMOVED)
 
