@@ -91,7 +91,7 @@ def listing_batch_merger(store: TableStore, initial: DataFrame, checkpoint: str,
     Rows are stamped with ``run_ts``, or with the time of their batch when it
     is None.
     """
-    table = loads.listings_table(store, initial).seed()
+    table = loads.listings_table(store, initial).seed(bucketed=False)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(store.spark, checkpoint, batch_id)
@@ -115,7 +115,7 @@ def weather_batch_merger(store: TableStore, initial: DataFrame, checkpoint: str,
     The ledger of consumed ids is written last, so that a batch replayed after a
     crash on the way doesn't take its own ids for consumed ones.
     """
-    table = loads.weather_table(store, initial).seed()
+    table = loads.weather_table(store, initial).seed(bucketed=False)
     ledger = f"{table.name}__consumed_payloads"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
