@@ -21,6 +21,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -53,8 +54,9 @@ POOL = 512
 #: Word parts whose tokens a Python worker keeps in each of two tables, at
 #: about 160 bytes each: 50 MB in all.
 MEMO_PARTS = 150_000
-#: Rows tokenized at a time.
-ROWS = 1024
+#: Rows tokenized at a time, fewer if they hold more than so many bytes: words
+#: that they share are looked up once.
+ROWS, ROWS_BYTES = 4096, 16 << 20
 #: How the vocabulary marks a token that ends a word.
 WORD_END = "</w>"
 _LETTERS = r"A-Za-zÀ-ÖØ-öø-ÿ"
@@ -153,6 +155,28 @@ def pack(examples: Iterable[Waiting], limits: Limits, pool_size: int = POOL) ->
             sequence, left = sequence + 1, size.copy()
 
 
+def _parts_of_words(words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """The parts of words, and each word's place among them."""
+    plain = pc.match_substring_regex(words, f"^[0-9{_LETTERS}{_SIGNS}]+$")
+    # the signs that need a look at what follows are in none of these
+    spaced = pc.replace_substring_regex(words.filter(plain), f"({PLAIN.pattern})", r"\1 ")
+    parts = pc.ascii_split_whitespace(pc.ascii_rtrim_whitespace(spaced))
+    other = pa.array([PARTS.findall(w) for w in words.filter(pc.invert(plain)).to_pylist()], parts.type)
+    is_plain = plain.to_numpy(zero_copy_only=False)
+    place = np.where(is_plain, np.cumsum(is_plain), len(parts) + np.cumsum(~is_plain)) - 1
+    return pa.concat_arrays([parts, other]), place
+
+
+def _joined(values: np.ndarray, ends: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the given groups one after another, and where each group
+    ends there. Both times ``ends`` begins with 0."""
+    sizes = np.diff(ends)[groups]
+    joined = np.concatenate([[0], np.cumsum(sizes)])
+    at = np.arange(joined[-1], dtype=np.int32)
+    at += np.repeat((ends[groups] - joined[:-1]).astype(np.int32), sizes)
+    return values[at], joined
+
+
 class WordTokens:
     """Token ids of texts, for a tokenizer that marks the ends of words.
 
@@ -171,6 +195,12 @@ class WordTokens:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         if not self.ends_word.any():
             raise ValueError(f"the tokenizer's vocabulary has no tokens that end in {WORD_END}")
+        normalizer, pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.normalized = normalizer.normalize_str if normalizer else str
+        # whether words of these letters reach the model as the normalizer leaves them
+        letters = self.normalized(ascii_letters)
+        self.letters_stay = pre_tokenizer is not None and [piece for piece, _ in pre_tokenizer.pre_tokenize_str(letters)] == [letters]
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(len(self.ends_word))]
         # of parts met since the table was last full, and before
         self.parts: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -180,31 +210,30 @@ class WordTokens:
             self.older, self.parts = self.parts, {}
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids = self._of_words(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), dtype=np.int32, count=len(ids)) // 4
-        starts = np.cumsum(sizes, dtype=np.int32) - sizes
-        # lay out the ids of each word in the order of the texts
-        code = coded.indices.to_numpy()
-        sizes = sizes[code]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(ends[-1], dtype=np.int32)
-        at += np.repeat(starts[code] - ends[:-1].astype(np.int32), sizes)
-        laid_out = np.frombuffer(b"".join(ids), dtype="<u4")[at]
-        return np.split(laid_out, ends[words.offsets.to_numpy()[1:-1]]) if len(texts) else []
-
-    def _of_words(self, words: list[str]) -> list[bytes]:
+        split, place = _parts_of_words(coded.dictionary)
+        parts = split.flatten().dictionary_encode()
+        ids = self._of_parts(parts.dictionary.to_pylist())
+        ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4)])
+        # the ids of each distinct word, then those of the words in the order of the texts
+        of_words, ends = _joined(np.frombuffer(b"".join(ids), dtype="<u4"), ends, parts.indices.to_numpy())
+        of_texts, ends = _joined(of_words, ends[split.offsets.to_numpy()], place[coded.indices.to_numpy()])
+        return np.split(of_texts, ends[words.offsets.to_numpy()[1:-1]]) if len(texts) else []
+
+    def _of_parts(self, parts: list[str]) -> list[bytes]:
         known = self.parts
-        ids = [known.get(w) for w in words]  # most words are one part
-        split = {k: PARTS.findall(words[k]) for k, found in enumerate(ids) if found is None}
-        new = {p for parts in split.values() for p in parts if p not in known}
-        known.update((p, self.older[p]) for p in new.intersection(self.older))
-        self._learn(new.difference(self.older))
-        for k, parts in split.items():
-            ids[k] = known[parts[0]] if len(parts) == 1 else b"".join([known[p] for p in parts])
-        return ids
-
-    def _learn(self, parts: set[str]) -> None:
-        plain = [p for p in parts if PLAIN.fullmatch(p)]
+        new = [p for p in parts if p not in known]
+        known.update((p, self.older[p]) for p in new if p in self.older)
+        self._learn([p for p in new if p not in known])
+        return [known[p] for p in parts]
+
+    def _learn(self, parts: list[str]) -> None:
+        letters, plain, other = [], [], []
+        for p in parts:
+            (letters if self.letters_stay and p.isascii() and p.isalpha() else plain if PLAIN.fullmatch(p) else other).append(p)
+        # most parts are such words: the model alone takes half the time of the whole tokenizer
+        model, id_bytes = self.tokenizer.model, self.id_bytes
+        for part, word in zip(letters, self.normalized(" ".join(letters)).split(" ") if letters else [], strict=True):
+            self.parts[part] = b"".join([id_bytes[token.id] for token in model.tokenize(word)])
         for at in range(0, len(plain), 1 << 10):
             some = plain[at : at + (1 << 10)]
             # one word each, so the ends of words part the ids again
@@ -214,13 +243,25 @@ class WordTokens:
             for part, end in zip(some, (ends * ids.itemsize).tolist(), strict=True):
                 self.parts[part] = raw[start:end]
                 start = end
-        other = list(parts.difference(plain))
         self.parts.update((p, ids.tobytes()) for p, ids in zip(other, self._ids(other), strict=True))
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
+def gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches put together, up to ``ROWS`` and ``ROWS_BYTES``."""
+    held, rows, size = [], 0, 0
+    for batch in batches:
+        if held and (rows + batch.num_rows > ROWS or size + batch.nbytes > ROWS_BYTES):
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, rows, size = [], 0, 0
+        held.append(batch)
+        rows, size = rows + batch.num_rows, size + batch.nbytes
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 @lru_cache(maxsize=1)
 def _word_tokens(definition: str) -> WordTokens:
     """One per Python worker, which runs many tasks."""
@@ -257,7 +298,7 @@ def pack_texts(
     def examples(batches: Iterable[pa.RecordBatch]) -> Iterator[Waiting]:
         end = np.array([END_ID], dtype="<u4")
         tokens = _word_tokens(definition)
-        for batch in batches:
+        for batch in gathered(batches):
             for at in range(0, batch.num_rows, ROWS):
                 some = batch.slice(at, ROWS)
                 segs = some.column(1).flatten()

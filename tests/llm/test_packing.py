@@ -86,3 +86,20 @@ def test_words_are_tokenized_as_in_their_text(tokenizer_file):
     found = packing.WordTokens(definition).encode(pa.array(texts))
     expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
     assert [x.tolist() for x in found] == [e.ids for e in expected]
+
+
+def test_small_batches_are_tokenized_together():
+    small = [pa.RecordBatch.from_pydict({"n": range(k * 1000, (k + 1) * 1000)}) for k in range(11)]
+    together = list(packing.gathered(small))
+    assert [b.num_rows for b in together] == [4000, 4000, 3000]
+    assert [n for b in together for n in b.column("n").to_pylist()] == list(range(11_000))
+
+
+def test_words_of_letters_need_the_model_only(tokenizer_file, monkeypatch):
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokens = packing.WordTokens(f.read())
+    whole = tokens.tokenizer.encode_batch_fast(["Packing words, Words"], add_special_tokens=False)[0].ids
+    seen = []
+    monkeypatch.setattr(tokens, "_ids", lambda texts, ids=tokens._ids: seen.extend(texts) or ids(texts))
+    assert tokens.encode(pa.array(["Packing words, Words"]))[0].tolist() == whole
+    assert [t for t in seen if t] == [","]
