@@ -53,18 +53,20 @@ def staging_test_results(staged_listings: DataFrame, staged_weather: DataFrame)
     """The four staging tests: listing_id not_null and unique, weather
     location and ts_hour not_null.  Columns: model_name, column_name, test,
     failing_rows, passed."""
-    nn_l = not_null_counts(staged_listings, "stg_vehicle_listings", ["listing_id"]).withColumn("test", F.lit("not_null"))
     nn_w = not_null_counts(staged_weather, "stg_weather_hourly", ["location", "ts_hour"]).withColumn("test", F.lit("not_null"))
-    dups = duplicate_keys(staged_listings, "listing_id").agg(F.count(F.lit(1)).alias("failing_rows"))
-    uq = dups.select(
+    # both tests of listing_id from one grouping, so that the listings are read once
+    ids = staged_listings.groupBy("listing_id").agg(F.count(F.lit(1)).alias("n"))
+    missing = F.coalesce(F.sum(F.when(F.col("listing_id").isNull(), F.col("n"))), F.lit(0))
+    repeated = F.count_if(F.col("listing_id").isNotNull() & (F.col("n") > 1))
+    failing = ids.agg(missing.alias("not_null"), repeated.alias("unique"))
+    of_ids = failing.select(F.stack(F.lit(2), F.lit("not_null"), "not_null", F.lit("unique"), "unique").alias("test", "failing_rows")).select(
         F.lit("stg_vehicle_listings").alias("model_name"),
         F.lit("listing_id").alias("column_name"),
-        F.col("failing_rows").cast("long"),
+        "test",
+        F.col("failing_rows").cast("long").alias("failing_rows"),
         (F.col("failing_rows") == 0).alias("passed"),
-        F.lit("unique").alias("test"),
     )
-    cols = ["model_name", "column_name", "test", "failing_rows", "passed"]
-    return nn_l.select(cols).unionByName(nn_w.select(cols)).unionByName(uq.select(cols))
+    return of_ids.unionByName(nn_w)
 
 
 def staging_failing_rows(staged_listings: DataFrame, staged_weather: DataFrame) -> dict[str, DataFrame]:

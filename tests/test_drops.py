@@ -9,6 +9,8 @@ import datetime as dt
 import pytest
 
 from hourloom import jobs
+from hourloom.schemas import DROP_FILES
+from hourloom.sources import drops
 from tests import bruteforce as bf
 from tests.tables import rows
 
@@ -98,3 +100,9 @@ def test_load_counts_rows_submitted(spark, base):
         n, reason, _ = bf.file_verdict(text)
         want[("drop", fn, at)] = (reason is None, n if reason is None else 0)
     assert got == want
+
+
+def test_the_rules_for_a_file_run_once(spark):
+    files = spark.createDataFrame([("a.csv", None, "x")], DROP_FILES).repartition(1)
+    plan = drops.parse_drops(files)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_distinct(") == 1

@@ -10,6 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from hourloom.operators import quality
 from hourloom.operators.merge import upsert
 from hourloom.operators.ranking import global_rank
 from hourloom.operators.stats import exact_medians
@@ -73,3 +74,17 @@ def test_medians_ignore_nulls(spark):
     df = spark.createDataFrame([("a", decimal.Decimal(1)), ("a", None), ("a", decimal.Decimal(3)), ("b", None)], "g string, v decimal(18,4)")
     got = {r.g: (r.n, r.median) for r in exact_medians(df, ["g"], "v").collect()}
     assert got == {"a": (2, decimal.Decimal("2.00000000"))}
+
+
+def test_staging_tests_read_the_listings_once(spark, tmp_path):
+    spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "listing_id string").write.parquet(f"{tmp_path}/listings")
+    weather = spark.createDataFrame([("x", None)], "location string, ts_hour timestamp")
+    results = quality.staging_test_results(spark.read.parquet(f"{tmp_path}/listings"), weather)
+    failing = {(r.column_name, r.test): (r.failing_rows, r.passed) for r in results.collect()}
+    assert failing == {
+        ("listing_id", "not_null"): (2, False),
+        ("listing_id", "unique"): (1, False),
+        ("location", "not_null"): (0, True),
+        ("ts_hour", "not_null"): (1, False),
+    }
+    assert results._jdf.queryExecution().optimizedPlan().toString().count("Relation ") == 1
